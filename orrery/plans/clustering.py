@@ -454,3 +454,116 @@ def approx_distinct_positions(spark: SparkSession, folder: str, set_name: str =
     return (assigned.groupBy("cid")
             .agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(pos, rsd).alias("est"))
             .select("cid", "n", F.least("est", "n").alias("positions")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Usable readings once per obs_id and the grid_100 centroids, shared by the statements below.
+_POINTS_CTE = r"""
+points AS (
+  SELECT obs_id, x, y, event_time, source FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingest_time) AS rn
+    FROM observations WHERE isfinite(x) AND isfinite(y)) WHERE rn = 1),
+cents AS (SELECT DISTINCT CAST(cid AS INTEGER) AS cid, cx, cy FROM start_centroids WHERE set_name = 'grid_100'),
+ranked AS (
+  SELECT p.*, c.cid, sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)) AS dist,
+         row_number() OVER (PARTITION BY p.obs_id
+                            ORDER BY sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)), c.cid) AS rk
+  FROM points p CROSS JOIN cents c),
+near AS (SELECT * FROM ranked WHERE rk = 1)
+"""
+
+ASSIGN_NEAREST_SQL = "WITH " + _POINTS_CTE + "SELECT obs_id, cid, dist FROM near"
+
+KMEANS_STEP_SQL = "WITH " + _POINTS_CTE + """
+SELECT cid, sum(x) / count(*) AS cx, sum(y) / count(*) AS cy, CAST(count(*) AS BIGINT) AS n FROM near GROUP BY cid
+"""
+
+CLUSTER_PARTIALS_BY_SOURCE_SQL = "WITH " + _POINTS_CTE + r"""
+SELECT lower(regexp_replace(source, '^\s+|\s+$', '', 'g')) AS source, cid, sum(x) AS sum_x, sum(y) AS sum_y,
+       CAST(count(*) AS BIGINT) AS n
+FROM near GROUP BY 1, 2
+"""
+
+CLUSTER_SPREAD_SQL = "WITH " + _POINTS_CTE + """
+SELECT cid, CAST(count(*) AS BIGINT) AS n, avg(dist) AS mean_dist, sqrt(avg(dist * dist)) AS rms_dist,
+       max(dist) AS max_dist
+FROM near GROUP BY cid
+"""
+
+FARTHEST_POINTS_PER_CLUSTER_SQL = "WITH " + _POINTS_CTE + """
+SELECT cid, CAST(rank AS INTEGER) AS rank, obs_id, dist FROM (
+  SELECT cid, obs_id, dist, row_number() OVER (PARTITION BY cid ORDER BY dist DESC, obs_id) AS rank FROM near)
+WHERE rank <= 3
+"""
+
+BOUNDARY_POINTS_SQL = "WITH " + _POINTS_CTE + """
+SELECT a.obs_id, a.cid, a.dist, b.cid AS second_cid, b.dist AS second_dist
+FROM ranked a JOIN ranked b ON a.obs_id = b.obs_id AND a.rk = 1 AND b.rk = 2
+WHERE b.dist <= 1.01 * a.dist
+"""
+
+CLUSTER_COUNTS_BY_DAY_SQL = "WITH " + _POINTS_CTE + """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, cid, CAST(count(*) AS BIGINT) AS n FROM near GROUP BY 1, 2
+"""
+
+POINT_CENTROID_DISTANCES_SQL = r"""
+WITH points AS (
+  SELECT obs_id, x, y FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingest_time) AS rn
+    FROM observations WHERE isfinite(x) AND isfinite(y)) WHERE rn = 1),
+cents AS (SELECT DISTINCT CAST(cid AS INTEGER) AS cid, cx, cy FROM start_centroids WHERE set_name = 'random_40')
+SELECT p.obs_id, c.cid, sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)) AS dist
+FROM points p CROSS JOIN cents c
+"""
+
+# Nearest centroid of every start set per reading: the base of the per-set reports.
+_ALL_SETS_CTE = r"""
+points AS (
+  SELECT obs_id, x, y FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingest_time) AS rn
+    FROM observations WHERE isfinite(x) AND isfinite(y)) WHERE rn = 1),
+cents AS (SELECT DISTINCT set_name, CAST(cid AS INTEGER) AS cid, cx, cy FROM start_centroids),
+ranked AS (
+  SELECT c.set_name, p.obs_id, c.cid, sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)) AS dist,
+         row_number() OVER (PARTITION BY c.set_name, p.obs_id
+                            ORDER BY sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)), c.cid) AS rk
+  FROM points p CROSS JOIN cents c),
+near AS (SELECT * FROM ranked WHERE rk = 1)
+"""
+
+KMEANS_OBJECTIVE_SQL = "WITH " + _ALL_SETS_CTE + """
+SELECT set_name, CAST(count(*) AS BIGINT) AS points, sum(dist * dist) AS sse, avg(dist) AS mean_dist,
+       CAST(count(DISTINCT cid) AS INTEGER) AS used
+FROM near GROUP BY set_name
+"""
+
+EMPTY_CLUSTERS_SQL = "WITH " + _ALL_SETS_CTE + """
+SELECT c.set_name, c.cid, c.cx, c.cy FROM cents c
+WHERE NOT EXISTS (SELECT 1 FROM near n WHERE n.set_name = c.set_name AND n.cid = c.cid)
+"""
+
+
+def _unrolled_kmeans_sql(steps: int, set_name: str) -> str:
+    """Fixed-length k-means as one statement: one assignment and one mean per step."""
+    parts = [r"""
+points AS (
+  SELECT obs_id, x, y FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingest_time) AS rn
+    FROM observations WHERE isfinite(x) AND isfinite(y)) WHERE rn = 1)""",
+             f"""
+c0 AS MATERIALIZED (SELECT DISTINCT CAST(cid AS INTEGER) AS cid, cx, cy, CAST(0 AS BIGINT) AS n
+                    FROM start_centroids WHERE set_name = '{set_name}')"""]
+    for s in range(1, steps + 1):
+        parts.append(f"""
+a{s} AS MATERIALIZED (
+  SELECT p.x, p.y, c.cid, row_number() OVER (PARTITION BY p.obs_id
+      ORDER BY sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)), c.cid) AS rk
+  FROM points p CROSS JOIN c{s - 1} c),
+c{s} AS MATERIALIZED (
+  SELECT cid, sum(x) / count(*) AS cx, sum(y) / count(*) AS cy, CAST(count(*) AS BIGINT) AS n
+  FROM a{s} WHERE rk = 1 GROUP BY cid)""")
+    return "WITH" + ",".join(parts) + f"\nSELECT cid, cx, cy, n FROM c{steps}\n"
+
+
+KMEANS_ITERATE_SQL = _unrolled_kmeans_sql(DEFAULT_STEPS, DEFAULT_SET)

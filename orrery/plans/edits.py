@@ -170,3 +170,38 @@ def partition_after_merge(spark: SparkSession, folder: str, start: str = "main",
     g = TypedGraph(spark, merged.select("vertex_id", "targets"), f"{work}/graph")
     growth = label_growth(g, start_set(spark, folder, start), rounds)
     return cluster_sizes(label_state(g, growth.labelled))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LINK_CHANGE_REJECTS_SQL = r"""
+SELECT change_id, vertex_id, op, changed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY changed_at) AS rn FROM link_changes)
+WHERE rn = 1 AND lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) NOT IN ('upsert', 'delete')
+"""
+
+
+def _merge_sql(edit_filter: str) -> str:
+    """Base lists with the latest valid edit per vertex applied."""
+    return r"""
+WITH decl AS (SELECT DISTINCT vertex_id FROM adjacency),
+bl AS (SELECT vertex_id, list_sort(list(DISTINCT t)) AS targets
+       FROM (SELECT vertex_id, unnest(targets) AS t FROM adjacency) WHERE t IS NOT NULL GROUP BY vertex_id),
+base AS (SELECT decl.vertex_id, coalesce(bl.targets, []::BIGINT[]) AS targets FROM decl LEFT JOIN bl USING (vertex_id)),
+ed AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY changed_at) AS rn
+                      FROM link_changes) WHERE rn = 1 """ + edit_filter + r"""),
+v AS (SELECT *, lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) AS opn FROM ed),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vertex_id ORDER BY changed_at DESC, change_id DESC) AS r
+                        FROM v WHERE opn IN ('upsert', 'delete')) WHERE r = 1)
+SELECT coalesce(b.vertex_id, l.vertex_id) AS vertex_id,
+       CASE WHEN l.vertex_id IS NULL THEN b.targets
+            ELSE list_sort(list_distinct(coalesce(l.targets, []::BIGINT[]))) END AS targets,
+       l.change_id AS last_change_id
+FROM base b FULL OUTER JOIN last l ON b.vertex_id = l.vertex_id
+WHERE l.opn IS NULL OR l.opn = 'upsert'
+"""
+
+
+ADJACENCY_MERGE_SQL = _merge_sql("")
+
+ADJACENCY_AS_OF_SQL = _merge_sql("AND changed_at <= TIMESTAMPTZ '2026-02-15 00:00:00+00'")

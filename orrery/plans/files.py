@@ -128,3 +128,94 @@ def size_text_lines(spark: SparkSession, folder: str, out_dir: str | None = None
     out = out_dir or work_dir(spark, "size-text")
     df.orderBy("tab_rank").select("tab_line").write.mode("overwrite").text(out)
     return df
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Raw point lines classed blank / accepted / rejected, with the two parsed fields.
+POINT_LINES_CTE = r"""
+pl_t AS (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS tl FROM point_lines),
+pl_f AS (SELECT *, string_split(tl, ',') AS fs FROM pl_t),
+pl_g AS (SELECT *, trim(fs[1], ' ' || chr(9) || chr(13)) AS f1, trim(fs[2], ' ' || chr(9) || chr(13)) AS f2 FROM pl_f),
+pl AS (
+  SELECT *,
+    CASE WHEN tl = '' THEN 'blank'
+         WHEN len(fs) >= 2
+              AND regexp_full_match(f1, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              AND regexp_full_match(f2, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(f1 AS DOUBLE)) AND isfinite(TRY_CAST(f2 AS DOUBLE)) THEN 'accepted'
+         ELSE 'rejected' END AS kind
+  FROM pl_g)
+"""
+
+READ_POINT_LINES_SQL = "WITH " + POINT_LINES_CTE + """
+SELECT file_name, line_no, CAST(f1 AS DOUBLE) AS x, CAST(f2 AS DOUBLE) AS y FROM pl WHERE kind = 'accepted'
+"""
+
+POINT_LINE_REJECTS_SQL = "WITH " + POINT_LINES_CTE + r"""
+SELECT file_name, line_no, line,
+       CASE WHEN len(fs) < 2 THEN 'one_field'
+            WHEN NOT coalesce(regexp_full_match(f1, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                              AND isfinite(TRY_CAST(f1 AS DOUBLE)), false) THEN 'bad_x'
+            ELSE 'bad_y' END AS reason
+FROM pl WHERE kind = 'rejected'
+"""
+
+POINT_FILE_SUMMARY_SQL = "WITH " + POINT_LINES_CTE + """
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE kind = 'blank') AS BIGINT) AS blank,
+       CAST(count(*) FILTER (WHERE kind = 'accepted') AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE kind = 'rejected') AS BIGINT) AS rejected,
+       max(line_no) AS last_line_no
+FROM pl GROUP BY file_name
+"""
+
+READ_CENTROID_LINES_SQL = r"""
+WITH t AS (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS tl FROM centroid_lines),
+f AS (SELECT *, string_split(tl, ',') AS fs FROM t WHERE tl <> '')
+SELECT set_name, CAST(row_number() OVER (PARTITION BY set_name ORDER BY line_no) - 1 AS INTEGER) AS cid,
+       CAST(trim(fs[1], ' ' || chr(9) || chr(13)) AS DOUBLE) AS cx,
+       CAST(trim(fs[2], ' ' || chr(9) || chr(13)) AS DOUBLE) AS cy
+FROM f
+"""
+
+# Raw adjacency lines classed blank / accepted / rejected, with the parsed fields.
+GRAPH_LINES_CTE = r"""
+gl_t AS (SELECT *, trim(line, ' ' || chr(13)) AS tl FROM graph_lines),
+gl_f AS (SELECT *, list_transform(string_split(regexp_replace(tl, '[ \r,]+$', ''), ','),
+                                  lambda f: trim(f, ' ' || chr(13))) AS fs FROM gl_t),
+gl AS (
+  SELECT *,
+    CASE WHEN tl = '' THEN 'blank'
+         WHEN regexp_replace(tl, '[ \r,]+$', '') <> ''
+              AND len(list_filter(fs, lambda f: NOT coalesce(regexp_full_match(f, '[+-]?[0-9]+')
+                                                       AND TRY_CAST(f AS BIGINT) IS NOT NULL, false))) = 0
+         THEN 'accepted' ELSE 'rejected' END AS kind
+  FROM gl_f)
+"""
+
+READ_ADJACENCY_LINES_SQL = "WITH " + GRAPH_LINES_CTE + """
+SELECT file_name, line_no, CAST(fs[1] AS BIGINT) AS vertex_id,
+       list_transform(fs[2:], lambda f: CAST(f AS BIGINT)) AS targets
+FROM gl WHERE kind = 'accepted'
+"""
+
+ADJACENCY_LINE_REJECTS_SQL = "WITH " + GRAPH_LINES_CTE + "SELECT file_name, line_no, line FROM gl WHERE kind = 'rejected'"
+
+GRAPH_FILE_SUMMARY_SQL = "WITH " + GRAPH_LINES_CTE + """
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE kind = 'blank') AS BIGINT) AS blank,
+       CAST(count(*) FILTER (WHERE kind = 'accepted') AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE kind = 'rejected') AS BIGINT) AS rejected,
+       CAST(coalesce(sum(len(fs) - 1) FILTER (WHERE kind = 'accepted'), 0) AS BIGINT) AS entries,
+       CAST(count(*) FILTER (WHERE kind = 'accepted' AND len(fs) = 1) AS BIGINT) AS lone
+FROM gl GROUP BY file_name
+"""
+
+FIRST_N_SEEDS_SQL = "WITH " + GRAPH_LINES_CTE + """
+SELECT file_name, line_no, vertex_id FROM (
+  SELECT file_name, line_no, CAST(fs[1] AS BIGINT) AS vertex_id,
+         row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS rn
+  FROM gl WHERE kind = 'accepted')
+WHERE rn <= 10
+"""

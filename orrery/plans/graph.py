@@ -277,3 +277,88 @@ def approx_in_degree_heavy_hitters(spark: SparkSession, folder: str, share: floa
     adj = read_table(spark, folder, "adjacency").select("targets")
     return heavy_hitters(adj.select(F.explode("targets").alias("item")).where(F.col("item").isNotNull()),
                          "item", share, error).withColumnRenamed("item", "vertex_id")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+EDGE_LIST_SQL = """
+SELECT src, dst, CAST(count(*) AS BIGINT) AS copies
+FROM (SELECT vertex_id AS src, unnest(targets) AS dst FROM adjacency) WHERE dst IS NOT NULL GROUP BY src, dst
+"""
+
+VERTEX_DEGREES_SQL = """
+WITH l AS (SELECT vertex_id AS src, unnest(targets) AS dst FROM adjacency),
+r AS (SELECT vertex_id, CAST(count(*) AS INTEGER) AS rows, CAST(sum(coalesce(len(targets), 0)) AS BIGINT) AS entries
+      FROM adjacency GROUP BY vertex_id),
+o AS (SELECT src AS vertex_id, count(DISTINCT dst) AS out_distinct, bool_or(src = dst) AS self_loop
+      FROM l WHERE dst IS NOT NULL GROUP BY src),
+i AS (SELECT dst AS vertex_id, count(DISTINCT src) AS in_distinct FROM l WHERE src <> dst GROUP BY dst)
+SELECT r.vertex_id, r.rows, r.entries, CAST(coalesce(o.out_distinct, 0) AS BIGINT) AS out_distinct,
+       coalesce(o.self_loop, false) AS self_loop, CAST(coalesce(i.in_distinct, 0) AS BIGINT) AS in_distinct
+FROM r LEFT JOIN o USING (vertex_id) LEFT JOIN i USING (vertex_id)
+"""
+
+DANGLING_TARGETS_SQL = """
+WITH l AS (SELECT vertex_id AS src, unnest(targets) AS dst FROM adjacency)
+SELECT dst AS target, CAST(count(*) AS BIGINT) AS entries, CAST(count(DISTINCT src) AS BIGINT) AS sources
+FROM l WHERE dst IS NOT NULL AND dst NOT IN (SELECT vertex_id FROM adjacency) GROUP BY dst
+"""
+
+TOP_IN_DEGREE_SQL = """
+WITH e AS (SELECT DISTINCT vertex_id AS src, unnest(targets) AS dst FROM adjacency),
+d AS (SELECT dst AS vertex_id, CAST(count(*) AS BIGINT) AS in_sources FROM e WHERE src <> dst GROUP BY dst),
+t AS (SELECT *, row_number() OVER (ORDER BY in_sources DESC, vertex_id) AS rank FROM d)
+SELECT CAST(rank AS INTEGER) AS rank, vertex_id, in_sources,
+       vertex_id IN (SELECT vertex_id FROM adjacency) AS declared
+FROM t WHERE rank <= 20
+"""
+
+# Distinct edges, declared vertices and every (vertex, seed, hops) within 8 hops of a main seed.
+_BFS_CTE = """
+e AS (SELECT DISTINCT src, dst FROM (SELECT vertex_id AS src, unnest(targets) AS dst FROM adjacency) WHERE dst IS NOT NULL),
+decl AS (SELECT DISTINCT vertex_id FROM adjacency),
+seeds AS (SELECT DISTINCT vertex_id FROM start_vertices WHERE start_set = 'main' AND vertex_id > 0
+          AND vertex_id IN (SELECT vertex_id FROM decl)),
+reach(v, seed, d) AS (
+  SELECT vertex_id, vertex_id, 0 FROM seeds
+  UNION
+  SELECT e.dst, r.seed, r.d + 1 FROM reach r JOIN e ON e.src = r.v WHERE r.d < 8),
+best AS (SELECT v, min(d) AS d FROM reach GROUP BY v),
+lab AS (SELECT r.v, min(r.seed) AS label, r.d FROM reach r JOIN best b ON r.v = b.v AND r.d = b.d GROUP BY r.v, r.d),
+part AS (SELECT coalesce(decl.vertex_id, lab.v) AS vertex_id, CAST(coalesce(lab.label, -1) AS BIGINT) AS label,
+                CAST(lab.d AS INTEGER) AS depth
+         FROM decl FULL OUTER JOIN lab ON decl.vertex_id = lab.v)
+"""
+
+BFS_PARTITION_SQL = "WITH RECURSIVE " + _BFS_CTE + "SELECT * FROM part"
+
+BFS_CLUSTER_SIZES_SQL = "WITH RECURSIVE " + _BFS_CTE + \
+    "SELECT label, CAST(count(*) AS BIGINT) AS size FROM part GROUP BY label"
+
+BFS_DEPTH_HISTOGRAM_SQL = "WITH RECURSIVE " + _BFS_CTE + \
+    "SELECT label, depth, CAST(count(*) AS BIGINT) AS n FROM part WHERE label <> -1 GROUP BY label, depth"
+
+# Largest-label propagation: positive seeds spread along edges between declared vertices;
+# no label passes through another seed.
+_LABEL_CTE = """
+e AS (SELECT DISTINCT src, dst FROM (SELECT vertex_id AS src, unnest(targets) AS dst FROM adjacency)
+      WHERE dst IN (SELECT vertex_id FROM adjacency)),
+decl AS (SELECT DISTINCT vertex_id FROM adjacency),
+seeds AS (SELECT DISTINCT vertex_id FROM start_vertices WHERE start_set = 'main'
+          AND vertex_id IN (SELECT vertex_id FROM decl)),
+reach(v, seed, d) AS (
+  SELECT vertex_id, vertex_id, 0 FROM seeds WHERE vertex_id > 0
+  UNION
+  SELECT e.dst, r.seed, r.d + 1 FROM reach r JOIN e ON e.src = r.v
+  WHERE r.d < 6 AND (r.d = 0 OR r.v NOT IN (SELECT vertex_id FROM seeds))),
+best AS (SELECT v, min(d) AS d FROM reach WHERE v NOT IN (SELECT vertex_id FROM seeds) GROUP BY v),
+lab AS (SELECT r.v, max(r.seed) AS label FROM reach r JOIN best b ON r.v = b.v AND r.d = b.d GROUP BY r.v
+        UNION ALL SELECT vertex_id, vertex_id FROM seeds),
+part AS (SELECT decl.vertex_id, CAST(coalesce(lab.label, -1) AS BIGINT) AS label
+         FROM decl LEFT JOIN lab ON decl.vertex_id = lab.v)
+"""
+
+LABEL_PARTITION_SQL = "WITH RECURSIVE " + _LABEL_CTE + "SELECT * FROM part"
+
+LABEL_CLUSTER_SIZES_SQL = "WITH RECURSIVE " + _LABEL_CTE + \
+    "SELECT label, CAST(count(*) AS BIGINT) AS size FROM part GROUP BY label"

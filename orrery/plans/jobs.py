@@ -269,3 +269,26 @@ def label_partition_job(spark: SparkSession, folder: str, rounds: int = 6, seeds
     result = spark.read.parquet(f"{out}/sizes")
     write_lines(result, paren_size(F.col("label"), F.col("size")), f"{out}/sizes.txt")
     return result
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _step_job_sql() -> str:
+    from orrery.plans.files import POINT_LINES_CTE
+
+    return "WITH " + POINT_LINES_CTE + r""",
+pts AS (SELECT CAST(f1 AS DOUBLE) AS x, CAST(f2 AS DOUBLE) AS y, file_name, line_no FROM pl WHERE kind = 'accepted'),
+ct AS (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS tl FROM centroid_lines WHERE set_name = 'lattice_64'),
+cf AS (SELECT *, string_split(tl, ',') AS fs FROM ct WHERE tl <> ''),
+cents AS (SELECT CAST(row_number() OVER (ORDER BY line_no) - 1 AS INTEGER) AS cid,
+                 CAST(trim(fs[1], ' ' || chr(9) || chr(13)) AS DOUBLE) AS cx,
+                 CAST(trim(fs[2], ' ' || chr(9) || chr(13)) AS DOUBLE) AS cy FROM cf),
+ranked AS (SELECT p.x, p.y, c.cid, row_number() OVER (PARTITION BY p.file_name, p.line_no
+               ORDER BY sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)), c.cid) AS rk
+           FROM pts p CROSS JOIN cents c)
+SELECT cid, sum(x) / count(*) AS cx, sum(y) / count(*) AS cy, CAST(count(*) AS BIGINT) AS n
+FROM ranked WHERE rk = 1 GROUP BY cid
+"""
+
+
+KMEANS_STEP_JOB_SQL = _step_job_sql()

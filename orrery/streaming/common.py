@@ -8,12 +8,21 @@ from orrery.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder (or file) read as a stream of arriving files, with the batch schema."""
+    """A Parquet table read as a stream of arriving files, with the batch schema.
+
+    A folder is watched for new files; a single file is read through its
+    parent folder with a file-name filter, as one batch.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
 
 def folder_table_stream(spark: SparkSession, folder: str, name: str, **kw) -> DataFrame:
