@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Frontiers up to this many rows are broadcast into the edge scan.
@@ -73,6 +73,17 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _write_counted(df: DataFrame, path: str, name: str) -> int:
+    """Write ``df`` and return how many of its rows can send (label > 0).
+
+    The count is observed during the write itself, so it costs no second job.
+    """
+    obs = Observation(name)
+    senders = F.count(F.when(F.col("label") > 0, F.lit(1))).alias("senders")
+    df.observe(obs, senders).write.mode("overwrite").parquet(path)
+    return int(obs.get["senders"])
+
+
 def grow_labels(spark: SparkSession, edges: DataFrame, seeds: DataFrame | None, rounds: int | None,
                 tie: str, work: str, allowed: DataFrame | None = None, keys: tuple[str, ...] = (),
                 initial: DataFrame | None = None, start_round: int = 1, on_round=None) -> Growth:
@@ -82,6 +93,10 @@ def grow_labels(spark: SparkSession, edges: DataFrame, seeds: DataFrame | None,
     as label at depth 0; only labels > 0 are passed on.  ``initial`` (labelled
     rows with ``depth < start_round``) resumes an interrupted growth.
     ``on_round(r, labelled)`` is called after round r is written.
+
+    Each round is one Spark job: the new rows are written and counted in the
+    same pass, and the count decides both the next frontier's broadcast and
+    the early stop.
     """
     parts = f"{work}/labelled"
     if initial is not None:
@@ -90,25 +105,23 @@ def grow_labels(spark: SparkSession, edges: DataFrame, seeds: DataFrame | None,
         base = (seeds.select(*keys, "vertex_id").distinct()
                 .withColumn("label", F.col("vertex_id")).withColumn("depth", F.lit(0)))
         start_round = 1
+    senders = 0
     for d in range(start_round):
-        _write(base.where(F.col("depth") == d).drop("depth"), f"{parts}/depth={d}")
+        senders = _write_counted(base.where(F.col("depth") == d).drop("depth"), f"{parts}/depth={d}", f"depth{d}")
     labelled = spark.read.parquet(parts)
     if on_round is not None and initial is None:
         on_round(0, labelled)
     new_counts: list[int] = []
-    last = start_round - 1
-    frontier_count = labelled.where(F.col("depth") == last).where(F.col("label") > 0).count()
     r = start_round
-    while (rounds is None or r <= rounds) and frontier_count > 0:
+    while (rounds is None or r <= rounds) and senders > 0:
         frontier = labelled.where(F.col("depth") == r - 1).where(F.col("label") > 0)
-        cand = expand(frontier, edges, tie, keys, frontier_count)
+        cand = expand(frontier, edges, tie, keys, senders)
         if allowed is not None:
             cand = cand.join(allowed.select("vertex_id"), "vertex_id", "left_semi")
         new = cand.join(labelled.select(*keys, "vertex_id"), [*keys, "vertex_id"], "left_anti")
-        _write(new.select(*keys, "vertex_id", "label"), f"{parts}/depth={r}")
+        senders = _write_counted(new.select(*keys, "vertex_id", "label"), f"{parts}/depth={r}", f"round{r}")
         labelled = spark.read.parquet(parts)
-        frontier_count = labelled.where(F.col("depth") == r).count()
-        new_counts.append(frontier_count)
+        new_counts.append(senders)
         if on_round is not None:
             on_round(r, labelled)
         r += 1
