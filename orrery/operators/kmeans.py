@@ -92,7 +92,7 @@ class KMeansRun:
 
 
 def _collect_step(df: DataFrame, step: int) -> StepResult:
-    rows = df.orderBy("cid").collect()
+    rows = sorted(df.collect(), key=lambda r: r["cid"])
     if not rows:
         raise ValueError("no points to cluster")
     cs = CentroidSet.from_rows([(r["cid"], r["cx"], r["cy"]) for r in rows])
@@ -141,7 +141,7 @@ def kmeans_until_stable(points: DataFrame, start: CentroidSet, max_steps: int,
         agg = moved.groupBy("cid").agg(
             F.sum(x).alias("sum_x"), F.sum(y).alias("sum_y"), F.count(F.lit(1)).alias("n"),
             F.sum("moved").alias("moved"))
-        rows = agg.orderBy("cid").collect()
+        rows = sorted(agg.collect(), key=lambda r: r["cid"])
         if not rows:
             raise ValueError("no points to cluster")
         cs = CentroidSet.from_rows([(r["cid"], r["sum_x"] / r["n"], r["sum_y"] / r["n"]) for r in rows])

@@ -126,7 +126,7 @@ def kmeans_iterate_resumable(spark: SparkSession, folder: str, set_name: str = D
     done = [s for s in committed_rounds(spark, steps_dir, "step") if s <= steps]
     last = max(done) if done else 0
     if last > 0:
-        rows = spark.read.parquet(f"{steps_dir}/step={last}").orderBy("cid").collect()
+        rows = sorted(spark.read.parquet(f"{steps_dir}/step={last}").collect(), key=lambda r: r["cid"])
         current = CentroidSet.from_rows([(r["cid"], r["cx"], r["cy"]) for r in rows])
     else:
         current = _file_centroids(spark, folder, set_name)

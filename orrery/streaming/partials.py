@@ -66,7 +66,7 @@ def start_kmeans_update_stream(spark: SparkSession, readings: DataFrame, start:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         prev_versions = [v for v in committed_rounds(spark, root, "version") if v < version]
-        prev = spark.read.parquet(f"{root}/version={max(prev_versions)}").orderBy("cid").collect()
+        prev = sorted(spark.read.parquet(f"{root}/version={max(prev_versions)}").collect(), key=lambda r: r["cid"])
         cs = CentroidSet.from_rows([(r["cid"], r["cx"], r["cy"]) for r in prev])
         stats = {r["cid"]: r for r in
                  batch.select("x", "y", nearest_struct(F.col("x"), F.col("y"), cs).getField("cid").alias("cid"))
