@@ -36,33 +36,39 @@ BLANK, ACCEPTED, REJECTED = "blank", "accepted", "rejected"
 
 def classify_point_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add ``kind``, ``x``, ``y`` and ``reason`` (null unless rejected) to raw point lines."""
-    t = strip_chars(F.col(text), POINT_BLANKS)
-    fields = F.split(t, ",", -1)
-    f1 = strip_chars(F.get(fields, 0), POINT_BLANKS)
-    f2 = strip_chars(F.get(fields, 1), POINT_BLANKS)
-    x, y = parse_decimal(f1), parse_decimal(f2)
-    kind = F.when(t == "", F.lit(BLANK)).when(x.isNotNull() & y.isNotNull(), F.lit(ACCEPTED)) \
+    staged = lines.select("*", strip_chars(F.col(text), POINT_BLANKS).alias("__t")) \
+        .withColumn("__fields", F.split("__t", ",", -1))
+    staged = staged.select(
+        "*", parse_decimal(strip_chars(F.get("__fields", 0), POINT_BLANKS)).alias("__x"),
+        parse_decimal(strip_chars(F.get("__fields", 1), POINT_BLANKS)).alias("__y"))
+    x, y, fields = F.col("__x"), F.col("__y"), F.col("__fields")
+    kind = F.when(F.col("__t") == "", F.lit(BLANK)).when(x.isNotNull() & y.isNotNull(), F.lit(ACCEPTED)) \
         .otherwise(F.lit(REJECTED))
     reason = (F.when(kind != REJECTED, F.lit(None).cast("string"))
               .when(F.size(fields) < 2, F.lit("one_field"))
               .when(x.isNull(), F.lit("bad_x"))
               .otherwise(F.lit("bad_y")))
-    return lines.select("*", kind.alias("kind"), F.when(kind == ACCEPTED, x).alias("x"),
-                        F.when(kind == ACCEPTED, y).alias("y"), reason.alias("reason"))
+    return staged.select(*lines.columns, kind.alias("kind"), F.when(kind == ACCEPTED, x).alias("x"),
+                         F.when(kind == ACCEPTED, y).alias("y"), reason.alias("reason"))
 
 
 def classify_graph_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add ``kind``, ``vertex_id`` and ``targets`` (null unless accepted) to raw adjacency lines."""
-    t = strip_chars(F.col(text), GRAPH_BLANKS)
-    fields = F.transform(F.split(t, ",", -1), lambda f: strip_chars(f, GRAPH_BLANKS))
-    last = F.array_position(F.reverse(F.transform(fields, lambda f: f != "")), True)
-    kept = F.when(last == 0, F.array().cast("array<string>")) \
-        .otherwise(F.slice(fields, F.lit(1), F.size(fields) - last + 1))
-    values = F.transform(kept, lambda f: parse_long(f))
-    ok = (F.size(kept) >= 1) & F.forall(values, lambda v: v.isNotNull())
-    kind = F.when(t == "", F.lit(BLANK)).when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-    return lines.select(
-        "*", kind.alias("kind"),
+    staged = lines.select("*", strip_chars(F.col(text), GRAPH_BLANKS).alias("__t"))
+    staged = staged.withColumn(
+        "__fields", F.transform(F.split("__t", ",", -1), lambda f: strip_chars(f, GRAPH_BLANKS)))
+    staged = staged.withColumn(
+        "__last", F.array_position(F.reverse(F.transform("__fields", lambda f: f != "")), True))
+    staged = staged.withColumn(
+        "__values", F.transform(
+            F.when(F.col("__last") == 0, F.array().cast("array<string>"))
+            .otherwise(F.slice("__fields", F.lit(1), F.size("__fields") - F.col("__last") + 1)),
+            lambda f: parse_long(f)))
+    values = F.col("__values")
+    ok = (F.size(values) >= 1) & F.forall(values, lambda v: v.isNotNull())
+    kind = F.when(F.col("__t") == "", F.lit(BLANK)).when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+    return staged.select(
+        *lines.columns, kind.alias("kind"),
         F.when(kind == ACCEPTED, F.get(values, 0)).alias("vertex_id"),
         F.when(kind == ACCEPTED, F.slice(values, F.lit(2), F.greatest(F.size(values) - 1, F.lit(0))))
         .alias("targets"))
