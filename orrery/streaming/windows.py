@@ -4,10 +4,12 @@ The stream carries an event-time watermark of ``lateness`` (two hours by
 default): a reading older than the greatest event time seen minus the
 allowance may be dropped, which bounds the state to the open windows.
 Re-deliveries are removed within the watermark (copies share their event
-time).  The aggregation runs in update mode; every micro-batch upserts the
-changed ``(window_start, cid)`` counts into a versioned table, so a window's
-row is final once the watermark passes its end, and still-open windows are
-visible with their counts so far.
+time).  The aggregation runs in update mode: every micro-batch writes the changed
+``(window_start, cid)`` counts, each the window's full count so far, to its
+own folder ``{root}/batch=<id>`` (a replay overwrites it).  A batch costs
+only its changes; reading resolves each key to the count of its latest
+batch.  A window's row is final once the watermark passes its end, and
+still-open windows are visible with their counts so far.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from orrery.operators.nearest import CentroidSet, nearest_struct
 from orrery.plans.clustering import DEFAULT_SET, load_centroids
 from orrery.session import work_dir
 from orrery.sources.sinks import committed_rounds
-from orrery.streaming.common import folder_table_stream, run_until_drained
+from orrery.streaming.common import folder_table_stream, run_until_drained, write_batch
 
 
 def start_window_counts_stream(spark: SparkSession, readings: DataFrame, centroids: CentroidSet, root: str,
@@ -36,16 +38,8 @@ def start_window_counts_stream(spark: SparkSession, readings: DataFrame, centroi
               .select(F.col("w.start").alias("window_start"), F.col("cid").cast("int"), "n"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        prev = [v for v in committed_rounds(spark, root, "version") if v < version]
-        changed = batch.select("window_start", "cid", F.col("n").cast("bigint"))
-        if prev:
-            old = spark.read.parquet(f"{root}/version={max(prev)}")
-            table = old.join(changed.select("window_start", "cid"), ["window_start", "cid"], "left_anti") \
-                .unionByName(changed)
-        else:
-            table = changed
-        table.write.mode("overwrite").parquet(f"{root}/version={version}")
+        write_batch(batch.select("window_start", "cid", F.col("n").cast("bigint"),
+                                 F.lit(batch_id).cast("bigint").alias("batch")), root, batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
@@ -60,7 +54,12 @@ def windowed_cluster_counts_stream(spark: SparkSession, folder: str, set_name: s
     cs = load_centroids(spark, folder, set_name)
     stream = folder_table_stream(spark, folder, "observations", max_files_per_trigger=max_files_per_trigger)
     run_until_drained(start_window_counts_stream(spark, stream, cs, f"{out}/counts", f"{out}/_checkpoint"))
-    versions = committed_rounds(spark, f"{out}/counts", "version")
-    if not versions:
+    return window_counts(spark, f"{out}/counts")
+
+
+def window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current count per (window_start, cid): the value written by the latest batch."""
+    if not committed_rounds(spark, root, "batch"):
         return spark.createDataFrame([], "window_start timestamp, cid int, n bigint")
-    return spark.read.parquet(f"{out}/counts/version={versions[-1]}")
+    latest = F.max_by("n", "batch").alias("n")
+    return spark.read.parquet(root).groupBy("window_start", "cid").agg(latest)

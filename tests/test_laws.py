@@ -13,7 +13,7 @@ from orrery.sources.tables import table_path
 from orrery.streaming.assign import start_assign_stream
 from orrery.streaming.common import run_until_drained, table_stream
 from orrery.streaming.ingest import start_point_ingest_stream
-from orrery.streaming.merge import start_edit_merge_stream
+from orrery.streaming.merge import compact, current_table, start_edit_merge_stream
 from orrery.streaming.partials import start_partials_stream
 from orrery.plans.edits import VersionedTable, base_table, present
 from orrery.sources.tables import read_table
@@ -129,11 +129,13 @@ def test_stream_merge_equals_batch_merge_in_any_order(spark, small, scratch):
     src = f"{scratch}/edits"
     # newest edits first, so late arrivals must not undo newer ones
     split_table(spark, small, "link_changes", src, 3, ["changed_at DESC", "change_id"])
-    table = VersionedTable(spark, f"{scratch}/table")
-    table.commit(base_table(read_table(spark, small, "adjacency")))
-    run_until_drained(start_edit_merge_stream(table_stream(spark, src, 1), table, f"{scratch}/rej", f"{scratch}/ck"))
-    got = present(table.current())
-    assert rows(got) == rows(edits.adjacency_merge(spark, small))
+    root = f"{scratch}/merge"
+    VersionedTable(spark, f"{root}/table").commit(base_table(read_table(spark, small, "adjacency")))
+    run_until_drained(start_edit_merge_stream(table_stream(spark, src, 1), root, f"{scratch}/ck"))
+    expect = rows(edits.adjacency_merge(spark, small))
+    assert rows(present(current_table(spark, root))) == expect
+    compact(spark, root)
+    assert rows(present(current_table(spark, root))) == expect
 
 
 def test_stream_ingest_equals_reader(spark, small, scratch):
@@ -147,6 +149,21 @@ def test_stream_ingest_equals_reader(spark, small, scratch):
     assert rows(got, cols) == rows(expect, cols)
 
 
+def test_window_counts_single_batch_are_exact(spark, small, scratch):
+    from orrery.streaming.windows import start_window_counts_stream, window_counts
+
+    cs = load_centroids(spark, small)
+    root = f"{scratch}/counts"
+    src = table_stream(spark, table_path(small, "observations"))
+    run_until_drained(start_window_counts_stream(spark, src, cs, root, f"{scratch}/ck"))
+    got = window_counts(spark, root)
+    expect = (clustering.assign_nearest_query(spark, small)
+              .join(observations.valid_observations(spark, small).select("obs_id", "event_time"), "obs_id")
+              .groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "cid")
+              .agg(F.count(F.lit(1)).alias("n")))
+    assert rows(got, ["window_start", "cid", "n"]) == rows(expect, ["window_start", "cid", "n"])
+
+
 def test_sample_is_seeded_and_within_bounds(spark, medium):
     a = rows(observations.sample_observations(spark, medium, seed=5), ["obs_id"])
     b = rows(observations.sample_observations(spark, medium, seed=5), ["obs_id"])
