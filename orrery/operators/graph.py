@@ -15,18 +15,28 @@ whole labelled set.  Each round is
     frontier (new in r-1, label > 0)  JOIN  edges ON src      -- broadcast if small
     GROUP BY target: min/max(label)                         -- partial aggregation
     LEFT ANTI JOIN labelled ON vertex                        -- only first reaches
-    (LEFT SEMI JOIN allowed)                                 -- drop mode
 
 and its new rows are written as one partition (``depth=r``) of a table under
 the run folder, so the lineage never grows and a lost executor costs at most
 the round in progress.  The loop stops early when a round reaches nothing.
+With ``allowed`` given, the edges into other vertices are removed once before
+the first round, as those targets could never take a label.
+
+The labelled table is bucketed by ``(keys..., vertex_id)`` into as many
+buckets as the session has shuffle partitions, so the offers grouped by
+target are already laid out like it: the anti join against everything
+labelled so far runs without shuffling the labelled set, which grows to
+every vertex of the graph.  Vertex ids are unique in these tables, so a
+bucket holds no hot key; the edge table is not bucketed by source, as a
+hub's edges would then sit in one task.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Frontiers up to this many rows are broadcast into the edge scan.
@@ -73,15 +83,38 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _write_counted(df: DataFrame, path: str, name: str) -> int:
-    """Write ``df`` and return how many of its rows can send (label > 0).
+def table_name(path: str) -> str:
+    """A catalog name for the table stored at ``path``, unique per path."""
+    return "orrery_" + hashlib.sha1(path.encode()).hexdigest()[:20]
 
-    The count is observed during the write itself, so it costs no second job.
+
+def write_bucketed(df: DataFrame, path: str, by: list[str], buckets: int, partition_by: list[str] = (),
+                   mode: str = "overwrite", observe: Observation | None = None,
+                   metric: Column | None = None) -> DataFrame:
+    """Write ``df`` as an external Parquet table bucketed by ``by`` and read it back.
+
+    The table lives at ``path`` and is registered in the session catalog so
+    that its scans report the bucket layout to the planner.
     """
-    obs = Observation(name)
-    senders = F.count(F.when(F.col("label") > 0, F.lit(1))).alias("senders")
-    df.observe(obs, senders).write.mode("overwrite").parquet(path)
-    return int(obs.get["senders"])
+    spark = df.sparkSession
+    if observe is not None:
+        df = df.observe(observe, metric)
+    w = df.write.mode(mode).format("parquet").option("path", path).bucketBy(buckets, *by)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    name = table_name(path)
+    w.saveAsTable(name)
+    return spark.table(name)
+
+
+def bucketed_vertices(vertices: DataFrame, path: str) -> DataFrame:
+    """A ``vertex_id`` table bucketed like the labelled tables of :func:`grow_labels`."""
+    n = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return write_bucketed(vertices.select("vertex_id"), path, ["vertex_id"], n)
+
+
+def _senders() -> Column:
+    return F.count(F.when(F.col("label") > 0, F.lit(1))).alias("senders")
 
 
 def grow_labels(spark: SparkSession, edges: DataFrame, seeds: DataFrame | None, rounds: int | None,
@@ -98,17 +131,27 @@ def grow_labels(spark: SparkSession, edges: DataFrame, seeds: DataFrame | None,
     same pass, and the count decides both the next frontier's broadcast and
     the early stop.
     """
+    if allowed is not None:
+        # a target outside ``allowed`` never takes a label, so its in-edges are
+        # dropped once here instead of filtering the offers of every round
+        kept = edges.join(allowed.select(F.col("vertex_id").alias("dst")), "dst", "left_semi")
+        _write(kept.select("src", "dst"), f"{work}/edges")
+        edges = spark.read.parquet(f"{work}/edges")
     parts = f"{work}/labelled"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    layout = dict(by=[*keys, "vertex_id"], buckets=buckets, partition_by=["depth"])
     if initial is not None:
         base = initial.select(*keys, "vertex_id", "label", F.col("depth").cast("int"))
     else:
         base = (seeds.select(*keys, "vertex_id").distinct()
                 .withColumn("label", F.col("vertex_id")).withColumn("depth", F.lit(0)))
         start_round = 1
-    senders = 0
-    for d in range(start_round):
-        senders = _write_counted(base.where(F.col("depth") == d).drop("depth"), f"{parts}/depth={d}", f"depth{d}")
-    labelled = spark.read.parquet(parts)
+    # depths before start_round are written in one pass; only the last one sends
+    obs = Observation("start")
+    last = F.count(F.when((F.col("label") > 0) & (F.col("depth") == start_round - 1), F.lit(1)))
+    labelled = write_bucketed(base.where(F.col("depth") < start_round), parts, **layout,
+                              observe=obs, metric=last.alias("senders"))
+    senders = int(obs.get["senders"])
     if on_round is not None and initial is None:
         on_round(0, labelled)
     new_counts: list[int] = []
@@ -116,11 +159,11 @@ def grow_labels(spark: SparkSession, edges: DataFrame, seeds: DataFrame | None,
     while (rounds is None or r <= rounds) and senders > 0:
         frontier = labelled.where(F.col("depth") == r - 1).where(F.col("label") > 0)
         cand = expand(frontier, edges, tie, keys, senders)
-        if allowed is not None:
-            cand = cand.join(allowed.select("vertex_id"), "vertex_id", "left_semi")
         new = cand.join(labelled.select(*keys, "vertex_id"), [*keys, "vertex_id"], "left_anti")
-        senders = _write_counted(new.select(*keys, "vertex_id", "label"), f"{parts}/depth={r}", f"round{r}")
-        labelled = spark.read.parquet(parts)
+        obs = Observation(f"round{r}")
+        labelled = write_bucketed(new.select(*keys, "vertex_id", "label", F.lit(r).alias("depth")), parts,
+                                  **layout, mode="append", observe=obs, metric=_senders())
+        senders = int(obs.get["senders"])
         new_counts.append(senders)
         if on_round is not None:
             on_round(r, labelled)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.operators.graph import (
+    bucketed_vertices,
     cluster_sizes,
     declared_vertices,
     distinct_edges,
@@ -36,7 +37,8 @@ class TypedGraph:
     """The declared vertices and distinct edges of an adjacency table.
 
     The edge table is written once under the run folder so that every round
-    reads a materialised table rather than re-exploding the lists.
+    reads a materialised table rather than re-exploding the lists; the
+    declared vertices are written once too, bucketed like the labelled rounds.
     """
 
     def __init__(self, spark: SparkSession, adjacency: DataFrame, work: str):
@@ -47,7 +49,7 @@ class TypedGraph:
         edges_path = f"{work}/edges"
         distinct_edges(self.listings).write.mode("overwrite").parquet(edges_path)
         self.edges = spark.read.parquet(edges_path)
-        self.declared = declared_vertices(adjacency)
+        self.declared = bucketed_vertices(declared_vertices(adjacency), f"{work}/declared")
 
 
 def load_graph(spark: SparkSession, folder: str, name: str = "graph") -> TypedGraph:

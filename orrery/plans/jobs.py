@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.text import paren_pair, paren_size, plain_pair, tab_size
-from orrery.operators.graph import cluster_sizes, edge_listings, grow_labels
+from orrery.operators.graph import cluster_sizes, edge_listings, grow_labels, write_bucketed
 from orrery.operators.kmeans import kmeans_run, kmeans_step, kmeans_step_combined, merge_partials
 from orrery.operators.nearest import CentroidSet
 from orrery.plans.clustering import centroid_frame
-from orrery.session import work_dir
+from orrery.session import shuffle_partitions, work_dir
 from orrery.sources.lines import (
     accepted_adjacency,
     accepted_points,
@@ -175,10 +175,12 @@ class LineGraph:
         self.edges = spark.read.parquet(f"{out}/edges")
         lists = (self.edges.groupBy(F.col("src").alias("vertex_id"))
                  .agg(F.array_sort(F.collect_list("dst")).alias("neighbours")))
-        self.vertices = (self.accepted.select("vertex_id").distinct()
-                         .join(lists, "vertex_id", "left")
-                         .select("vertex_id", F.coalesce("neighbours", F.array().cast("array<bigint>"))
-                                 .alias("neighbours")))
+        vertices = (self.accepted.select("vertex_id").distinct()
+                    .join(lists, "vertex_id", "left")
+                    .select("vertex_id", F.coalesce("neighbours", F.array().cast("array<bigint>"))
+                            .alias("neighbours")))
+        # bucketed like the labelled rounds, so every round's snapshot join is shuffle-free
+        self.vertices = write_bucketed(vertices, f"{out}/vertices", ["vertex_id"], shuffle_partitions(spark))
 
     def seeds(self, per_file: int) -> DataFrame:
         return first_lines(self.accepted, per_file).select("vertex_id").distinct()

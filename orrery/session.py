@@ -19,8 +19,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "orrery", driver_memory: str | None = None) -> SparkSession:
-    """A session configured the way the library expects: UTC, AQE, Arrow, no UI."""
+                  app_name: str = "orrery", driver_memory: str | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session configured the way the library expects: UTC, AQE, Arrow, no UI.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir``; it can only be set when
+    the session is built, never on a running one.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -35,6 +40,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -57,9 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder on shared storage; iterative jobs write their rounds there")
     root = tempfile.mkdtemp(prefix="orrery-checkpoint-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
