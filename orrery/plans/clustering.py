@@ -396,19 +396,25 @@ def kmeans_per_source(spark: SparkSession, folder: str, set_name: str = DEFAULT_
     All stations advance together: each step is one scan in which every point is
     compared with its own station's current centroids (a keyed broadcast), then
     one aggregation by (station, cid).  When stations x k exceeds the broadcast
-    bound the stations are processed in hash chunks, each within the bound.
+    bound the stations are processed in hash chunks, each within the bound,
+    and each chunk's final centroids are written to the run folder, so the
+    driver holds one chunk's centroid lists at a time.
     """
     start = load_centroids(spark, folder, set_name)
     pts = _persisted(load_points(spark, folder, ("source",)).withColumn(
         "source", F.lower(F.regexp_replace("source", r"^\s+|\s+$", ""))))
+    out = work_dir(spark, "kmeans-per-source")
+    schema = "source string, cid int, cx double, cy double, n bigint"
     try:
-        stations = [r["source"] for r in pts.select("source").distinct().collect()]
         per_chunk = max(1, MAX_BROADCAST_CENTROIDS // max(1, len(start)))
-        chunks = max(1, -(-len(stations) // per_chunk))
-        out_rows = []
+        # hash chunks are uneven, so aim at half the bound per chunk
+        chunks = max(1, -(-pts.select("source").distinct().count() * 2 // per_chunk))
         for chunk in range(chunks):
             chunk_pts = pts if chunks == 1 else pts.where(
                 F.pmod(F.xxhash64("source"), F.lit(chunks)) == chunk)
+            stations = [r["source"] for r in chunk_pts.select("source").distinct().limit(per_chunk + 1).collect()]
+            if len(stations) > per_chunk:
+                raise ValueError("stations x centroids of one chunk exceed the broadcast bound")
             current = {s: start for s in stations}
             last_n: dict[str, dict[int, int]] = {}
             for _ in range(steps):
@@ -424,12 +430,12 @@ def kmeans_per_source(spark: SparkSession, folder: str, set_name: str = DEFAULT_
                 current = {s: CentroidSet.from_rows([(r["cid"], r["sx"] / r["n"], r["sy"] / r["n"])
                                                      for r in rs]) for s, rs in grouped.items()}
                 last_n = {s: {r["cid"]: r["n"] for r in rs} for s, rs in grouped.items()}
-            for s, cs in current.items():
-                for c, x, y in zip(cs.cid, cs.cx, cs.cy):
-                    out_rows.append((s, int(c), float(x), float(y), int(last_n[s][int(c)])))
+            rows = [(s, int(c), float(x), float(y), int(last_n[s][int(c)]))
+                    for s, cs in current.items() for c, x, y in zip(cs.cid, cs.cx, cs.cy)]
+            spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{out}/chunk={chunk}")
     finally:
         pts.unpersist()
-    return spark.createDataFrame(out_rows, "source string, cid int, cx double, cy double, n bigint")
+    return spark.read.schema(schema).parquet(*[f"{out}/chunk={c}" for c in range(chunks)])
 
 
 def approx_distance_quantiles(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET,

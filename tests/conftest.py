@@ -48,3 +48,12 @@ def medium(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="orrery-test-")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows folder beside the data folders")
+    return path

@@ -208,3 +208,41 @@ def test_partition_by_start_set_totals(spark, small):
         assert r["t"] == declared
     main = rows(sizes.where(F.col("start_set") == "main").drop("start_set"))
     assert main == rows(graph.label_cluster_sizes(spark, small))
+
+
+def _lloyd(xy, cid, cxy, steps):
+    """Plain NumPy Lloyd steps: nearest by root of squares, lowest cid on ties, empty clusters dropped."""
+    import numpy as np
+
+    for _ in range(steps):
+        d = np.sqrt(((xy[:, None, :] - cxy[None, :, :]) ** 2).sum(axis=2))
+        j = np.argmin(d, axis=1)
+        keep = np.unique(j)
+        n = np.bincount(j, minlength=len(cid))[keep]
+        cxy = np.stack([np.bincount(j, weights=xy[:, a], minlength=len(cid))[keep] / n for a in (0, 1)], axis=1)
+        cid = cid[keep]
+    return cid, cxy, n
+
+
+def test_kmeans_per_source_equals_separate_runs(spark, small):
+    import numpy as np
+    import pandas as pd
+
+    obs = pd.read_parquet(table_path(small, "observations"), columns=["obs_id", "source", "x", "y"])
+    obs = obs[np.isfinite(obs["x"].astype(float)) & np.isfinite(obs["y"].astype(float))]
+    obs = obs.drop_duplicates("obs_id")
+    obs["source"] = obs["source"].str.strip().str.lower()
+    start = load_centroids(spark, small, "grid_100")
+    got = {(r["source"], r["cid"]): r for r in clustering.kmeans_per_source(spark, small).collect()}
+    want = {}
+    for station, part in obs.groupby("source"):
+        cid, cxy, n = _lloyd(part[["x", "y"]].to_numpy(float), start.cid.copy(),
+                             np.stack([start.cx, start.cy], axis=1), 5)
+        for c, (x, y), k in zip(cid, cxy, n):
+            want[(station, int(c))] = (x, y, int(k))
+    assert set(got) == set(want)
+    for key, (x, y, k) in want.items():
+        r = got[key]
+        assert r["n"] == k
+        assert math.isclose(r["cx"], x, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r["cy"], y, rel_tol=1e-9, abs_tol=1e-9)

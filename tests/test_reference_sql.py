@@ -47,3 +47,8 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, small, query, sql):
     assert compare(query(spark, small), duck(small), sql) == []
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
+    assert compare(query(spark, odd), duck(odd), sql) == []
