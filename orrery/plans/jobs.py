@@ -28,9 +28,13 @@ from orrery.operators.nearest import CentroidSet
 from orrery.plans.clustering import centroid_frame
 from orrery.session import shuffle_partitions, work_dir
 from orrery.sources.lines import (
+    ACCEPTED,
+    BLANK,
+    REJECTED,
     accepted_adjacency,
     accepted_points,
     centroid_lists,
+    classify_point_lines,
     first_lines,
     rejected_adjacency,
     rejected_points,
@@ -49,6 +53,24 @@ def _job_points(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return accepted_points(lines)
 
 
+def _persisted_job_points(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted points of the raw lines, persisted; the quarantine comes from the same pass.
+
+    The non-blank lines are classified once and persisted (the text is kept for
+    rejected lines only), so the raw lines are scanned a single time for both
+    the quarantine and every step.  Returns ``(persisted, points)``; the caller
+    unpersists the first.
+    """
+    classified = (classify_point_lines(read_table(spark, folder, "point_lines"))
+                  .where(F.col("kind") != BLANK)
+                  .select("file_name", "line_no", "kind", "x", "y", "reason",
+                          F.when(F.col("kind") == REJECTED, F.col("line")).alias("line"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+    write_table(classified.where(F.col("kind") == REJECTED).select("file_name", "line_no", "line", "reason"),
+                f"{out}/rejects")
+    return classified, classified.where(F.col("kind") == ACCEPTED).select("file_name", "line_no", "x", "y")
+
+
 def _file_centroids(spark: SparkSession, folder: str, set_name: str) -> CentroidSet:
     lines = read_table(spark, folder, "centroid_lines").where(F.col("set_name") == set_name)
     cs = CentroidSet.from_frame(centroid_lists(lines))
@@ -132,7 +154,7 @@ def kmeans_iterate_resumable(spark: SparkSession, folder: str, set_name: str = D
         current = _file_centroids(spark, folder, set_name)
     todo = steps - last if max_new_steps is None else min(steps - last, max_new_steps)
     if todo > 0:
-        points = _job_points(spark, folder, out).persist(StorageLevel.MEMORY_AND_DISK)
+        cached, points = _persisted_job_points(spark, folder, out)
 
         def save(res):
             (centroid_frame(spark, res.centroids, res.n).withColumn("step", F.lit(res.step))
@@ -142,7 +164,7 @@ def kmeans_iterate_resumable(spark: SparkSession, folder: str, set_name: str = D
         try:
             kmeans_run(points, current, todo, first_step=last + 1, on_step=save)
         finally:
-            points.unpersist()
+            cached.unpersist()
     final_step = last + max(todo, 0)
     result = (spark.read.parquet(f"{steps_dir}/step={final_step}")
               .select(F.col("cid").cast("int"), "cx", "cy", F.col("n").cast("bigint")))

@@ -246,3 +246,10 @@ def test_kmeans_per_source_equals_separate_runs(spark, small):
         assert r["n"] == k
         assert math.isclose(r["cx"], x, rel_tol=1e-9, abs_tol=1e-9)
         assert math.isclose(r["cy"], y, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_iterate_job_quarantine_equals_reject_query(spark, odd, scratch):
+    jobs.kmeans_iterate_job(spark, odd, out_dir=f"{scratch}/job").collect()
+    written = spark.read.parquet(f"{scratch}/job/rejects")
+    cols = ["file_name", "line_no", "line", "reason"]
+    assert rows(written, cols) == rows(files.point_line_rejects(spark, odd), cols)
