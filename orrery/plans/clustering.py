@@ -96,10 +96,10 @@ def run_history_frame(spark: SparkSession, run: KMeansRun) -> DataFrame:
 
 
 def fixed_run(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET,
-              steps: int = DEFAULT_STEPS) -> KMeansRun:
+              steps: int = DEFAULT_STEPS, metric: str = "sqrt") -> KMeansRun:
     points = _persisted(load_points(spark, folder))
     try:
-        return kmeans_run(points, load_centroids(spark, folder, set_name), steps)
+        return kmeans_run(points, load_centroids(spark, folder, set_name), steps, metric=metric)
     finally:
         points.unpersist()
 
@@ -186,6 +186,20 @@ def kmeans_iterate(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET
     return centroid_frame(spark, last.centroids, last.n)
 
 
+def kmeans_iterate_hypot(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET,
+                         steps: int = DEFAULT_STEPS) -> DataFrame:
+    """The fixed-length run with distances computed by ``hypot(dx, dy)``.
+
+    ``hypot`` avoids overflow and rounding in the squares, so on far-apart or
+    nearly tied points it can pick a different nearest centroid than the root
+    of squares; everything else (ties to the lowest cid, empty clusters
+    dropped) is as in :func:`kmeans_iterate`.
+    """
+    run = fixed_run(spark, folder, set_name, steps, metric="hypot")
+    last = run.steps[-1]
+    return centroid_frame(spark, last.centroids, last.n)
+
+
 def kmeans_step_history(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET,
                         steps: int = DEFAULT_STEPS, out_dir: str | None = None) -> DataFrame:
     """Centroids after every step, written as a history table partitioned by step."""

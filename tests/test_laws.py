@@ -253,3 +253,27 @@ def test_iterate_job_quarantine_equals_reject_query(spark, odd, scratch):
     written = spark.read.parquet(f"{scratch}/job/rejects")
     cols = ["file_name", "line_no", "line", "reason"]
     assert rows(written, cols) == rows(files.point_line_rejects(spark, odd), cols)
+
+
+def test_kmeans_iterate_hypot_equals_numpy_hypot_run(spark, small):
+    import numpy as np
+    import pandas as pd
+
+    obs = pd.read_parquet(table_path(small, "observations"), columns=["obs_id", "x", "y"])
+    obs = obs[np.isfinite(obs["x"].astype(float)) & np.isfinite(obs["y"].astype(float))].drop_duplicates("obs_id")
+    xy = obs[["x", "y"]].to_numpy(float)
+    start = load_centroids(spark, small, "grid_100")
+    cid, cxy = start.cid.copy(), np.stack([start.cx, start.cy], axis=1)
+    for _ in range(5):
+        j = np.argmin(np.hypot(xy[:, None, 0] - cxy[None, :, 0], xy[:, None, 1] - cxy[None, :, 1]), axis=1)
+        keep = np.unique(j)
+        n = np.bincount(j, minlength=len(cid))[keep]
+        cxy = np.stack([np.bincount(j, weights=xy[:, a], minlength=len(cid))[keep] / n for a in (0, 1)], axis=1)
+        cid = cid[keep]
+    got = {r["cid"]: r for r in clustering.kmeans_iterate_hypot(spark, small).collect()}
+    assert sorted(got) == [int(c) for c in cid]
+    for c, (x, y), k in zip(cid, cxy, n):
+        r = got[int(c)]
+        assert r["n"] == k
+        assert math.isclose(r["cx"], x, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r["cy"], y, rel_tol=1e-9, abs_tol=1e-9)
