@@ -30,6 +30,9 @@ MAX_BROADCAST_CENTROIDS = 2_000_000
 # Upper bound on the rows x centroids distance matrix built at once in a task.
 MATRIX_CELLS = 4_000_000
 
+# Centroid lists up to this length are inlined into the plan as a literal array.
+INLINE_CENTROIDS = 4096
+
 
 @dataclass(frozen=True)
 class CentroidSet:
@@ -269,3 +272,47 @@ def nearest_by_key(key: Column, x: Column, y: Column, sets: dict, metric: str =
 
     udf = F.pandas_udf(assign, returnType=schema)
     return udf(key, x.cast("double"), y.cast("double"))
+
+
+def distances_to_all(points: DataFrame, centroids: CentroidSet, keep: list[str],
+                     x: str = "x", y: str = "y") -> DataFrame:
+    """``(*keep, cid, dist)`` for every point and every centroid: points x k rows.
+
+    Rows are generated next to the points, never by a join: a short list is
+    inlined as a literal array and exploded (JVM-side, in generated code); a
+    longer one is broadcast into an Arrow-batched ``mapInPandas`` that emits
+    the rows of each batch in chunks of at most ``MATRIX_CELLS``.
+    """
+    if len(centroids) == 0:
+        raise ValueError("cannot measure distances to an empty centroid set")
+    xc, yc = F.col(x), F.col(y)
+    if len(centroids) <= INLINE_CENTROIDS:
+        lits = F.array(*[F.struct(F.lit(int(c)).alias("cid"), F.lit(float(a)).alias("cx"),
+                                  F.lit(float(b)).alias("cy"))
+                         for c, a, b in zip(centroids.cid, centroids.cx, centroids.cy)])
+        dx, dy = xc - F.col("c.cx"), yc - F.col("c.cy")
+        return (points.select(*keep, x, y, F.explode(lits).alias("c"))
+                .select(*keep, F.col("c.cid").alias("cid"), F.sqrt(dx * dx + dy * dy).alias("dist")))
+    cid, cx, cy = centroids.cid, centroids.cx, centroids.cy
+    k = len(cid)
+    step = max(1, MATRIX_CELLS // k)
+    src = points.select(*keep, xc.cast("double").alias("__x"), yc.cast("double").alias("__y"))
+    fields = [f for f in src.schema.fields if f.name in keep]
+    schema = T.StructType(fields + [T.StructField("cid", T.IntegerType()), T.StructField("dist", T.DoubleType())])
+
+    def emit(batches):
+        import pandas as pd
+
+        for b in batches:
+            for s in range(0, len(b), step):
+                part = b.iloc[s:s + step]
+                px = part["__x"].to_numpy(dtype=np.float64, na_value=np.nan)
+                py = part["__y"].to_numpy(dtype=np.float64, na_value=np.nan)
+                dx = px[:, None] - cx[None, :]
+                dy = py[:, None] - cy[None, :]
+                out = {c: np.repeat(part[c].to_numpy(), k) for c in keep}
+                out["cid"] = np.tile(cid, len(part)).astype(np.int32)
+                out["dist"] = np.sqrt(dx * dx + dy * dy).ravel()
+                yield pd.DataFrame(out, columns=[*keep, "cid", "dist"])
+
+    return src.mapInPandas(emit, schema)

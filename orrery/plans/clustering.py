@@ -24,6 +24,7 @@ from orrery.operators.nearest import (
     MAX_BROADCAST_CENTROIDS,
     CentroidSet,
     assign_nearest,
+    distances_to_all,
     nearest_by_key,
     nearest_in_sets,
 )
@@ -148,19 +149,11 @@ def assign_nearest_query(spark: SparkSession, folder: str, set_name: str = DEFAU
 def point_centroid_distances(spark: SparkSession, folder: str, set_name: str = "random_40") -> DataFrame:
     """Distance from every usable reading to every centroid of a set.
 
-    The centroid list is inlined as a literal array and exploded next to each
-    point (a generator, not a join), so the output of points x k rows is
-    produced where the points are, without any exchange.
+    The points x k rows are generated next to the points (see
+    :func:`distances_to_all`), without any join or exchange.
     """
     cs = load_centroids(spark, folder, set_name)
-    lits = F.array(*[F.struct(F.lit(int(c)).alias("cid"), F.lit(float(a)).alias("cx"),
-                              F.lit(float(b)).alias("cy"))
-                     for c, a, b in zip(cs.cid, cs.cx, cs.cy)])
-    pts = load_points(spark, folder)
-    return (pts.select("obs_id", "x", "y", F.explode(lits).alias("c"))
-            .select("obs_id", F.col("c.cid").alias("cid"),
-                    F.sqrt((F.col("x") - F.col("c.cx")) * (F.col("x") - F.col("c.cx"))
-                           + (F.col("y") - F.col("c.cy")) * (F.col("y") - F.col("c.cy"))).alias("dist")))
+    return distances_to_all(load_points(spark, folder), cs, ["obs_id"])
 
 
 def kmeans_step_query(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET) -> DataFrame:

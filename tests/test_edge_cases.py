@@ -133,3 +133,20 @@ def test_graph_jobs_on_raw_lines(spark, scratch):
     assert lab == {0: 1, 1: 1, 2: 4, -1: 1}
     text = spark.read.text(os.path.join(scratch, "b", "sizes.txt")).collect()
     assert [r.value for r in text] == ["-1\t2", "1\t4", "2\t2"]
+
+
+def test_all_distances_same_inline_and_batched(spark, monkeypatch):
+    from orrery.operators import nearest
+
+    pts = spark.createDataFrame(
+        [(1, 0.0, 0.0), (2, 3.0, 4.0), (3, -1.5, 2.25), (4, 1e6, -1e6), (5, 3.0, 4.0)],
+        "obs_id long, x double, y double")
+    cs = CentroidSet(np.array([2, 0, 1]), np.array([0.0, 1.0, 3.0]), np.array([0.0, 1.0, 4.0]))
+    inline = sorted(tuple(r) for r in nearest.distances_to_all(pts, cs, ["obs_id"]).collect())
+    monkeypatch.setattr(nearest, "INLINE_CENTROIDS", 0)
+    monkeypatch.setattr(nearest, "MATRIX_CELLS", 4)
+    batched = sorted(tuple(r) for r in nearest.distances_to_all(pts, cs, ["obs_id"]).collect())
+    assert len(inline) == 15
+    assert [r[:2] for r in inline] == [r[:2] for r in batched]
+    for a, b in zip(inline, batched):
+        assert a[2] == pytest.approx(b[2], rel=1e-15)
