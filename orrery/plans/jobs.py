@@ -208,28 +208,51 @@ class LineGraph:
         return first_lines(self.accepted, per_file).select("vertex_id").distinct()
 
 
-def _state(g: LineGraph, labelled: DataFrame, upto: int) -> DataFrame:
-    lab = labelled.where(F.col("depth") <= upto)
-    return (g.vertices.join(lab, "vertex_id", "full_outer")
+STATE_ROWS = "vertex_id bigint, label bigint, depth int"
+
+
+def round_state(spark: SparkSession, out: str, r: int, vertices: DataFrame | None = None) -> DataFrame:
+    """The saved vertex state after round ``r``: ``(vertex_id, neighbours, label, depth)``.
+
+    Every declared vertex and every reached undeclared one appears once;
+    unreached vertices have label -1 and no depth.  The neighbour lists are
+    stored once (``{out}/vertices``) and each round folder holds only the
+    vertices first labelled in that round, so the state after round r is the
+    vertex table joined with rounds 0..r.
+    """
+    lab = spark.read.schema(STATE_ROWS).parquet(*[f"{out}/state/round={d}" for d in range(r + 1)])
+    verts = vertices if vertices is not None else spark.read.parquet(f"{out}/vertices")
+    return (verts.join(lab, "vertex_id", "full_outer")
             .select("vertex_id", F.coalesce("neighbours", F.array().cast("array<bigint>")).alias("neighbours"),
                     F.coalesce("label", F.lit(-1)).cast("bigint").alias("label"),
                     F.col("depth").cast("int").alias("depth")))
 
 
+def _complete_rounds(spark: SparkSession, state_dir: str, rounds: int) -> list[int]:
+    """Rounds 0..r whose folders are all committed, for the largest such r."""
+    committed = set(committed_rounds(spark, state_dir, "round"))
+    done = []
+    while len(done) <= rounds and len(done) in committed:
+        done.append(len(done))
+    return done
+
+
 def bfs_partition_resumable(spark: SparkSession, folder: str, rounds: int = 8, seeds_per_file: int = 10,
                             out_dir: str | None = None, max_new_rounds: int | None = None) -> DataFrame:
     """Breadth-first partition of raw adjacency files with one committed snapshot per round.
 
-    Snapshots ``{out}/state/round=r`` hold ``(vertex_id, neighbours, label,
-    depth)`` after round r (round 0: seeds only).  On start the job resumes
-    after the highest committed snapshot; half-written ones are redone.
+    The vertex state after round r (round 0: seeds only) is saved as the
+    committed folder ``{out}/state/round=r`` of the vertices first labelled in
+    that round, next to the neighbour lists in ``{out}/vertices``; read it
+    with :func:`round_state`.  On start the job resumes after the highest
+    round whose folders 0..r are all committed; a half-written one is redone.
     Returns the cluster sizes once all rounds are done (written as
     ``label<TAB>size`` lines ordered by label).
     """
     out = out_dir or work_dir(spark, "bfs-job")
     state_dir = f"{out}/state"
     g = LineGraph(spark, folder, out)
-    done = [r for r in committed_rounds(spark, state_dir, "round") if r <= rounds]
+    done = _complete_rounds(spark, state_dir, rounds)
     stop_at = None if max_new_rounds is None else (max(done) if done else -1) + max_new_rounds
 
     class Stop(Exception):
@@ -238,23 +261,24 @@ def bfs_partition_resumable(spark: SparkSession, folder: str, rounds: int = 8, s
     def save(r, labelled):
         if done and r <= max(done):
             return
-        _state(g, labelled, r).write.mode("overwrite").parquet(f"{state_dir}/round={r}")
+        (labelled.where(F.col("depth") == r)
+         .select("vertex_id", F.col("label").cast("bigint"), F.col("depth").cast("int"))
+         .write.mode("overwrite").parquet(f"{state_dir}/round={r}"))
         if stop_at is not None and r >= stop_at:
             raise Stop()
 
     try:
         if done:
             last = max(done)
-            snap = spark.read.parquet(f"{state_dir}/round={last}").where(F.col("label") != -1)
+            snap = spark.read.schema(STATE_ROWS).parquet(*[f"{state_dir}/round={d}" for d in done])
             grow_labels(spark, g.edges, None, rounds, "min", f"{out}/grow-{last}",
-                        initial=snap.select("vertex_id", "label", "depth"), start_round=last + 1,
-                        on_round=save)
+                        initial=snap, start_round=last + 1, on_round=save)
         else:
             seeds = g.seeds(seeds_per_file).where(F.col("vertex_id") > 0)
             grow_labels(spark, g.edges, seeds, rounds, "min", f"{out}/grow", on_round=save)
     except Stop:
         return spark.createDataFrame([], "label bigint, size bigint")
-    sizes = cluster_sizes(spark.read.parquet(f"{state_dir}/round={rounds}"))
+    sizes = cluster_sizes(round_state(spark, out, rounds, g.vertices))
     write_table(sizes, f"{out}/sizes")
     result = spark.read.parquet(f"{out}/sizes")
     write_lines(result, tab_size(F.col("label"), F.col("size")), f"{out}/sizes.txt", order=["label"])

@@ -59,9 +59,22 @@ def test_bfs_resume_equals_unbroken_run(spark, small, scratch):
     jobs.bfs_partition_resumable(spark, small, out_dir=out, max_new_rounds=3)
     assert rows(jobs.bfs_partition_resumable(spark, small, out_dir=out)) == whole
     for r in range(9):
-        a = spark.read.parquet(f"{scratch}/whole/state/round={r}")
-        b = spark.read.parquet(f"{out}/state/round={r}")
-        assert rows(a, ["vertex_id", "label", "depth"]) == rows(b, ["vertex_id", "label", "depth"])
+        a = jobs.round_state(spark, f"{scratch}/whole", r)
+        b = jobs.round_state(spark, out, r)
+        assert rows(a) == rows(b)
+
+
+def test_bfs_job_states_equal_typed_graph_states(spark, small, scratch):
+    from orrery.sources.lines import accepted_adjacency, first_lines
+
+    jobs.bfs_partition_job(spark, small, out_dir=f"{scratch}/job").collect()
+    acc = accepted_adjacency(read_table(spark, small, "graph_lines"))
+    g = graph.TypedGraph(spark, acc.select("vertex_id", "targets"), f"{scratch}/typed")
+    labelled = graph.bfs_labels(g, first_lines(acc, 10).select("vertex_id"), 8).labelled
+    cols = ["vertex_id", "label", "depth"]
+    for r in range(9):
+        want = rows(graph.bfs_state(g, labelled.where(F.col("depth") <= r)), cols)
+        assert rows(jobs.round_state(spark, f"{scratch}/job", r), cols) == want
 
 
 def test_round_states_end_with_partition(spark, small):
