@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orrery.operators.kmeans import (
     KMeansRun,
+    StepResult,
     cluster_partials,
     kmeans_run,
     kmeans_step,
@@ -123,8 +124,6 @@ def lockstep_runs(points: DataFrame, starts: list[CentroidSet], steps: int) -> l
             .agg(F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.count(F.lit(1)).alias("n"))
             .collect()
         )
-        from orrery.operators.kmeans import StepResult
-
         per_run: dict[int, list] = {}
         for r in stats:
             per_run.setdefault(r["run"], []).append((r["cid"], r["sx"] / r["n"], r["sy"] / r["n"], r["n"]))
