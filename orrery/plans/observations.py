@@ -5,9 +5,13 @@ may carry null, NaN or infinite coordinates.  Everything downstream clusters
 the *usable* readings: finite coordinates, once per ``obs_id``.
 
 Scale notes: the filter runs before the de-duplication so unusable rows never
-reach the shuffle; de-duplication is an aggregate on ``obs_id`` whose partial
-(map-side) phase collapses repeats before the exchange, so one heavily
-repeated reading or one dominant station does not overload a task.
+reach the shuffle; de-duplication is an aggregate whose partial (map-side)
+phase collapses repeats before the exchange, so one heavily repeated reading
+or one dominant station does not overload a task.  Deliveries of one
+``obs_id`` are exact copies of the whole row, so the full readings are
+de-duplicated with ``distinct()``: a hash aggregate on the row, where keeping
+one row per ``obs_id`` with its other columns would need a sort-based
+aggregate (their string and timestamp values cannot sit in a hash buffer).
 """
 
 from __future__ import annotations
@@ -22,11 +26,14 @@ READING_COLUMNS = ["obs_id", "source", "x", "y", "event_time", "ingest_time"]
 
 
 def valid_readings(observations: DataFrame) -> DataFrame:
-    """Usable readings, once per obs_id, station name trimmed and lower-cased."""
+    """Usable readings, once per obs_id, station name trimmed and lower-cased.
+
+    Relies on deliveries of one ``obs_id`` being identical rows.
+    """
     return (
         observations.where(usable_point(F.col("x"), F.col("y")))
         .select(*READING_COLUMNS)
-        .dropDuplicates(["obs_id"])
+        .distinct()
         .withColumn("source", normalise_name(F.col("source")))
     )
 
