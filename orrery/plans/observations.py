@@ -39,11 +39,11 @@ def valid_readings(observations: DataFrame) -> DataFrame:
 
 
 def usable_points(observations: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """``(obs_id, x, y, *extra)`` of usable readings, once per obs_id."""
+    """``(obs_id, x, y, *extra)`` of usable readings, once per obs_id (copies are identical rows)."""
     return (
         observations.where(usable_point(F.col("x"), F.col("y")))
         .select("obs_id", "x", "y", *extra)
-        .dropDuplicates(["obs_id"])
+        .distinct()
     )
 
 
@@ -53,7 +53,7 @@ def rejected_readings(observations: DataFrame) -> DataFrame:
     return (
         observations.where(~usable_point(F.col("x"), F.col("y")))
         .select("obs_id", "source", "x", "y")
-        .dropDuplicates(["obs_id"])
+        .distinct()
         .withColumn("problem", problem)
     )
 
