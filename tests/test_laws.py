@@ -290,3 +290,68 @@ def test_kmeans_iterate_hypot_equals_numpy_hypot_run(spark, small):
         assert r["n"] == k
         assert math.isclose(r["cx"], x, rel_tol=1e-9, abs_tol=1e-9)
         assert math.isclose(r["cy"], y, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def _usable_points_frame(folder):
+    import numpy as np
+    import pandas as pd
+
+    obs = pd.read_parquet(table_path(folder, "observations"), columns=["obs_id", "x", "y"])
+    ok = np.isfinite(obs["x"].astype(float)) & np.isfinite(obs["y"].astype(float))
+    return obs[ok].drop_duplicates("obs_id").reset_index(drop=True)
+
+
+def _numpy_history(xy, start, steps):
+    """Centroid lists (cid, positions) at step 0..steps, by plain NumPy Lloyd steps."""
+    import numpy as np
+
+    cid, cxy = start.cid.copy(), np.stack([start.cx, start.cy], axis=1)
+    hist = [(cid, cxy)]
+    for _ in range(steps):
+        cid, cxy, _n = _lloyd(xy, cid, cxy, 1)
+        hist.append((cid, cxy))
+    return hist
+
+
+def _nearest(xy, cid, cxy):
+    import numpy as np
+
+    d = np.sqrt(((xy[:, None, :] - cxy[None, :, :]) ** 2).sum(axis=2))
+    j = np.argmin(d, axis=1)
+    return cid[j], d[np.arange(len(xy)), j]
+
+
+def test_moves_drift_and_final_assignments_equal_numpy_runs(spark, small):
+    import numpy as np
+
+    pts = _usable_points_frame(small)
+    xy = pts[["x", "y"]].to_numpy(float)
+    start = load_centroids(spark, small, "grid_100")
+    hist = _numpy_history(xy, start, 5)
+    labels = [_nearest(xy, c, p)[0] for c, p in hist]
+
+    moves = {r["step"]: r for r in clustering.assignment_moves_by_step(spark, small).collect()}
+    for s in range(1, 6):
+        assert moves[s]["moved"] == int((labels[s] != labels[s - 1]).sum())
+        assert moves[s]["clusters"] == len(np.unique(labels[s]))
+
+    final_cid, final_xy = hist[-1]
+    got = {r["obs_id"]: r for r in clustering.final_assignments(spark, small).collect()}
+    want_cid, want_d = _nearest(xy, final_cid, final_xy)
+    assert len(got) == len(pts)
+    for oid, c, d in zip(pts["obs_id"], want_cid, want_d):
+        assert got[int(oid)]["cid"] == int(c)
+        assert math.isclose(got[int(oid)]["dist"], d, rel_tol=1e-9, abs_tol=1e-9)
+
+    drift = {r["cid"]: r for r in clustering.centroid_drift(spark, small).collect()}
+    final = {int(c): p for c, p in zip(final_cid, final_xy)}
+    for c, x0, y0 in zip(start.cid, start.cx, start.cy):
+        r = drift[int(c)]
+        last = max([s for s in range(1, 6) if int(c) in set(hist[s][0].tolist())], default=0)
+        assert r["last_step"] == last
+        if int(c) in final:
+            fx, fy = final[int(c)]
+            assert math.isclose(r["cx"], fx, rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(r["shift"], math.hypot(fx - x0, fy - y0), rel_tol=1e-9, abs_tol=1e-9)
+        else:
+            assert r["cx"] is None and r["shift"] is None
