@@ -355,3 +355,20 @@ def test_moves_drift_and_final_assignments_equal_numpy_runs(spark, small):
             assert math.isclose(r["shift"], math.hypot(fx - x0, fy - y0), rel_tol=1e-9, abs_tol=1e-9)
         else:
             assert r["cx"] is None and r["shift"] is None
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_merged_adjacency_equals_pandas_union(spark, request, which):
+    import pandas as pd
+
+    folder = request.getfixturevalue(which)
+    adj = pd.read_parquet(table_path(folder, "adjacency"), columns=["vertex_id", "targets", "updated_at"])
+    want = {}
+    for vid, part in adj.groupby("vertex_id"):
+        ts = set()
+        for lst in part["targets"]:
+            if lst is not None:
+                ts.update(int(t) for t in lst if t is not None and not pd.isna(t))
+        want[int(vid)] = (tuple(sorted(ts)), len(part))
+    got = {r["vertex_id"]: (tuple(r["targets"]), r["rows"]) for r in graph.merged_adjacency(spark, folder).collect()}
+    assert got == want
