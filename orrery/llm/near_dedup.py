@@ -224,7 +224,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, trees:
 
     nodes = _in_blocks(_nodes(sets, node_size), "node", "members", node_size)
     alike = map_groups(nodes.select("part", "doc_id").join(sets.select("doc_id", "signature"), "doc_id"),
-                       "part", _alike_in_node(percent / 100), "a long, b long")
+                       ["part"], _alike_in_node(percent / 100), "a long, b long")
     groups = connected_components(alike.distinct())
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
 
@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, trees:
                 .select("doc_id", "component", "members", "text")
                 .mapInArrow(full_sets, "doc_id long, component long, members long, shingles binary"))
     links = map_groups(_in_blocks(suspects, "component", "members", node_size).select("part", "doc_id", "shingles"),
-                       "part", _linked_in_part(percent), "a long, b long")
+                       ["part"], _linked_in_part(percent), "a long, b long")
     linked = connected_components(links.distinct())
 
     of_class = (classes.join(linked.select(F.col("doc_id").alias("first_id"), "component"), "first_id", "left")

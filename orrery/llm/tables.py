@@ -23,31 +23,51 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """The runs of equal ``key`` in sorted batches, also where a run spans batches."""
-    held = None
+def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The runs of equal keys in sorted batches, also where a run spans batches."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        if held is not None:
-            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-        keys = batch[key].to_numpy()
-        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+        if held and any(held[-1][key][-1] != batch[key][0] for key in keys):
+            yield _one(held)
+            held = []
+        changes = np.zeros(batch.num_rows - 1, bool)
+        for key in keys:
+            values = batch[key].to_numpy()
+            changes |= values[1:] != values[:-1]
+        edges = [0, *(np.flatnonzero(changes) + 1).tolist()]
         for start, end in zip(edges, edges[1:]):
-            yield batch.slice(start, end - start)
-        held = batch.slice(edges[-1])
-    if held is not None:
-        yield held
+            yield _one([*held, batch.slice(start, end - start)])
+            held = []
+        held.append(batch.slice(edges[-1]))
+    if held:
+        yield _one(held)
 
 
-def map_groups(df: DataFrame, key: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to the rows of each ``key``, for very many small groups.
+def _one(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
-    A task streams through its sorted groups, which costs far less for each group
+
+def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+               order: list[str] | None = None) -> DataFrame:
+    """Apply ``function`` to the rows of each group, for very many small groups.
+
+    ``keys`` are whole numbers without nulls; ``order`` sorts the rows of a group.  A
+    task streams through its sorted groups, which costs far less for each group
     than a grouped map does.  A group must fit in memory.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups((b for b in batches if b.num_rows), key):
-            if (out := function(group)).num_rows:
-                yield out
+        rows: list[pa.RecordBatch] = []
+        waiting = 0
+        for group in _groups((b for b in batches if b.num_rows), keys):
+            out = function(group)
+            if out.num_rows:
+                rows.append(out)
+                waiting += out.num_rows
+            if waiting > 4096:
+                yield _one(rows)
+                rows, waiting = [], 0
+        if rows:
+            yield _one(rows)
 
-    return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys, *(order or [])).mapInArrow(run, schema)
