@@ -107,6 +107,22 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken")))
 
 
+def mixed_texts(docs: DataFrame, **options) -> DataFrame:
+    """The rows that a mix of ``docs`` consists of, by the options of ``mix_sources``.
+
+    A document that is taken once stands once with its whole text, a repeated one has a
+    row for each ``round``, and the last round of a document that is taken in part holds
+    its first words.  All other columns stay.  ``doc_id`` is unique in ``docs``.
+    """
+    mix = mix_sources(docs, **options).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), "size", "taken")
+    words = F.least(F.col("size"), F.col("taken") - (F.col("round") - 1) * F.col("size")).cast("int")
+    first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, words), " ")
+    return (docs.join(mix, F.col("doc_id") == F.col("mixed_id"))
+            .withColumn("round", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+            .withColumn("text", F.when(words < F.col("size"), first).otherwise(F.col("text")))
+            .select(*docs.columns, "round"))
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from each document in a mix with source weights 5, 2, 1, one and a half times the corpus in size."""
     return mix_sources(read_table(spark, folder, "documents")).drop("source")
