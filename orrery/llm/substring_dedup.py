@@ -55,20 +55,25 @@ class _Anchors:
 
 
 class _BitArray:
-    """Tells whether a hash may be among the repeated anchors."""
+    """Tells whether a hash may be among the repeated anchors: a Bloom filter with three bits a hash."""
+
+    shifts = (0, 17, 34)
 
     def __init__(self, repeated: DataFrame, max_bits: int):
         self.bits = min(max_bits, max(16, int(repeated.count() * 16).bit_length()))
-        place = F.shiftrightunsigned("hash", 64 - self.bits)
-        rows = (repeated.groupBy(F.shiftright(place, 6).alias("slot"))
-                .agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {64 - self.bits}) & 63))")).alias("set"))
-                .toArrow())
+        places = F.array(*(F.expr(f"shiftrightunsigned(shiftleft(hash, {shift}), {64 - self.bits})") for shift in self.shifts))
+        rows = (repeated.select(F.explode(places).alias("place"))
+                .groupBy(F.shiftright("place", 6).alias("slot"))
+                .agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("set")).toArrow())
         self.slots = np.zeros(1 << (self.bits - 6), np.uint64)
         self.slots[rows["slot"].to_numpy()] = rows["set"].to_numpy().view(np.uint64)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        place = hashes >> np.uint64(64 - self.bits)
-        return (self.slots[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+        held = np.ones(len(hashes), bool)
+        for shift in self.shifts:
+            place = (hashes << np.uint64(shift)) >> np.uint64(64 - self.bits)
+            held &= (self.slots[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+        return held
 
 
 def _candidates(anchors: _Anchors, repeated: _BitArray, text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +89,7 @@ def _candidates(anchors: _Anchors, repeated: _BitArray, text: bytes) -> tuple[np
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, max_filter_bits: int = 29) -> DataFrame:
-    """Texts without the words of passages that start more than once in ``docs``.
+    """Texts without the words of passages that start more than once in ``docs``; ``window`` is at least 3.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, ``n_words``,
     ``n_removed`` and ``text`` (the kept words joined by one blank) for every

@@ -21,7 +21,7 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes by word, kept for the words met lately so memory stays bounded."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
