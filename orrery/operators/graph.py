@@ -12,23 +12,24 @@ Labels are write-once, so a vertex first reached in round r hears only from
 the vertices labelled in round r-1: only that frontier sends, never the
 whole labelled set.  Each round is
 
-    frontier (new in r-1, label > 0)  JOIN  edges ON src      -- broadcast if small
+    frontier (new in r-1, label > 0)  JOIN  edges ON (src, part)
     GROUP BY target: min/max(label)                         -- partial aggregation
     LEFT ANTI JOIN labelled ON vertex                        -- only first reaches
 
 and its new rows are written as one partition (``depth=r``) of a table under
 the run folder, so the lineage never grows and a lost executor costs at most
 the round in progress.  The loop stops early when a round reaches nothing.
-With ``allowed`` given, the edges into other vertices are removed once before
-the first round, as those targets could never take a label.
+With ``allowed`` given, offers to other vertices are dropped after they were
+aggregated to one row per target, so a hub target is never a hot join key.
 
 The labelled table is bucketed by ``(keys..., vertex_id)`` into as many
 buckets as the session has shuffle partitions, so the offers grouped by
 target are already laid out like it: the anti join against everything
 labelled so far runs without shuffling the labelled set, which grows to
 every vertex of the graph.  Vertex ids are unique in these tables, so a
-bucket holds no hot key; the edge table is not bucketed by source, as a
-hub's edges would then sit in one task.
+bucket holds no hot key.  The edge table is bucketed by source and part, where a
+source has one part for every ``PART_EDGES`` edges: no round shuffles edges, and a
+hub's edges are spread over many buckets.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Frontiers up to this many rows are broadcast into the edge scan.
-FRONTIER_BROADCAST_ROWS = 2_000_000
+# Out-edges of one vertex that are kept together.
+PART_EDGES = 100_000
 
 
 def edge_listings(adjacency: DataFrame, vertex: str = "vertex_id", targets: str = "targets") -> DataFrame:
@@ -66,17 +67,39 @@ class Growth:
     new_per_round: list[int] = field(default_factory=list)
 
 
-def expand(frontier: DataFrame, edges: DataFrame, tie: str, keys: tuple[str, ...] = (),
-           frontier_rows: int | None = None) -> DataFrame:
+@dataclass
+class SplitEdges:
+    """Edges ``(src, part, dst)`` bucketed by source and part, and the sources that have several parts."""
+
+    edges: DataFrame
+    hubs: DataFrame
+
+    def follow(self, sources: DataFrame) -> DataFrame:
+        """``sources`` (with a column ``src``) joined to their out-edges, without moving an edge."""
+        parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+        spread = sources.join(self.hubs, "src", "left").withColumn("part", F.explode(parts)).drop("parts")
+        return spread.join(self.edges, ["src", "part"]).drop("part")
+
+
+def split_edges(edges: DataFrame, path: str, part_edges: int = PART_EDGES) -> SplitEdges:
+    """Write the edges ``(src, dst)`` under ``path`` so that the out-edges of a hub lie in several buckets."""
+    spark = edges.sparkSession
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > part_edges)
+    _write(degrees.select("src", (F.floor(F.col("n") / part_edges) + 1).cast("int").alias("parts")), f"{path}/hubs")
+    hubs = spark.read.schema("src bigint, parts int").parquet(f"{path}/hubs")
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
+    parted = edges.select("src", "dst").join(hubs, "src", "left").select("src", part.alias("part"), "dst")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return SplitEdges(write_bucketed(parted.repartition(buckets, "src", "part"), f"{path}/by-source", ["src", "part"], buckets), hubs)
+
+
+def expand(frontier: DataFrame, edges: SplitEdges, tie: str, keys: tuple[str, ...] = ()) -> DataFrame:
     """Labels offered to the out-neighbours of a frontier, one per (keys, target)."""
     if tie not in ("min", "max"):
         raise ValueError("tie must be 'min' or 'max'")
-    f = frontier.select(*keys, F.col("vertex_id").alias("src"), "label")
-    if frontier_rows is not None and frontier_rows <= FRONTIER_BROADCAST_ROWS:
-        f = F.broadcast(f)
+    offers = edges.follow(frontier.select(*keys, F.col("vertex_id").alias("src"), "label"))
     agg = F.min("label") if tie == "min" else F.max("label")
-    return (f.join(edges, "src").groupBy(*keys, F.col("dst").alias("vertex_id"))
-            .agg(agg.alias("label")))
+    return offers.groupBy(*keys, F.col("dst").alias("vertex_id")).agg(agg.alias("label"))
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -117,7 +140,7 @@ def _senders() -> Column:
     return F.count(F.when(F.col("label") > 0, F.lit(1))).alias("senders")
 
 
-def grow_labels(spark: SparkSession, edges: DataFrame, seeds: DataFrame | None, rounds: int | None,
+def grow_labels(spark: SparkSession, edges: SplitEdges, seeds: DataFrame | None, rounds: int | None,
                 tie: str, work: str, allowed: DataFrame | None = None, keys: tuple[str, ...] = (),
                 initial: DataFrame | None = None, start_round: int = 1, on_round=None) -> Growth:
     """Grow labels from ``seeds`` (``keys..., vertex_id``) for up to ``rounds`` rounds.
@@ -128,15 +151,8 @@ def grow_labels(spark: SparkSession, edges: DataFrame, seeds: DataFrame | None,
     ``on_round(r, labelled)`` is called after round r is written.
 
     Each round is one Spark job: the new rows are written and counted in the
-    same pass, and the count decides both the next frontier's broadcast and
-    the early stop.
+    same pass, and the count decides the early stop.
     """
-    if allowed is not None:
-        # a target outside ``allowed`` never takes a label, so its in-edges are
-        # dropped once here instead of filtering the offers of every round
-        kept = edges.join(allowed.select(F.col("vertex_id").alias("dst")), "dst", "left_semi")
-        _write(kept.select("src", "dst"), f"{work}/edges")
-        edges = spark.read.parquet(f"{work}/edges")
     parts = f"{work}/labelled"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     layout = dict(by=[*keys, "vertex_id"], buckets=buckets, partition_by=["depth"])
@@ -158,7 +174,9 @@ def grow_labels(spark: SparkSession, edges: DataFrame, seeds: DataFrame | None,
     r = start_round
     while (rounds is None or r <= rounds) and senders > 0:
         frontier = labelled.where(F.col("depth") == r - 1).where(F.col("label") > 0)
-        cand = expand(frontier, edges, tie, keys, senders)
+        cand = expand(frontier, edges, tie, keys)
+        if allowed is not None:
+            cand = cand.join(allowed.select("vertex_id"), "vertex_id", "left_semi")
         new = cand.join(labelled.select(*keys, "vertex_id"), [*keys, "vertex_id"], "left_anti")
         obs = Observation(f"round{r}")
         labelled = write_bucketed(new.select(*keys, "vertex_id", "label", F.lit(r).alias("depth")), parts,
@@ -175,7 +193,7 @@ def grow_labels(spark: SparkSession, edges: DataFrame, seeds: DataFrame | None,
                   r - 1, new_counts)
 
 
-def nearest_seed_pairs(spark: SparkSession, edges: DataFrame, seeds: DataFrame, labelled: DataFrame,
+def nearest_seed_pairs(spark: SparkSession, edges: SplitEdges, seeds: DataFrame, labelled: DataFrame,
                        rounds: int, work: str) -> DataFrame:
     """Every (vertex, seed) pair where the seed is one of the vertex's nearest seeds.
 
@@ -189,7 +207,7 @@ def nearest_seed_pairs(spark: SparkSession, edges: DataFrame, seeds: DataFrame,
     for r in range(1, rounds + 1):
         prev = spark.read.parquet(f"{path}/depth={r - 1}")
         at_r = labelled.where(F.col("depth") == r).select("vertex_id")
-        nxt = (prev.select(F.col("vertex_id").alias("src"), "seed").join(edges, "src")
+        nxt = (edges.follow(prev.select(F.col("vertex_id").alias("src"), "seed"))
                .select(F.col("dst").alias("vertex_id"), "seed")
                .join(at_r, "vertex_id", "left_semi")
                .distinct())

@@ -20,6 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,9 +31,6 @@ MAX_BROADCAST_CENTROIDS = 2_000_000
 # Upper bound on the rows x centroids distance matrix built at once in a task.
 MATRIX_CELLS = 4_000_000
 
-# Centroid lists up to this length are inlined into the plan as a literal array.
-INLINE_CENTROIDS = 4096
-
 
 @dataclass(frozen=True)
 class CentroidSet:
@@ -231,68 +229,40 @@ def nearest_sql(points: DataFrame, centroids: CentroidSet, x: str = "x", y: str
         *points.columns, F.col("__best.cid").alias("cid"), F.col("__best.dist").alias("dist"))
 
 
-def nearest_by_key(key: Column, x: Column, y: Column, sets: dict, metric: str = "sqrt") -> Column:
-    """Nearest centroid among the centroids of the row's own key (for example its station).
+def partials_by_key(points: DataFrame, centroids: DataFrame, key: str, part: str) -> DataFrame:
+    """Sums and counts of points per nearest centroid, among the centroids of the points' own key.
 
-    ``sets`` maps a key value to its :class:`CentroidSet`; its total size must
-    respect the broadcast bound (callers split larger tables into key chunks).
-    A row whose key has no centroids, or with unusable coordinates, gets null.
+    ``points`` has ``key``, ``part``, ``x`` and ``y``; ``centroids`` has ``key``, ``part``, ``cid``,
+    ``cx`` and ``cy``, repeated for every part.  The points of one key and part meet the
+    key's centroids in one group, so a large key is dealt over as many tasks as it
+    has parts.  Returns ``(key, cid, sx, sy, n)``, several rows per centroid.
     """
-    total = sum(len(s) for s in sets.values())
-    if total > MAX_BROADCAST_CENTROIDS:
-        raise ValueError(f"{total} keyed centroids exceed the broadcast bound")
-    table = {k: (s.cid, s.cx, s.cy) for k, s in sets.items()}
-    kernel = _nearest_kernel(metric, MATRIX_CELLS)
-    schema = T.StructType([T.StructField("cid", T.IntegerType()), T.StructField("dist", T.DoubleType())])
+    kernel = _nearest_kernel("sqrt", MATRIX_CELLS)
 
-    def assign(keys, xs, ys):
-        import pandas as pd
+    def sums(own: pa.Table, near: pa.Table) -> pa.Table:
+        x, y = own["x"].to_numpy(), own["y"].to_numpy()
+        cs = CentroidSet(near["cid"].to_numpy(), near["cx"].to_numpy(), near["cy"].to_numpy())
+        cid = kernel(x, y, cs.cid, cs.cx, cs.cy, False)[0] if len(x) and len(cs) else np.empty(0, np.int64)
+        found, at, n = np.unique(cid, return_inverse=True, return_counts=True)
+        names = pa.repeat(own[key][0], len(found)) if len(found) else pa.array([], pa.string())
+        return pa.table({key: names, "cid": found.astype(np.int32), "sx": np.bincount(at, x[: len(at)], len(found)),
+                         "sy": np.bincount(at, y[: len(at)], len(found)), "n": n.astype(np.int64)})
 
-        xv = xs.to_numpy(dtype=np.float64, na_value=np.nan)
-        yv = ys.to_numpy(dtype=np.float64, na_value=np.nan)
-        n = len(xv)
-        cid_out = np.zeros(n, dtype=np.int64)
-        dist_out = np.full(n, np.nan)
-        have = np.zeros(n, dtype=bool)
-        codes, uniques = pd.factorize(keys, use_na_sentinel=True)
-        for code, value in enumerate(uniques):
-            arrs = table.get(value)
-            if arrs is None or len(arrs[0]) == 0:
-                continue
-            idx = np.nonzero(codes == code)[0]
-            first, d1, _, _, ok = kernel(xv[idx], yv[idx], arrs[0], arrs[1], arrs[2], False)
-            cid_out[idx] = first
-            dist_out[idx] = d1
-            have[idx] = ok
-        cid_col = pd.array(cid_out, dtype="Int32")
-        dist_col = pd.array(dist_out, dtype="Float64")
-        cid_col[~have] = pd.NA
-        dist_col[~have] = pd.NA
-        return pd.DataFrame({"cid": cid_col, "dist": dist_col})
-
-    udf = F.pandas_udf(assign, returnType=schema)
-    return udf(key, x.cast("double"), y.cast("double"))
+    return (points.groupBy(key, part).cogroup(centroids.groupBy(key, part))
+            .applyInArrow(sums, f"{key} string, cid int, sx double, sy double, n long"))
 
 
 def distances_to_all(points: DataFrame, centroids: CentroidSet, keep: list[str],
                      x: str = "x", y: str = "y") -> DataFrame:
     """``(*keep, cid, dist)`` for every point and every centroid: points x k rows.
 
-    Rows are generated next to the points, never by a join: a short list is
-    inlined as a literal array and exploded (JVM-side, in generated code); a
-    longer one is broadcast into an Arrow-batched ``mapInPandas`` that emits
-    the rows of each batch in chunks of at most ``MATRIX_CELLS``.
+    Rows are generated next to the points, never by a join: the centroid list is
+    broadcast into an Arrow-batched ``mapInPandas`` that emits the rows of each
+    batch in chunks of at most ``MATRIX_CELLS``.
     """
     if len(centroids) == 0:
         raise ValueError("cannot measure distances to an empty centroid set")
     xc, yc = F.col(x), F.col(y)
-    if len(centroids) <= INLINE_CENTROIDS:
-        lits = F.array(*[F.struct(F.lit(int(c)).alias("cid"), F.lit(float(a)).alias("cx"),
-                                  F.lit(float(b)).alias("cy"))
-                         for c, a, b in zip(centroids.cid, centroids.cx, centroids.cy)])
-        dx, dy = xc - F.col("c.cx"), yc - F.col("c.cy")
-        return (points.select(*keep, x, y, F.explode(lits).alias("c"))
-                .select(*keep, F.col("c.cid").alias("cid"), F.sqrt(dx * dx + dy * dy).alias("dist")))
     cid, cx, cy = centroids.cid, centroids.cx, centroids.cy
     k = len(cid)
     step = max(1, MATRIX_CELLS // k)

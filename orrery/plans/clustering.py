@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orrery.operators.graph import write_bucketed
 from orrery.operators.kmeans import (
     KMeansRun,
     StepResult,
@@ -26,11 +27,11 @@ from orrery.operators.nearest import (
     CentroidSet,
     assign_nearest,
     distances_to_all,
-    nearest_by_key,
     nearest_in_sets,
+    partials_by_key,
 )
 from orrery.plans.observations import usable_points
-from orrery.session import work_dir
+from orrery.session import shuffle_partitions, work_dir
 from orrery.sources.tables import read_table
 
 DEFAULT_SET = "grid_100"
@@ -396,52 +397,36 @@ def best_start_set(spark: SparkSession, folder: str, steps: int = DEFAULT_STEPS)
 
 
 def kmeans_per_source(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET,
-                      steps: int = DEFAULT_STEPS) -> DataFrame:
+                      steps: int = DEFAULT_STEPS, part_points: int = 100_000) -> DataFrame:
     """Separate fixed-length runs for every station, all from the same start.
 
-    All stations advance together: each step is one scan in which every point is
-    compared with its own station's current centroids (a keyed broadcast), then
-    one aggregation by (station, cid).  When stations x k exceeds the broadcast
-    bound the stations are processed in hash chunks, each within the bound,
-    and each chunk's final centroids are written to the run folder, so the
-    driver holds one chunk's centroid lists at a time.
+    All stations advance together.  The points are written once, bucketed by station
+    and part, where a station has one part for every ``part_points`` points.  Each step
+    joins them to the table of current centroids and writes the next one, so neither
+    stations nor centroids pass through the driver.
     """
     start = load_centroids(spark, folder, set_name)
-    pts = _persisted(load_points(spark, folder, ("source",)).withColumn(
-        "source", F.lower(F.regexp_replace("source", r"^\s+|\s+$", ""))))
     out = work_dir(spark, "kmeans-per-source")
-    schema = "source string, cid int, cx double, cy double, n bigint"
-    try:
-        per_chunk = max(1, MAX_BROADCAST_CENTROIDS // max(1, len(start)))
-        # hash chunks are uneven, so aim at half the bound per chunk
-        chunks = max(1, -(-pts.select("source").distinct().count() * 2 // per_chunk))
-        for chunk in range(chunks):
-            chunk_pts = pts if chunks == 1 else pts.where(
-                F.pmod(F.xxhash64("source"), F.lit(chunks)) == chunk)
-            stations = [r["source"] for r in chunk_pts.select("source").distinct().limit(per_chunk + 1).collect()]
-            if len(stations) > per_chunk:
-                raise ValueError("stations x centroids of one chunk exceed the broadcast bound")
-            current = {s: start for s in stations}
-            last_n: dict[str, dict[int, int]] = {}
-            for _ in range(steps):
-                near = nearest_by_key(F.col("source"), F.col("x"), F.col("y"), current)
-                stats = (chunk_pts.select("source", "x", "y", near.getField("cid").alias("cid"))
-                         .where(F.col("cid").isNotNull())
-                         .groupBy("source", "cid")
-                         .agg(F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.count(F.lit(1)).alias("n"))
-                         .collect())
-                grouped: dict[str, list] = {}
-                for r in stats:
-                    grouped.setdefault(r["source"], []).append(r)
-                current = {s: CentroidSet.from_rows([(r["cid"], r["sx"] / r["n"], r["sy"] / r["n"])
-                                                     for r in rs]) for s, rs in grouped.items()}
-                last_n = {s: {r["cid"]: r["n"] for r in rs} for s, rs in grouped.items()}
-            rows = [(s, int(c), float(x), float(y), int(last_n[s][int(c)]))
-                    for s, cs in current.items() for c, x, y in zip(cs.cid, cs.cx, cs.cy)]
-            spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{out}/chunk={chunk}")
-    finally:
-        pts.unpersist()
-    return spark.read.schema(schema).parquet(*[f"{out}/chunk={c}" for c in range(chunks)])
+    name = F.lower(F.regexp_replace("source", r"^\s+|\s+$", ""))
+    load_points(spark, folder, ("source",)).select("obs_id", name.alias("source"), "x", "y").write.parquet(f"{out}/points")
+    points = spark.read.parquet(f"{out}/points")
+    parts = (F.floor(F.count(F.lit(1)) / part_points) + 1).cast("int")
+    points.groupBy("source").agg(parts.alias("parts")).write.parquet(f"{out}/stations")
+    stations = spark.read.parquet(f"{out}/stations")
+    part = F.pmod(F.xxhash64("obs_id"), "parts").cast("int").alias("part")
+    dealt = write_bucketed(points.join(stations, "source").select("source", part, "x", "y"), f"{out}/dealt",
+                           ["source", "part"], shuffle_partitions(spark))
+    first = F.array(*(F.struct(F.lit(int(c)).alias("cid"), F.lit(float(x)).alias("cx"), F.lit(float(y)).alias("cy"))
+                      for c, x, y in zip(start.cid, start.cx, start.cy)))
+    centroids = stations.select("source", F.inline(first))
+    for step in range(1, steps + 1):
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        current = centroids.join(stations, "source").select("source", every_part, "cid", "cx", "cy")
+        (partials_by_key(dealt, current, "source", "part").groupBy("source", "cid")
+         .agg((F.sum("sx") / F.sum("n")).alias("cx"), (F.sum("sy") / F.sum("n")).alias("cy"), F.sum("n").alias("n"))
+         .write.parquet(f"{out}/step={step}"))
+        centroids = spark.read.parquet(f"{out}/step={step}")
+    return centroids
 
 
 def approx_distance_quantiles(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET,

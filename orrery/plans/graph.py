@@ -24,6 +24,7 @@ from orrery.operators.graph import (
     edge_listings,
     grow_labels,
     nearest_seed_pairs,
+    split_edges,
 )
 from orrery.operators.sketches import heavy_hitters
 from orrery.session import work_dir
@@ -48,7 +49,7 @@ class TypedGraph:
         self.listings = edge_listings(adjacency)
         edges_path = f"{work}/edges"
         distinct_edges(self.listings).write.mode("overwrite").parquet(edges_path)
-        self.edges = spark.read.parquet(edges_path)
+        self.edges = split_edges(spark.read.parquet(edges_path), f"{work}/split")
         self.declared = bucketed_vertices(declared_vertices(adjacency), f"{work}/declared")
 
 
@@ -195,9 +196,8 @@ def partition_edge_cut(spark: SparkSession, folder: str, start: str = "main") ->
     """
     g = load_graph(spark, folder, "edge-cut")
     labels = label_state(g, label_growth(g, start_set(spark, folder, start)).labelled)
-    e = g.edges.where(F.col("src") != F.col("dst"))
-    by_src = (e.join(labels.withColumnRenamed("vertex_id", "src").withColumnRenamed("label", "src_label"),
-                     "src")
+    sources = labels.select(F.col("vertex_id").alias("src"), F.col("label").alias("src_label"))
+    by_src = (g.edges.follow(sources).where(F.col("src") != F.col("dst"))
               .groupBy("src_label", "dst").agg(F.count(F.lit(1)).alias("edges")))
     return (by_src.join(labels.withColumnRenamed("vertex_id", "dst").withColumnRenamed("label", "dst_label"),
                         "dst")
@@ -241,8 +241,9 @@ def vertex_degrees(spark: SparkSession, folder: str) -> DataFrame:
     edges = distinct_edges(edge_listings(adj))
     out = edges.groupBy(F.col("src").alias("vertex_id")).agg(
         F.count(F.lit(1)).alias("out_distinct"), F.max((F.col("src") == F.col("dst"))).alias("self_loop"))
-    inn = (edges.where(F.col("src") != F.col("dst")).groupBy(F.col("dst").alias("vertex_id"))
-           .agg(F.count(F.lit(1)).alias("in_distinct")))
+    # counted conditionally rather than filtered, so both sides read one exchange of the edges
+    inn = edges.groupBy(F.col("dst").alias("vertex_id")).agg(
+        F.count_if(F.col("src") != F.col("dst")).alias("in_distinct"))
     return (rows.join(out, "vertex_id", "left").join(inn, "vertex_id", "left")
             .select("vertex_id", "rows", "entries",
                     F.coalesce("out_distinct", F.lit(0)).cast("bigint").alias("out_distinct"),
@@ -253,11 +254,11 @@ def vertex_degrees(spark: SparkSession, folder: str) -> DataFrame:
 def dangling_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Listed ids that no row declares, with entry count and distinct listing vertices."""
     adj = read_table(spark, folder, "adjacency").select("vertex_id", "targets")
-    undeclared = (edge_listings(adj).where(F.col("dst").isNotNull())
-                  .join(declared_vertices(adj).withColumnRenamed("vertex_id", "dst"), "dst", "left_anti"))
-    return (undeclared.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("e"))
-            .groupBy(F.col("dst").alias("target"))
-            .agg(F.sum("e").cast("bigint").alias("entries"), F.count(F.lit(1)).alias("sources")))
+    listed = (edge_listings(adj).where(F.col("dst").isNotNull())
+              .groupBy("dst", "src").agg(F.count(F.lit(1)).alias("e"))
+              .groupBy(F.col("dst").alias("target"))
+              .agg(F.sum("e").cast("bigint").alias("entries"), F.count(F.lit(1)).alias("sources")))
+    return listed.join(declared_vertices(adj).withColumnRenamed("vertex_id", "target"), "target", "left_anti")
 
 
 def top_in_degree(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

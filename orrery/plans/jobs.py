@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.text import paren_pair, paren_size, plain_pair, tab_size
-from orrery.operators.graph import cluster_sizes, edge_listings, grow_labels, write_bucketed
+from orrery.operators.graph import SplitEdges, cluster_sizes, edge_listings, grow_labels, split_edges, write_bucketed
 from orrery.operators.kmeans import kmeans_run, kmeans_step, kmeans_step_combined, merge_partials
 from orrery.operators.nearest import CentroidSet
 from orrery.plans.clustering import centroid_frame
@@ -39,7 +39,7 @@ from orrery.sources.lines import (
     rejected_adjacency,
     rejected_points,
 )
-from orrery.sources.sinks import committed_rounds, write_lines, write_table
+from orrery.sources.sinks import committed_rounds, is_committed, write_lines, write_table
 from orrery.sources.tables import read_table
 
 DEFAULT_FILE_SET = "lattice_64"
@@ -184,25 +184,41 @@ def kmeans_iterate_resume(spark: SparkSession, folder: str, set_name: str = DEFA
 # ---------------------------------------------------------------- graph jobs
 
 class LineGraph:
-    """A graph read from raw adjacency lines: vertex lists merged per id, edges materialised."""
+    """A graph read from raw adjacency lines: vertex lists merged per id, edges materialised.
 
-    def __init__(self, spark: SparkSession, folder: str, out: str):
+    With ``resume``, tables that an earlier run of the job completed under ``out`` are
+    read again instead of written, so saved rounds stay readable during a restart.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, out: str, resume: bool = False):
         self.spark = spark
         lines = read_table(spark, folder, "graph_lines")
-        write_table(rejected_adjacency(lines), f"{out}/rejects")
-        write_table(accepted_adjacency(lines), f"{out}/accepted")
+
+        def missing(name: str) -> bool:
+            return not (resume and is_committed(spark, f"{out}/{name}"))
+
+        if missing("rejects"):
+            write_table(rejected_adjacency(lines), f"{out}/rejects")
+        if missing("accepted"):
+            write_table(accepted_adjacency(lines), f"{out}/accepted")
         self.accepted = spark.read.parquet(f"{out}/accepted")
-        listings = edge_listings(self.accepted)
-        write_table(listings.distinct(), f"{out}/edges")
+        if missing("edges"):
+            write_table(edge_listings(self.accepted).distinct(), f"{out}/edges")
         self.edges = spark.read.parquet(f"{out}/edges")
-        lists = (self.edges.groupBy(F.col("src").alias("vertex_id"))
-                 .agg(F.array_sort(F.collect_list("dst")).alias("neighbours")))
-        vertices = (self.accepted.select("vertex_id").distinct()
-                    .join(lists, "vertex_id", "left")
-                    .select("vertex_id", F.coalesce("neighbours", F.array().cast("array<bigint>"))
-                            .alias("neighbours")))
-        # bucketed like the labelled rounds, so every round's snapshot join is shuffle-free
-        self.vertices = write_bucketed(vertices, f"{out}/vertices", ["vertex_id"], shuffle_partitions(spark))
+        if missing("vertices"):
+            lists = (self.edges.groupBy(F.col("src").alias("vertex_id"))
+                     .agg(F.array_sort(F.collect_list("dst")).alias("neighbours")))
+            vertices = (self.accepted.select("vertex_id").distinct()
+                        .join(lists, "vertex_id", "left")
+                        .select("vertex_id", F.coalesce("neighbours", F.array().cast("array<bigint>"))
+                                .alias("neighbours")))
+            # bucketed like the labelled rounds, so every round's snapshot join is shuffle-free
+            self.vertices = write_bucketed(vertices, f"{out}/vertices", ["vertex_id"], shuffle_partitions(spark))
+        else:
+            self.vertices = spark.read.parquet(f"{out}/vertices")
+
+    def split(self) -> SplitEdges:
+        return split_edges(self.edges, work_dir(self.spark, "edges"))
 
     def seeds(self, per_file: int) -> DataFrame:
         return first_lines(self.accepted, per_file).select("vertex_id").distinct()
@@ -251,7 +267,7 @@ def bfs_partition_resumable(spark: SparkSession, folder: str, rounds: int = 8, s
     """
     out = out_dir or work_dir(spark, "bfs-job")
     state_dir = f"{out}/state"
-    g = LineGraph(spark, folder, out)
+    g = LineGraph(spark, folder, out, resume=True)
     done = _complete_rounds(spark, state_dir, rounds)
     stop_at = None if max_new_rounds is None else (max(done) if done else -1) + max_new_rounds
 
@@ -271,11 +287,11 @@ def bfs_partition_resumable(spark: SparkSession, folder: str, rounds: int = 8, s
         if done:
             last = max(done)
             snap = spark.read.schema(STATE_ROWS).parquet(*[f"{state_dir}/round={d}" for d in done])
-            grow_labels(spark, g.edges, None, rounds, "min", f"{out}/grow-{last}",
+            grow_labels(spark, g.split(), None, rounds, "min", f"{out}/grow-{last}",
                         initial=snap, start_round=last + 1, on_round=save)
         else:
             seeds = g.seeds(seeds_per_file).where(F.col("vertex_id") > 0)
-            grow_labels(spark, g.edges, seeds, rounds, "min", f"{out}/grow", on_round=save)
+            grow_labels(spark, g.split(), seeds, rounds, "min", f"{out}/grow", on_round=save)
     except Stop:
         return spark.createDataFrame([], "label bigint, size bigint")
     sizes = cluster_sizes(round_state(spark, out, rounds, g.vertices))
@@ -309,7 +325,7 @@ def label_partition_job(spark: SparkSession, folder: str, rounds: int = 6, seeds
     out = out_dir or work_dir(spark, "label-job")
     g = LineGraph(spark, folder, out)
     declared = g.vertices.select("vertex_id")
-    growth = grow_labels(spark, g.edges, g.seeds(seeds_per_file), rounds, "max", f"{out}/grow",
+    growth = grow_labels(spark, g.split(), g.seeds(seeds_per_file), rounds, "max", f"{out}/grow",
                          allowed=declared)
     state = (declared.join(growth.labelled.select("vertex_id", "label"), "vertex_id", "left")
              .select("vertex_id", F.coalesce("label", F.lit(-1)).cast("bigint").alias("label")))

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.cleaning import coordinate_problem, normalise_name, usable_point
+from orrery.session import work_dir
+from orrery.sources.sinks import write_table
 from orrery.sources.tables import read_table
 
 READING_COLUMNS = ["obs_id", "source", "x", "y", "event_time", "ingest_time"]
@@ -99,9 +101,16 @@ def sample_readings(readings: DataFrame, fraction: float = 0.01, seed: int = 42)
 
 # ---------------------------------------------------------------- named queries
 
-def valid_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable readings once each: the input of every clustering job."""
-    return valid_readings(read_table(spark, folder, "observations"))
+def valid_observations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Usable readings once each, written as a table beside the quarantine of all others.
+
+    The tables are ``valid`` and ``rejects`` in ``out_dir``; a reading is in exactly one of them.
+    """
+    out = out_dir or work_dir(spark, "observations")
+    readings = read_table(spark, folder, "observations")
+    write_table(valid_readings(readings), f"{out}/valid")
+    write_table(rejected_readings(readings), f"{out}/rejects")
+    return spark.read.parquet(f"{out}/valid")
 
 
 def observation_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +126,7 @@ def observation_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def sample_observations(spark: SparkSession, folder: str, fraction: float = 0.01,
                         seed: int = 42) -> DataFrame:
     """A seeded one-percent sample of usable readings for quick trial clustering."""
-    return sample_readings(valid_observations(spark, folder), fraction, seed)
+    return sample_readings(valid_readings(read_table(spark, folder, "observations")), fraction, seed)
 
 
 VALID_OBSERVATIONS_SQL = r"""

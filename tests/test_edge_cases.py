@@ -135,18 +135,59 @@ def test_graph_jobs_on_raw_lines(spark, scratch):
     assert [r.value for r in text] == ["-1\t2", "1\t4", "2\t2"]
 
 
-def test_all_distances_same_inline_and_batched(spark, monkeypatch):
+def test_all_distances_in_bounded_chunks(spark, monkeypatch):
     from orrery.operators import nearest
 
-    pts = spark.createDataFrame(
-        [(1, 0.0, 0.0), (2, 3.0, 4.0), (3, -1.5, 2.25), (4, 1e6, -1e6), (5, 3.0, 4.0)],
-        "obs_id long, x double, y double")
-    cs = CentroidSet(np.array([2, 0, 1]), np.array([0.0, 1.0, 3.0]), np.array([0.0, 1.0, 4.0]))
-    inline = sorted(tuple(r) for r in nearest.distances_to_all(pts, cs, ["obs_id"]).collect())
-    monkeypatch.setattr(nearest, "INLINE_CENTROIDS", 0)
+    points = {1: (0.0, 0.0), 2: (3.0, 4.0), 3: (-1.5, 2.25), 4: (1e6, -1e6), 5: (3.0, 4.0)}
+    centroids = {2: (0.0, 0.0), 0: (1.0, 1.0), 1: (3.0, 4.0)}
+    pts = spark.createDataFrame([(i, *p) for i, p in points.items()], "obs_id long, x double, y double")
+    cs = CentroidSet.from_rows([(c, *p) for c, p in centroids.items()])
     monkeypatch.setattr(nearest, "MATRIX_CELLS", 4)
-    batched = sorted(tuple(r) for r in nearest.distances_to_all(pts, cs, ["obs_id"]).collect())
-    assert len(inline) == 15
-    assert [r[:2] for r in inline] == [r[:2] for r in batched]
-    for a, b in zip(inline, batched):
-        assert a[2] == pytest.approx(b[2], rel=1e-15)
+    got = {(r.obs_id, r.cid): r.dist for r in nearest.distances_to_all(pts, cs, ["obs_id"]).collect()}
+    assert got == {(i, c): pytest.approx(np.sqrt((p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2), rel=1e-15)
+                   for i, p in points.items() for c, q in centroids.items()}
+
+
+def test_hub_edges_are_spread_and_never_shuffled(spark, scratch):
+    from orrery.operators.graph import expand, split_edges
+
+    # vertex 0 points at everyone, and everyone points at vertex 1
+    edges = [(0, i) for i in range(2, 4000)] + [(i, 1) for i in range(2, 4000)]
+    split = split_edges(spark.createDataFrame(edges, "src long, dst long"), f"{scratch}/edges", part_edges=300)
+    assert split.hubs.collect() == [(0, 14)]
+    files = (split.edges.where("src = 0").groupBy("_metadata.file_name").count()).collect()
+    assert len(files) > 3
+    frontier = spark.createDataFrame([(i, i) for i in range(3000)], "vertex_id long, label long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        offers = expand(frontier, split, "max")
+        plan = offers._jdf.queryExecution().executedPlan().toString()
+        got = {r.vertex_id: r.label for r in offers.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == {i: 0 for i in range(2, 4000)} | {1: 2999}
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
+    # the bucketed edges are sorted for the join where they lie
+    assert "Filter" in lines[scan - 1] and "Sort" in lines[scan - 2]
+
+
+def test_readings_are_valid_or_rejected_once(spark, odd, scratch):
+    from orrery.plans.observations import valid_observations
+
+    valid_observations(spark, odd, scratch)
+    parts = [spark.read.parquet(f"{scratch}/{name}").select("obs_id") for name in ("valid", "rejects")]
+    every = spark.read.parquet(f"{odd}/observations.parquet").select("obs_id").distinct()
+    both = parts[0].unionByName(parts[1])
+    assert both.count() == every.count() == both.distinct().count()
+    assert every.join(both, "obs_id", "left_anti").isEmpty()
+
+
+def test_large_station_runs_in_several_parts(spark, small):
+    from orrery.plans.clustering import kmeans_per_source
+
+    whole = {(r.source, r.cid): r for r in kmeans_per_source(spark, small, steps=2).collect()}
+    parted = {(r.source, r.cid): r for r in kmeans_per_source(spark, small, steps=2, part_points=50).collect()}
+    assert set(whole) == set(parted)
+    assert all(parted[key].n == row.n and parted[key].cx == pytest.approx(row.cx) for key, row in whole.items())
