@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from orrery.llm.components import connected_components
 from orrery.llm.tables import map_groups, saved
-from orrery.llm.words import Windows, WordHashes, text_bytes
+from orrery.llm.words import Windows, text_bytes, word_hashes
 from orrery.sources.tables import read_table
 
 SIGNATURE = 128
@@ -40,10 +40,10 @@ class _Shingles:
     """Distinct shingle hashes of texts, sorted."""
 
     def __init__(self, width: int):
-        self.width, self.hashes, self.windows = width, WordHashes(), Windows()
+        self.width, self.windows = width, Windows()
 
     def of(self, text: bytes) -> np.ndarray:
-        words = self.hashes.of(text.lower().split())
+        words = word_hashes(text.lower().split())
         if not len(words):
             return words
         return np.unique(self.windows.of(words, min(self.width, len(words))))

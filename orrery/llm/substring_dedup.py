@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm.tables import saved
-from orrery.llm.words import Windows, WordHashes, text_bytes
+from orrery.llm.words import Windows, text_bytes, word_hashes
 from orrery.sources.tables import read_table
 
 #: Perfect difference sets: every remainder modulo the period is a difference of two members.
@@ -40,13 +40,13 @@ class _Anchors:
 
     def __init__(self, window: int):
         self.window, self.period = window, _period(window)
-        self.hashes, self.windows = WordHashes(), Windows()
+        self.windows = Windows()
         self.cover = np.zeros(self.period, bool)
         self.cover[list(COVERS[self.period])] = True
 
     def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word hashes, anchor positions and anchor hashes; no anchors in texts below one window."""
-        words = self.hashes.of(text.split())
+        words = word_hashes(text.split())
         if len(words) < self.window:
             return words, np.empty(0, np.int64), np.empty(0, np.uint64)
         runs = self.windows.of(words, self.window - self.period + 1)

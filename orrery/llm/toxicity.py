@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm.tables import saved
-from orrery.llm.words import PLAIN, WordHashes, text_bytes
+from orrery.llm.words import PLAIN, text_bytes, word_hashes
 from orrery.sources.tables import read_table
 
 #: Features are hashed to 2**FEATURE_BITS weights; the last weight is the intercept's.
@@ -26,11 +26,11 @@ FEATURE_BITS = 20
 STEM = 6
 
 
-def _features(text: bytes, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Numbers and values (1 + log count) of a text's features, with the intercept last."""
     tokens = text.translate(PLAIN).split()
-    words = hashes.of(tokens)
-    starts = hashes.of([b"^" + token[:STEM] for token in tokens if len(token) > STEM])
+    words = word_hashes(tokens)
+    starts = word_hashes([b"^" + token[:STEM] for token in tokens if len(token) > STEM])
     odd = np.uint64(0xC2B2AE3D27D4EB4F)
     pairs = words[:-1] * odd + (words[1:] ^ (words[1:] >> np.uint64(29)))
     skips = (words[:-2] + np.uint64(1)) * odd - (words[2:] ^ (words[2:] >> np.uint64(31)))
@@ -73,9 +73,8 @@ def fit(examples: DataFrame, rounds: int = 4, alpha: float = 1.0, beta: float =
     chosen = saved(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "toxicity-examples")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [_features(text, hashes) for text in text_bytes(batch["text"])]
+            found = [_features(text) for text in text_bytes(batch["text"])]
             yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"],
                                    "features": pa.array([at for at, _ in found], pa.list_(pa.int32())),
                                    "values": pa.array([values for _, values in found], pa.list_(pa.float32()))})
@@ -105,10 +104,10 @@ def score(docs: DataFrame, weights: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def of_texts(texts: pd.Series) -> pd.Series:
-        hashes, model = WordHashes(), shared.value
+        model = shared.value
 
         def of_text(text: str | None) -> float:
-            at, values = _features((text or "").encode(), hashes)
+            at, values = _features((text or "").encode())
             return _sigmoid(float(model[at] @ values))
 
         return texts.map(of_text)

@@ -18,21 +18,9 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]
 
 
-class WordHashes(dict):
-    """64-bit hashes by word, kept for the words met lately so memory stays bounded."""
-
-    def __init__(self, limit: int = 200_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 class Windows:
