@@ -15,12 +15,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Keeps the state of streams on local disk instead of the executors' heap.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "orrery", driver_memory: str | None = None,
                   checkpoint_dir: str | None = None) -> SparkSession:
-    """A session configured the way the library expects: UTC, AQE, Arrow, no UI.
+    """A session configured the way the library expects: UTC, AQE, Arrow, RocksDB stream state, no UI.
 
     ``checkpoint_dir`` sets ``spark.checkpoint.dir``; it can only be set when
     the session is built, never on a running one.
@@ -36,6 +38,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     )
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)

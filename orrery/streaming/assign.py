@@ -27,12 +27,14 @@ def start_assign_stream(readings: DataFrame, centroids: CentroidSet, out_dir: st
     deduped = readings.dropDuplicates(["obs_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # two writes, one pass over the input and its state
         ok = usable_point(F.col("x"), F.col("y"))
         assigned = assign_nearest(batch.where(ok).select("obs_id", "x", "y", "event_time"), centroids)
         write_batch(assigned.select("obs_id", "cid", "dist", "event_time"), f"{out_dir}/assigned", batch_id)
         write_batch(batch.where(~ok).select("obs_id", "source", "x", "y",
                                             coordinate_problem(F.col("x"), F.col("y")).alias("problem")),
                     f"{out_dir}/rejects", batch_id)
+        batch.unpersist()
 
     writer = deduped.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

@@ -26,10 +26,11 @@ def start_edit_merge_stream(edits: DataFrame, root: str, checkpoint: str, trigge
     """Start merging a stream of raw edits into the table kept under ``root``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        norm = normalised_edits(batch)
+        norm = normalised_edits(batch).persist()
         write_batch(norm.where(~F.col("valid")).select("change_id", "vertex_id", "op", "changed_at"),
                     f"{root}/rejects", batch_id)
         write_batch(latest_edits(norm), f"{root}/deltas", batch_id)
+        norm.unpersist()
 
     writer = (edits.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))

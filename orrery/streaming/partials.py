@@ -3,7 +3,8 @@
 ``cluster_partials_stream`` keeps running sums and counts per nearest
 centroid of a fixed set as a streaming aggregation: the per-cid state lives
 in the query's checkpoint, so a restart continues without double counting,
-and after every batch the (k-row) state table is rewritten.
+and every batch writes the (k-row) table as a new version, so a reader always finds
+a whole one.
 
 ``streaming_kmeans_update`` moves the centroids after every batch: the batch's
 points are assigned to the current centroids, and each centroid becomes the
@@ -35,13 +36,19 @@ def start_partials_stream(readings: DataFrame, centroids: CentroidSet, table: st
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.select(F.col("cid").cast("int"), "sum_x", "sum_y", F.col("n").cast("bigint"),
                       (F.col("sum_x") / F.col("n")).alias("cx"), (F.col("sum_y") / F.col("n")).alias("cy"))
-         .coalesce(1).write.mode("overwrite").parquet(table))
+         .coalesce(1).write.mode("overwrite").parquet(f"{table}/version={batch_id}"))
 
     writer = (agg.writeStream.outputMode("complete").foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
     return writer.start()
 
 
+def current_partials(spark: SparkSession, table: str) -> DataFrame:
+    """The statistics after the last completed batch."""
+    last = committed_rounds(spark, table, "version")[-1]
+    return spark.read.parquet(f"{table}/version={last}")
+
+
 def cluster_partials_stream(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET,
                             out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-centroid sums and counts over the arriving readings; the next centroids at any time."""
@@ -49,7 +56,7 @@ def cluster_partials_stream(spark: SparkSession, folder: str, set_name: str = DE
     cs = load_centroids(spark, folder, set_name)
     stream = folder_table_stream(spark, folder, "observations", max_files_per_trigger=max_files_per_trigger)
     run_until_drained(start_partials_stream(stream, cs, f"{out}/state", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/state")
+    return current_partials(spark, f"{out}/state")
 
 
 def start_kmeans_update_stream(spark: SparkSession, readings: DataFrame, start: CentroidSet, root: str,

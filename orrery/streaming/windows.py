@@ -4,12 +4,10 @@ The stream carries an event-time watermark of ``lateness`` (two hours by
 default): a reading older than the greatest event time seen minus the
 allowance may be dropped, which bounds the state to the open windows.
 Re-deliveries are removed within the watermark (copies share their event
-time).  The aggregation runs in update mode: every micro-batch writes the changed
-``(window_start, cid)`` counts, each the window's full count so far, to its
-own folder ``{root}/batch=<id>`` (a replay overwrites it).  A batch costs
-only its changes; reading resolves each key to the count of its latest
-batch.  A window's row is final once the watermark passes its end, and
-still-open windows are visible with their counts so far.
+time).  A window's counts are emitted once, in the batch after the watermark passes
+its end, to the folder ``{root}/batch=<id>`` (a replay overwrites it).  The counts
+of windows still open stay in the query's state, where they go on growing when
+more input comes; :func:`window_counts` reads them from there.
 """
 
 from __future__ import annotations
@@ -38,10 +36,9 @@ def start_window_counts_stream(spark: SparkSession, readings: DataFrame, centroi
               .select(F.col("w.start").alias("window_start"), F.col("cid").cast("int"), "n"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("window_start", "cid", F.col("n").cast("bigint"),
-                                 F.lit(batch_id).cast("bigint").alias("batch")), root, batch_id)
+        write_batch(batch, root, batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(per_batch)
+    writer = (counts.writeStream.outputMode("append").foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
     return writer.start()
 
@@ -54,12 +51,18 @@ def windowed_cluster_counts_stream(spark: SparkSession, folder: str, set_name: s
     cs = load_centroids(spark, folder, set_name)
     stream = folder_table_stream(spark, folder, "observations", max_files_per_trigger=max_files_per_trigger)
     run_until_drained(start_window_counts_stream(spark, stream, cs, f"{out}/counts", f"{out}/_checkpoint"))
-    return window_counts(spark, f"{out}/counts")
+    return window_counts(spark, f"{out}/counts", f"{out}/_checkpoint")
 
 
-def window_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Current count per (window_start, cid): the value written by the latest batch."""
+def window_counts(spark: SparkSession, root: str, checkpoint: str) -> DataFrame:
+    """Counts of all windows after the stream has stopped: the closed ones as emitted, the open ones so far."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.where(F.col("operatorName") == "stateStoreSave").first()["operatorId"]
+    still_open = (spark.read.format("statestore").option("operatorId", counting).load(checkpoint)
+                  .select(F.col("key").cast("struct<w: struct<start: timestamp, end: timestamp>, cid: int>").alias("key"),
+                          F.col("value").cast("struct<n: bigint>").alias("value"))
+                  .select(F.col("key.w.start").alias("window_start"), "key.cid", "value.n"))
     if not committed_rounds(spark, root, "batch"):
-        return spark.createDataFrame([], "window_start timestamp, cid int, n bigint")
-    latest = F.max_by("n", "batch").alias("n")
-    return spark.read.parquet(root).groupBy("window_start", "cid").agg(latest)
+        return still_open
+    closed = spark.read.schema("window_start timestamp, cid int, n bigint").parquet(root)
+    return closed.select("window_start", "cid", "n").unionByName(still_open)

@@ -19,6 +19,8 @@ def data_root():
 def spark():
     from pyspark.sql import SparkSession
 
+    from orrery.session import ROCKSDB_STATE
+
     checkpoint = tempfile.mkdtemp(prefix="orrery-test-checkpoint-")
     session = (
         SparkSession.builder.master("local[4]").appName("orrery-tests")
@@ -28,6 +30,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", checkpoint)
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
