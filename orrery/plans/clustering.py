@@ -28,6 +28,7 @@ from orrery.operators.nearest import (
     assign_nearest,
     distances_to_all,
     nearest_in_sets,
+    nearest_struct,
     partials_by_key,
 )
 from orrery.plans.observations import usable_points
@@ -161,6 +162,18 @@ def kmeans_step_query(spark: SparkSession, folder: str, set_name: str = DEFAULT_
     return kmeans_step(load_points(spark, folder), load_centroids(spark, folder, set_name))
 
 
+def kmeans_step_hypot(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET) -> DataFrame:
+    """One step with distances by ``hypot``, and how many points the root of squares would assign otherwise."""
+    centroids = load_centroids(spark, folder, set_name)
+    x, y = F.col("x"), F.col("y")
+    assigned = load_points(spark, folder).select(
+        "x", "y", nearest_struct(x, y, centroids, metric="hypot").getField("cid").alias("cid"),
+        nearest_struct(x, y, centroids).getField("cid").alias("by_squares"))
+    return assigned.groupBy("cid").agg(
+        (F.sum("x") / F.count("*")).alias("cx"), (F.sum("y") / F.count("*")).alias("cy"), F.count("*").alias("n"),
+        F.count_if(F.col("cid") != F.col("by_squares")).alias("differs"))
+
+
 def cluster_partials_by_source(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET) -> DataFrame:
     """Per-station sums and counts per nearest centroid, mergeable into the next centroids."""
     cs = load_centroids(spark, folder, set_name)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.cleaning import normalise_name
-from orrery.plans.graph import LABEL_ROUNDS, TypedGraph, label_growth, label_state, start_set
+from orrery.plans.graph import LABEL_ROUNDS, TypedGraph, label_growth, label_partition, label_state, start_set
 from orrery.operators.graph import cluster_sizes
 from orrery.session import work_dir
 from orrery.sources.sinks import committed_rounds
@@ -127,8 +127,7 @@ def merge_edits_into(table: VersionedTable, edits: DataFrame, quarantine: str |
     return present(table.current())
 
 
-def merged_graph(spark: SparkSession, folder: str, until=None, work: str | None = None,
-                 merges: int = 1) -> DataFrame:
+def merged_graph(spark: SparkSession, folder: str, until=None, work: str | None = None) -> DataFrame:
     """Base adjacency with the edit feed applied (only edits up to ``until`` if given)."""
     root = work or work_dir(spark, "adjacency-merge")
     table = VersionedTable(spark, f"{root}/table")
@@ -136,16 +135,14 @@ def merged_graph(spark: SparkSession, folder: str, until=None, work: str | None
     edits = read_table(spark, folder, "link_changes")
     if until is not None:
         edits = edits.where(F.col("changed_at") <= F.lit(until).cast("timestamp"))
-    for _ in range(merges):
-        merge_edits_into(table, edits, f"{root}/rejects")
-    return present(table.current())
+    return merge_edits_into(table, edits, f"{root}/rejects")
 
 
 # ---------------------------------------------------------------- named queries
 
 def adjacency_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the edit feed to the graph (last edit wins); merged twice to show it is idempotent."""
-    return merged_graph(spark, folder, merges=2)
+    """Apply the edit feed to the graph ; for each vertex the last edit wins."""
+    return merged_graph(spark, folder)
 
 
 def adjacency_as_of(spark: SparkSession, folder: str, moment: str = "2026-02-15 00:00:00+00:00") -> DataFrame:
@@ -165,11 +162,26 @@ def link_change_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def partition_after_merge(spark: SparkSession, folder: str, start: str = "main",
                           rounds: int = LABEL_ROUNDS) -> DataFrame:
     """Largest-label cluster sizes on the graph after the edit feed is applied."""
+    return cluster_sizes(_labels_after_merge(spark, folder, start, rounds))
+
+
+def _labels_after_merge(spark: SparkSession, folder: str, start: str, rounds: int) -> DataFrame:
     work = work_dir(spark, "partition-after-merge")
     merged = merged_graph(spark, folder, work=work)
     g = TypedGraph(spark, merged.select("vertex_id", "targets"), f"{work}/graph")
-    growth = label_growth(g, start_set(spark, folder, start), rounds)
-    return cluster_sizes(label_state(g, growth.labelled))
+    return label_state(g, label_growth(g, start_set(spark, folder, start), rounds).labelled)
+
+
+def repartition_moves(spark: SparkSession, folder: str, start: str = "main", rounds: int = LABEL_ROUNDS) -> DataFrame:
+    """Vertices that change their largest-label cluster, appear or vanish when the edit feed is applied.
+
+    Only these need moving between stored partitions.  A null label means that the
+    vertex is not declared on that side; -1 means declared and unreached.
+    """
+    before = label_partition(spark, folder, start, rounds).withColumnRenamed("label", "old_label")
+    after = _labels_after_merge(spark, folder, start, rounds).withColumnRenamed("label", "new_label")
+    return (before.join(after, "vertex_id", "full_outer")
+            .where(~F.col("old_label").eqNullSafe(F.col("new_label"))))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -22,7 +22,7 @@ from orrery.sources.lines import (
     rejected_adjacency,
     rejected_points,
 )
-from orrery.sources.sinks import write_table
+from orrery.sources.sinks import numbered, write_lines, write_table
 from orrery.sources.tables import read_table
 
 
@@ -120,13 +120,11 @@ def centroid_text_lines(spark: SparkSession, folder: str, out_dir: str | None =
 
 def size_text_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Largest-label cluster sizes as ``label<TAB>size`` and ``(label,size)`` lines."""
-    sizes = label_cluster_sizes(spark, folder)
-    w = Window.orderBy("label")
-    df = sizes.select("label", tab_size(F.col("label"), F.col("size")).alias("tab_line"),
-                      paren_size(F.col("label"), F.col("size")).alias("paren_line"),
-                      F.row_number().over(w).cast("int").alias("tab_rank"))
     out = out_dir or work_dir(spark, "size-text")
-    df.orderBy("tab_rank").select("tab_line").write.mode("overwrite").text(out)
+    ranked = numbered(label_cluster_sizes(spark, folder), "label", "tab_rank", f"{out}/numbered")
+    df = ranked.select("label", tab_size(F.col("label"), F.col("size")).alias("tab_line"),
+                       paren_size(F.col("label"), F.col("size")).alias("paren_line"), "tab_rank")
+    write_lines(df, "tab_line", f"{out}/sizes.txt", order=["tab_rank"])
     return df
 
 

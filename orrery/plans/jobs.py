@@ -32,28 +32,21 @@ from orrery.sources.lines import (
     BLANK,
     REJECTED,
     accepted_adjacency,
-    accepted_points,
     centroid_lists,
     classify_point_lines,
     first_lines,
     rejected_adjacency,
-    rejected_points,
 )
-from orrery.sources.sinks import committed_rounds, is_committed, write_lines, write_table
+from orrery.sources.sinks import committed_rounds, is_committed, numbered, write_lines, write_table
 from orrery.sources.tables import read_table
+from orrery.sources.textfiles import read_text_lines
 
 DEFAULT_FILE_SET = "lattice_64"
 
 
 # ---------------------------------------------------------------- k-means jobs
 
-def _job_points(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    lines = read_table(spark, folder, "point_lines")
-    write_table(rejected_points(lines), f"{out}/rejects")
-    return accepted_points(lines)
-
-
-def _persisted_job_points(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
+def _persisted_job_points(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Accepted points of the raw lines, persisted; the quarantine comes from the same pass.
 
     The non-blank lines are classified once and persisted (the text is kept for
@@ -61,7 +54,7 @@ def _persisted_job_points(spark: SparkSession, folder: str, out: str) -> tuple[D
     the quarantine and every step.  Returns ``(persisted, points)``; the caller
     unpersists the first.
     """
-    classified = (classify_point_lines(read_table(spark, folder, "point_lines"))
+    classified = (classify_point_lines(lines)
                   .where(F.col("kind") != BLANK)
                   .select("file_name", "line_no", "kind", "x", "y", "reason",
                           F.when(F.col("kind") == REJECTED, F.col("line")).alias("line"))
@@ -71,11 +64,14 @@ def _persisted_job_points(spark: SparkSession, folder: str, out: str) -> tuple[D
     return classified, classified.where(F.col("kind") == ACCEPTED).select("file_name", "line_no", "x", "y")
 
 
-def _file_centroids(spark: SparkSession, folder: str, set_name: str) -> CentroidSet:
-    lines = read_table(spark, folder, "centroid_lines").where(F.col("set_name") == set_name)
+def _set_lines(spark: SparkSession, folder: str, set_name: str) -> DataFrame:
+    return read_table(spark, folder, "centroid_lines").where(F.col("set_name") == set_name)
+
+
+def _file_centroids(lines: DataFrame) -> CentroidSet:
     cs = CentroidSet.from_frame(centroid_lists(lines))
     if len(cs) == 0:
-        raise ValueError(f"centroid file {set_name!r} has no centroids")
+        raise ValueError("the centroid file has no centroids")
     return cs
 
 
@@ -93,9 +89,10 @@ def kmeans_step_job(spark: SparkSession, folder: str, set_name: str = DEFAULT_FI
     ``x,y`` lines ordered by the previous centroid's x, then y.
     """
     out = out_dir or work_dir(spark, "kmeans-step-job")
-    start = _file_centroids(spark, folder, set_name)
-    new = kmeans_step(_job_points(spark, folder, out), start)
-    write_table(new, f"{out}/centroids")
+    start = _file_centroids(_set_lines(spark, folder, set_name))
+    cached, points = _persisted_job_points(read_table(spark, folder, "point_lines"), out)
+    write_table(kmeans_step(points, start), f"{out}/centroids")
+    cached.unpersist()
     result = spark.read.parquet(f"{out}/centroids")
     _write_plain_by_previous(spark, result, start, f"{out}/centroids.txt")
     return result
@@ -109,9 +106,11 @@ def kmeans_step_combined_job(spark: SparkSession, folder: str, set_name: str = D
     folded in without rereading earlier ones (:func:`fold_in_partials`).
     """
     out = out_dir or work_dir(spark, "kmeans-combined-job")
-    start = _file_centroids(spark, folder, set_name)
-    partials, _ = kmeans_step_combined(_job_points(spark, folder, out), start, ["file_name"])
+    start = _file_centroids(_set_lines(spark, folder, set_name))
+    cached, points = _persisted_job_points(read_table(spark, folder, "point_lines"), out)
+    partials, _ = kmeans_step_combined(points, start, ["file_name"])
     write_table(partials, f"{out}/partials")
+    cached.unpersist()
     result = merge_partials(spark.read.parquet(f"{out}/partials")).select(
         F.col("cid").cast("int"), "cx", "cy", "n")
     _write_plain_by_previous(spark, result, start, f"{out}/centroids.txt")
@@ -135,6 +134,20 @@ def kmeans_iterate_job(spark: SparkSession, folder: str, set_name: str = DEFAULT
 def kmeans_iterate_resumable(spark: SparkSession, folder: str, set_name: str = DEFAULT_FILE_SET,
                              steps: int = 5, out_dir: str | None = None,
                              max_new_steps: int | None = None) -> DataFrame:
+    """The fixed-length run over the line tables of a folder; see :func:`kmeans_on_lines`."""
+    return kmeans_on_lines(read_table(spark, folder, "point_lines"), _set_lines(spark, folder, set_name),
+                           out_dir or work_dir(spark, "kmeans-resumable"), steps, max_new_steps)
+
+
+def kmeans_text_files(spark: SparkSession, points_path: str, centroids_path: str, out_dir: str | None = None,
+                      steps: int = 5) -> DataFrame:
+    """The fixed-length run over text files: a folder of ``x,y`` files and one centroid file."""
+    starts = read_text_lines(spark, centroids_path).withColumnRenamed("file_name", "set_name")
+    return kmeans_on_lines(read_text_lines(spark, points_path), starts, out_dir or work_dir(spark, "kmeans-files"), steps)
+
+
+def kmeans_on_lines(point_lines: DataFrame, centroid_lines: DataFrame, out: str, steps: int = 5,
+                    max_new_steps: int | None = None) -> DataFrame:
     """Fixed-length k-means that saves the centroids after every step and can resume.
 
     Step s is saved as ``{out}/steps/step=s`` (``step, cid, cx, cy, n``).  On
@@ -143,7 +156,7 @@ def kmeans_iterate_resumable(spark: SparkSession, folder: str, set_name: str = D
     ``max_new_steps`` stops the job early (as an interruption would).
     Returns the centroids after the last completed step.
     """
-    out = out_dir or work_dir(spark, "kmeans-resumable")
+    spark = point_lines.sparkSession
     steps_dir = f"{out}/steps"
     done = [s for s in committed_rounds(spark, steps_dir, "step") if s <= steps]
     last = max(done) if done else 0
@@ -151,10 +164,10 @@ def kmeans_iterate_resumable(spark: SparkSession, folder: str, set_name: str = D
         rows = sorted(spark.read.parquet(f"{steps_dir}/step={last}").collect(), key=lambda r: r["cid"])
         current = CentroidSet.from_rows([(r["cid"], r["cx"], r["cy"]) for r in rows])
     else:
-        current = _file_centroids(spark, folder, set_name)
+        current = _file_centroids(centroid_lines)
     todo = steps - last if max_new_steps is None else min(steps - last, max_new_steps)
     if todo > 0:
-        cached, points = _persisted_job_points(spark, folder, out)
+        cached, points = _persisted_job_points(point_lines, out)
 
         def save(res):
             (centroid_frame(spark, res.centroids, res.n).withColumn("step", F.lit(res.step))
@@ -190,9 +203,8 @@ class LineGraph:
     read again instead of written, so saved rounds stay readable during a restart.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, out: str, resume: bool = False):
-        self.spark = spark
-        lines = read_table(spark, folder, "graph_lines")
+    def __init__(self, lines: DataFrame, out: str, resume: bool = False):
+        self.spark = spark = lines.sparkSession
 
         def missing(name: str) -> bool:
             return not (resume and is_committed(spark, f"{out}/{name}"))
@@ -255,6 +267,22 @@ def _complete_rounds(spark: SparkSession, state_dir: str, rounds: int) -> list[i
 
 def bfs_partition_resumable(spark: SparkSession, folder: str, rounds: int = 8, seeds_per_file: int = 10,
                             out_dir: str | None = None, max_new_rounds: int | None = None) -> DataFrame:
+    """The breadth-first partition of a folder's line table; see :func:`bfs_on_lines`."""
+    return bfs_on_lines(read_table(spark, folder, "graph_lines"), out_dir or work_dir(spark, "bfs-job"),
+                        rounds, seeds_per_file, max_new_rounds)
+
+
+def bfs_text_files(spark: SparkSession, path: str, out_dir: str | None = None, rounds: int = 8,
+                   seeds_per_file: int = 10) -> DataFrame:
+    """Adjacency text files to the numbered text lines ``label<TAB>size`` of their breadth-first clusters."""
+    out = out_dir or work_dir(spark, "bfs-files")
+    sizes = bfs_on_lines(read_text_lines(spark, path), out, rounds, seeds_per_file)
+    return (numbered(sizes, "label", "line_no", f"{out}/numbered")
+            .select("line_no", tab_size(F.col("label"), F.col("size")).alias("line")))
+
+
+def bfs_on_lines(lines: DataFrame, out: str, rounds: int = 8, seeds_per_file: int = 10,
+                 max_new_rounds: int | None = None) -> DataFrame:
     """Breadth-first partition of raw adjacency files with one committed snapshot per round.
 
     The vertex state after round r (round 0: seeds only) is saved as the
@@ -265,9 +293,9 @@ def bfs_partition_resumable(spark: SparkSession, folder: str, rounds: int = 8, s
     Returns the cluster sizes once all rounds are done (written as
     ``label<TAB>size`` lines ordered by label).
     """
-    out = out_dir or work_dir(spark, "bfs-job")
+    spark = lines.sparkSession
     state_dir = f"{out}/state"
-    g = LineGraph(spark, folder, out, resume=True)
+    g = LineGraph(lines, out, resume=True)
     done = _complete_rounds(spark, state_dir, rounds)
     stop_at = None if max_new_rounds is None else (max(done) if done else -1) + max_new_rounds
 
@@ -317,13 +345,19 @@ def bfs_partition_resume(spark: SparkSession, folder: str, rounds: int = 8, seed
 
 def label_partition_job(spark: SparkSession, folder: str, rounds: int = 6, seeds_per_file: int = 5,
                         out_dir: str | None = None) -> DataFrame:
+    """The largest-label partition of a folder's line table; see :func:`labels_on_lines`."""
+    return labels_on_lines(read_table(spark, folder, "graph_lines"), out_dir or work_dir(spark, "label-job"),
+                           rounds, seeds_per_file)
+
+
+def labels_on_lines(lines: DataFrame, out: str, rounds: int = 6, seeds_per_file: int = 5) -> DataFrame:
     """Raw adjacency lines to largest-label cluster sizes (first five vertices of each file seed).
 
     Neighbours that no line declares take no part.  Sizes are written as
     ``(label,size)`` lines.
     """
-    out = out_dir or work_dir(spark, "label-job")
-    g = LineGraph(spark, folder, out)
+    spark = lines.sparkSession
+    g = LineGraph(lines, out)
     declared = g.vertices.select("vertex_id")
     growth = grow_labels(spark, g.split(), g.seeds(seeds_per_file), rounds, "max", f"{out}/grow",
                          allowed=declared)

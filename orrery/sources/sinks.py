@@ -7,7 +7,8 @@ part-way; restartable jobs treat only marked folders as complete.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def write_lines(df: DataFrame, line: Column | str, path: str, order: list | None = None) -> None:
@@ -29,6 +30,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def numbered(df: DataFrame, key: str, name: str, path: str) -> DataFrame:
+    """Add ``name``, the position of each row (from 1) in the order of ``key``.
+
+    The sorted rows are written to ``path`` with the task that sorted them, and only
+    the row counts of the tasks are added up in order, so no task holds all rows.
+    """
+    write_table(df.orderBy(key).withColumn("__task", F.spark_partition_id())
+                .withColumn("__id", F.monotonically_increasing_id()), path)
+    placed = df.sparkSession.read.parquet(path)
+    tasks = placed.groupBy("__task").agg(F.min("__id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tasks.select("__task", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("__offset"))
+    return (placed.join(F.broadcast(offsets), "__task")
+            .select(*df.columns, (F.col("__id") + F.col("__offset") + 1).cast("int").alias(name)))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

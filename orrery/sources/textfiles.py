@@ -24,8 +24,8 @@ from orrery.sources.lines import accepted_adjacency, accepted_points, centroid_l
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line_no, line)`` for every line of the text files under ``path``."""
-    raw = (spark.read.option("lineSep", "\n").text(path)
+    """``(file_name, line_no, line)`` for every line of the text files under ``path`` and its subfolders."""
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("rid"),

@@ -14,7 +14,7 @@ from orrery.streaming.assign import start_assign_stream
 from orrery.streaming.common import run_until_drained, table_stream
 from orrery.streaming.ingest import start_point_ingest_stream
 from orrery.streaming.merge import compact, current_table, start_edit_merge_stream
-from orrery.streaming.partials import start_partials_stream
+from orrery.streaming.partials import current_partials, start_partials_stream
 from orrery.plans.edits import VersionedTable, base_table, present
 from orrery.sources.tables import read_table
 
@@ -129,12 +129,13 @@ def test_stream_assign_survives_restart_and_batching(spark, small, scratch):
     assert rows(got, cols) == rows(expect, cols)
 
 
-def test_stream_partials_equal_step(spark, small, scratch):
-    src = f"{scratch}/obs"
-    split_table(spark, small, "observations", src, 3, ["ingest_time", "obs_id"])
+def test_stream_partials_equal_step_after_a_restart(spark, small, scratch):
+    src, table = f"{scratch}/obs", f"{scratch}/state"
     cs = load_centroids(spark, small)
-    run_until_drained(start_partials_stream(table_stream(spark, src, 1), cs, f"{scratch}/state", f"{scratch}/ck"))
-    got = spark.read.parquet(f"{scratch}/state")
+    for files_seen in ({0}, {1, 2}):
+        split_table(spark, small, "observations", src, 3, ["ingest_time", "obs_id"], only=files_seen)
+        run_until_drained(start_partials_stream(table_stream(spark, src, 1), cs, table, f"{scratch}/ck"))
+    got = current_partials(spark, table)
     assert rows(got, ["cid", "cx", "cy", "n"]) == rows(clustering.kmeans_step_query(spark, small), ["cid", "cx", "cy", "n"])
 
 
@@ -162,19 +163,56 @@ def test_stream_ingest_equals_reader(spark, small, scratch):
     assert rows(got, cols) == rows(expect, cols)
 
 
-def test_window_counts_single_batch_are_exact(spark, small, scratch):
+def _counts_by_window(df):
+    return {(r["window_start"], r["cid"]): r["n"] for r in
+            df.groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "cid")
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def test_windows_close_once_over_batches_and_a_restart(spark, small, scratch):
     from orrery.streaming.windows import start_window_counts_stream, window_counts
 
     cs = load_centroids(spark, small)
-    root = f"{scratch}/counts"
-    src = table_stream(spark, table_path(small, "observations"))
-    run_until_drained(start_window_counts_stream(spark, src, cs, root, f"{scratch}/ck"))
-    got = window_counts(spark, root)
-    expect = (clustering.assign_nearest_query(spark, small)
-              .join(observations.valid_observations(spark, small).select("obs_id", "event_time"), "obs_id")
-              .groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "cid")
-              .agg(F.count(F.lit(1)).alias("n")))
-    assert rows(got, ["window_start", "cid", "n"]) == rows(expect, ["window_start", "cid", "n"])
+    src, root, ck = f"{scratch}/obs", f"{scratch}/counts", f"{scratch}/ck"
+    for files_seen in ({0, 1}, {2, 3}):
+        split_table(spark, small, "observations", src, 4, ["ingest_time", "obs_id"], only=files_seen)
+        run_until_drained(start_window_counts_stream(spark, table_stream(spark, src, 1), cs, root, ck))
+    counted = window_counts(spark, root, ck).collect()
+    got = {(r["window_start"], r["cid"]): r["n"] for r in counted}
+    assert len(got) == len(counted)
+    usable = (clustering.assign_nearest_query(spark, small)
+              .join(observations.valid_observations(spark, small).select("obs_id", "event_time", "ingest_time"), "obs_id"))
+    every = _counts_by_window(usable)
+    # readings delivered within an hour of their time are never late
+    on_time = _counts_by_window(usable.where(F.col("ingest_time") < F.col("event_time") + F.expr("INTERVAL 1 HOUR")))
+    assert set(on_time) <= set(got) <= set(every)
+    assert all(on_time.get(key, 0) <= n <= every[key] for key, n in got.items())
+
+
+def test_merging_the_same_edits_again_changes_nothing(spark, small, scratch):
+    table = VersionedTable(spark, f"{scratch}/table")
+    table.commit(base_table(read_table(spark, small, "adjacency")))
+    changes = read_table(spark, small, "link_changes")
+    once = rows(edits.merge_edits_into(table, changes))
+    assert rows(edits.merge_edits_into(table, changes)) == once == rows(edits.adjacency_merge(spark, small))
+
+
+def test_moves_turn_old_clusters_into_new_ones(spark, small):
+    moves = edits.repartition_moves(spark, small).collect()
+    sizes = {r["label"]: r["size"] for r in graph.label_cluster_sizes(spark, small).collect()}
+    assert moves and all(m["old_label"] != m["new_label"] for m in moves)
+    for m in moves:
+        for label, change in ((m["old_label"], -1), (m["new_label"], 1)):
+            if label is not None:
+                sizes[label] = sizes.get(label, 0) + change
+    want = {r["label"]: r["size"] for r in edits.partition_after_merge(spark, small).collect()}
+    assert {label: n for label, n in sizes.items() if n} == want
+
+
+def test_hypot_step_equals_plain_step_where_no_point_differs(spark, small):
+    got = clustering.kmeans_step_hypot(spark, small)
+    assert got.where("differs > 0").isEmpty()
+    assert rows(got.drop("differs")) == rows(clustering.kmeans_step_query(spark, small))
 
 
 def test_sample_is_seeded_and_within_bounds(spark, medium):
