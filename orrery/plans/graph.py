@@ -6,9 +6,8 @@ out-edges).  Adjacency lists are exploded into an edge table once; no job
 ships whole lists through a round.
 
 Skew: hub vertices are listed by many vertices and have long lists.  Every
-aggregation by target is partial per task first, and the joins keyed by a
-hub rely on broadcast of the small side (frontiers, top-k lists) or on AQE's
-skew-join split.
+aggregation by target is partial per task first, and the edges of a hub lie in
+several parts, which its label is sent to (see ``operators/graph.py``).
 """
 
 from __future__ import annotations
