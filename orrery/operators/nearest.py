@@ -176,7 +176,8 @@ def nearest_in_sets(x: Column, y: Column, sets: list[CentroidSet], metric: str =
 
     Element i is the nearest centroid of ``sets[i]`` (lowest cid on ties) and its
     distance.  One pass over the points serves a whole k-means history or every
-    start set, instead of one scan per set.
+    start set, instead of one scan per set.  Null when a coordinate is null, NaN or
+    infinite.
     """
     if any(len(s) == 0 for s in sets):
         raise ValueError("cannot assign points to an empty centroid set")
@@ -187,24 +188,18 @@ def nearest_in_sets(x: Column, y: Column, sets: list[CentroidSet], metric: str =
         T.StructField("dists", T.ArrayType(T.DoubleType())),
     ])
 
-    def assign(xs, ys):
-        import pandas as pd
-
-        xv = xs.to_numpy(dtype=np.float64, na_value=np.nan)
-        yv = ys.to_numpy(dtype=np.float64, na_value=np.nan)
-        cols_c, cols_d = [], []
-        ok = np.isfinite(xv) & np.isfinite(yv)
-        for cid, cx, cy in arrays:
-            first, d1, _, _, _ = kernel(xv, yv, cid, cx, cy, False)
-            cols_c.append(first)
-            cols_d.append(d1)
-        cm = np.stack(cols_c, axis=1).astype(np.int32)
-        dm = np.stack(cols_d, axis=1)
-        cids = [list(r) if o else None for r, o in zip(cm.tolist(), ok)]
-        dists = [list(r) if o else None for r, o in zip(dm.tolist(), ok)]
-        return pd.DataFrame({"cids": cids, "dists": dists})
-
-    udf = F.pandas_udf(assign, returnType=schema)
+    def assign(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        xv, yv = (v.fill_null(np.nan).to_numpy(zero_copy_only=False) for v in (xs, ys))
+        cids = np.empty((len(xv), len(arrays)), np.int32)
+        dists = np.empty((len(xv), len(arrays)))
+        for i, (cid, cx, cy) in enumerate(arrays):
+            cids[:, i], dists[:, i] = kernel(xv, yv, cid, cx, cy, False)[:2]
+        offsets = pa.array(np.arange(len(xv) + 1, dtype=np.int32) * len(arrays))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values.ravel())) for values in (cids, dists)]
+        unusable = pa.array(~(np.isfinite(xv) & np.isfinite(yv)))
+        return pa.StructArray.from_arrays(lists, names=["cids", "dists"], mask=unusable)
+
+    udf = F.arrow_udf(assign, returnType=schema)
     return udf(x.cast("double"), y.cast("double"))
 
 

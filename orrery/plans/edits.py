@@ -1,27 +1,25 @@
 """Applying the edit feed (``link_changes``) to the adjacency table.
 
 An edit upserts (replaces a vertex's list) or deletes a vertex.  ``op`` is
-trimmed and lower-cased; any other word is quarantined and ignored.  Repeats
-of a ``change_id`` count once.  For each vertex the valid edit latest by
-``(changed_at, change_id)`` decides, whatever order the edits arrive in.
+trimmed and lower-cased; any other word is quarantined and ignored.  For each
+vertex the valid edit latest by ``(changed_at, change_id)`` decides, whatever
+order the edits arrive in and however often they repeat.
 
 The maintained table keeps, per vertex, the key of the edit that produced it
 and a tombstone for deleted vertices, so that merging the same edits again,
-or an older edit arriving late, changes nothing.  Each merge writes a new
-committed version of the table (``{table}/version=n``); readers take the
-highest committed version, so a merge that stops part-way is never seen.
+or an older edit arriving late, changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.cleaning import normalise_name
 from orrery.plans.graph import LABEL_ROUNDS, TypedGraph, label_growth, label_partition, label_state, start_set
 from orrery.operators.graph import cluster_sizes
-from orrery.session import work_dir
-from orrery.sources.sinks import committed_rounds
+from orrery.session import shuffle_partitions, work_dir
+from orrery.sources.sinks import committed_rounds, numbered_folders
 from orrery.sources.tables import read_table
 
 VALID_OPS = ("upsert", "delete")
@@ -30,34 +28,44 @@ TABLE_SCHEMA = ("vertex_id bigint, targets array<bigint>, last_change_id bigint,
                 "last_changed_at timestamp, deleted boolean")
 
 
+def no_targets() -> Column:
+    return F.array().cast("array<bigint>")
+
+
 def normalised_edits(link_changes: DataFrame) -> DataFrame:
-    """Edits once per change_id with ``op_norm`` (trimmed, lower-cased) and ``valid``."""
-    return (link_changes.dropDuplicates(["change_id"])
-            .withColumn("op_norm", normalise_name(F.col("op")))
+    """Edits with ``op_norm`` (trimmed, lower-cased) and ``valid``."""
+    return (link_changes.withColumn("op_norm", normalise_name(F.col("op")))
             .withColumn("valid", F.col("op_norm").isin(*VALID_OPS)))
 
 
 def rejected_edits(link_changes: DataFrame) -> DataFrame:
-    return (normalised_edits(link_changes).where(~F.col("valid"))
+    """Edits with an unknown op, once per ``change_id``."""
+    return (normalised_edits(link_changes).where(~F.col("valid")).dropDuplicates(["change_id"])
             .select("change_id", "vertex_id", "op", "changed_at"))
 
 
-def latest_edits(edits: DataFrame) -> DataFrame:
-    """The deciding valid edit per vertex: greatest ``(changed_at, change_id)``.
+def clean_list(c: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.filter(F.coalesce(c, no_targets()), lambda v: v.isNotNull())))
 
-    ``max(struct)`` aggregates partially per task, so a vertex edited very
-    often is reduced before the exchange.
-    """
-    valid = edits.where(F.col("valid"))
-    last = F.max(F.struct("changed_at", "change_id", "op_norm", "targets")).alias("e")
-    return valid.groupBy("vertex_id").agg(last).select(
-        "vertex_id", F.col("e.changed_at").alias("changed_at"), F.col("e.change_id").alias("change_id"),
-        F.col("e.op_norm").alias("op"), F.col("e.targets").alias("targets"))
+
+def edited_vertices(link_changes: DataFrame) -> DataFrame:
+    """Valid edits as rows of the maintained table: the state that each gives its vertex."""
+    upsert = F.col("op_norm") == "upsert"
+    return (normalised_edits(link_changes).where("valid")
+            .select("vertex_id", F.when(upsert, clean_list(F.col("targets"))).otherwise(no_targets()).alias("targets"),
+                    F.col("change_id").alias("last_change_id"), F.col("changed_at").alias("last_changed_at"),
+                    (~upsert).alias("deleted")))
 
 
-def clean_list(c):
-    return F.array_sort(F.array_distinct(F.filter(F.coalesce(c, F.array().cast("array<bigint>")),
-                                                  lambda v: v.isNotNull())))
+def latest_states(states: DataFrame, *keys: str) -> DataFrame:
+    """The state of each vertex with the greatest ``(last_changed_at, last_change_id)``; unedited ones are oldest.
+
+    ``keys`` are further columns that depend on the vertex.  The maximum is taken per
+    task first, so a vertex edited very often is reduced before any exchange.
+    """
+    last = F.max(F.struct("last_changed_at", "last_change_id", "deleted", "targets")).alias("s")
+    return states.groupBy(*keys, "vertex_id").agg(last).select(
+        *keys, "vertex_id", "s.targets", "s.last_change_id", "s.last_changed_at", "s.deleted")
 
 
 def base_table(adjacency: DataFrame) -> DataFrame:
@@ -65,84 +73,98 @@ def base_table(adjacency: DataFrame) -> DataFrame:
     lists = (adjacency.select("vertex_id", F.explode("targets").alias("t")).where(F.col("t").isNotNull())
              .distinct().groupBy("vertex_id").agg(F.array_sort(F.collect_list("t")).alias("targets")))
     return (adjacency.select("vertex_id").distinct().join(lists, "vertex_id", "left")
-            .select("vertex_id", F.coalesce("targets", F.array().cast("array<bigint>")).alias("targets"),
+            .select("vertex_id", F.coalesce("targets", no_targets()).alias("targets"),
                     F.lit(None).cast("bigint").alias("last_change_id"),
                     F.lit(None).cast("timestamp").alias("last_changed_at"),
                     F.lit(False).alias("deleted")))
 
 
-def apply_edits(table: DataFrame, edits: DataFrame) -> DataFrame:
-    """Merge normalised edits into a table; an edit wins only if newer than the row's last edit."""
-    e = latest_edits(edits).select("vertex_id", F.col("changed_at").alias("e_at"),
-                                   F.col("change_id").alias("e_id"), F.col("op").alias("e_op"),
-                                   F.col("targets").alias("e_targets"))
-    j = table.join(e, "vertex_id", "full_outer")
-    newer = F.col("e_id").isNotNull() & (
-        F.col("last_change_id").isNull()
-        | (F.struct(F.col("e_at"), F.col("e_id")) > F.struct(F.col("last_changed_at"), F.col("last_change_id"))))
-    return j.select(
-        "vertex_id",
-        F.when(newer, F.when(F.col("e_op") == "upsert", clean_list(F.col("e_targets")))
-               .otherwise(F.array().cast("array<bigint>"))).otherwise(F.col("targets")).alias("targets"),
-        F.when(newer, F.col("e_id")).otherwise(F.col("last_change_id")).alias("last_change_id"),
-        F.when(newer, F.col("e_at")).otherwise(F.col("last_changed_at")).alias("last_changed_at"),
-        F.when(newer, F.col("e_op") == "delete").otherwise(F.col("deleted")).alias("deleted"))
-
-
 def present(table: DataFrame) -> DataFrame:
     """The visible adjacency: present vertices with their lists and deciding edit."""
     return table.where(~F.col("deleted")).select("vertex_id", "targets", "last_change_id")
 
 
-class VersionedTable:
-    """A table kept as committed versions ``{root}/version=n``; the highest committed one is current."""
+class VertexTable:
+    """The maintained table, in hash ranges of vertices that are replaced one by one.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    A merge writes ``{root}/ranges=R/version=n/range=r`` for the ranges that its edits
+    touch and leaves the files of all others alone.  The current table is the newest
+    committed version of every range, so a merge that stops part-way is never seen.
+    The number of ranges is fixed when the table is made: by default the number of
+    shuffle partitions, as one task writes one range.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, ranges: int | None = None):
+        made = numbered_folders(spark, root, "ranges")
+        self.spark, self.ranges = spark, made[0] if made else ranges or shuffle_partitions(spark)
+        self.root = f"{root}/ranges={self.ranges}"
 
     def versions(self) -> list[int]:
         return committed_rounds(self.spark, self.root, "version")
 
-    def current(self) -> DataFrame | None:
-        v = self.versions()
-        return self.spark.read.parquet(f"{self.root}/version={v[-1]}") if v else None
-
-    def commit(self, df: DataFrame) -> int:
-        v = self.versions()
-        n = (v[-1] + 1) if v else 0
-        df.write.mode("overwrite").parquet(f"{self.root}/version={n}")
-        return n
-
-
-def merge_edits_into(table: VersionedTable, edits: DataFrame, quarantine: str | None = None) -> DataFrame:
-    """Merge a batch of raw edits into the table as a new version; quarantine unknown ops."""
-    norm = normalised_edits(edits)
+    def range_paths(self) -> dict[int, str]:
+        """The folder that holds each range now."""
+        paths: dict[int, str] = {}
+        for version in reversed(self.versions()):
+            folder = f"{self.root}/version={version}"
+            paths = {r: f"{folder}/range={r}" for r in numbered_folders(self.spark, folder, "range")} | paths
+            if len(paths) == self.ranges:
+                break
+        return paths
+
+    def current(self, only: set[int] | None = None) -> DataFrame:
+        """The table (tombstones kept), or the given ranges of it."""
+        if not self.versions():
+            raise ValueError(f"no committed version under {self.root}")
+        paths = [path for r, path in self.range_paths().items() if only is None or r in only]
+        return self.spark.read.schema(TABLE_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], TABLE_SCHEMA)
+
+    def _ranged(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("range", F.pmod(F.xxhash64("vertex_id"), F.lit(self.ranges)).cast("int"))
+
+    def commit(self, states: DataFrame) -> None:
+        """Write the latest of the given states of each vertex; they replace the ranges they lie in."""
+        version = max(self.versions(), default=-1) + 1
+        latest = latest_states(self._ranged(states).repartition("range"), "range")
+        latest.write.mode("overwrite").partitionBy("range").parquet(f"{self.root}/version={version}")
+
+    def merge(self, edited: DataFrame) -> None:
+        """Apply the rows of :func:`edited_vertices`, rewriting only the ranges they touch."""
+        touched = {row["range"] for row in self._ranged(edited.select("vertex_id")).select("range").distinct().collect()}
+        if touched:
+            self.commit(self.current(touched).unionByName(latest_states(edited)))
+
+
+def merge_edits_into(table: VertexTable, link_changes: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Merge a batch of raw edits into the table; quarantine unknown ops."""
     if quarantine is not None:
-        (norm.where(~F.col("valid")).select("change_id", "vertex_id", "op", "changed_at")
-         .write.mode("overwrite").parquet(quarantine))
-    cur = table.current()
-    if cur is None:
-        raise ValueError("the table has no committed version to merge into")
-    table.commit(apply_edits(cur, norm))
+        rejected_edits(link_changes).write.mode("overwrite").parquet(quarantine)
+    table.merge(edited_vertices(link_changes))
     return present(table.current())
 
 
-def merged_graph(spark: SparkSession, folder: str, until=None, work: str | None = None) -> DataFrame:
-    """Base adjacency with the edit feed applied (only edits up to ``until`` if given)."""
-    root = work or work_dir(spark, "adjacency-merge")
-    table = VersionedTable(spark, f"{root}/table")
-    table.commit(base_table(read_table(spark, folder, "adjacency")))
+def merged_graph(spark: SparkSession, folder: str, until=None) -> DataFrame:
+    """Base adjacency with the edit feed applied (only edits up to ``until`` if given); nothing is written."""
     edits = read_table(spark, folder, "link_changes")
     if until is not None:
         edits = edits.where(F.col("changed_at") <= F.lit(until).cast("timestamp"))
-    return merge_edits_into(table, edits, f"{root}/rejects")
+    base = base_table(read_table(spark, folder, "adjacency"))
+    return present(latest_states(base.unionByName(edited_vertices(edits))))
 
 
 # ---------------------------------------------------------------- named queries
 
-def adjacency_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the edit feed to the graph ; for each vertex the last edit wins."""
-    return merged_graph(spark, folder)
+def adjacency_merge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the edit feed to the adjacency table under ``out_dir``; for each vertex the last edit wins.
+
+    The first call makes the table from the graph.  Edits with an unknown op are
+    written to ``rejects`` beside it.
+    """
+    out = out_dir or work_dir(spark, "adjacency-merge")
+    table = VertexTable(spark, f"{out}/table")
+    if not table.versions():
+        table.commit(base_table(read_table(spark, folder, "adjacency")))
+    return merge_edits_into(table, read_table(spark, folder, "link_changes"), f"{out}/rejects")
 
 
 def adjacency_as_of(spark: SparkSession, folder: str, moment: str = "2026-02-15 00:00:00+00:00") -> DataFrame:
@@ -167,7 +189,7 @@ def partition_after_merge(spark: SparkSession, folder: str, start: str = "main",
 
 def _labels_after_merge(spark: SparkSession, folder: str, start: str, rounds: int) -> DataFrame:
     work = work_dir(spark, "partition-after-merge")
-    merged = merged_graph(spark, folder, work=work)
+    merged = merged_graph(spark, folder)
     g = TypedGraph(spark, merged.select("vertex_id", "targets"), f"{work}/graph")
     return label_state(g, label_growth(g, start_set(spark, folder, start), rounds).labelled)
 

@@ -59,19 +59,16 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
-def committed_rounds(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers ``r`` of committed sub-folders ``{root}/{prefix}={r}``, ascending."""
+def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers ``r`` of the sub-folders ``{root}/{prefix}={r}``, ascending; none if there is no ``root``."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
-            try:
-                r = int(name.split("=", 1)[1])
-            except ValueError:
-                continue
-            if is_committed(spark, f"{root}/{name}"):
-                found.append(r)
-    return sorted(found)
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    numbers = [name.removeprefix(f"{prefix}=") for name in names if name.startswith(f"{prefix}=")]
+    return sorted(int(number) for number in numbers if number.isdecimal())
+
+
+def committed_rounds(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers ``r`` of committed sub-folders ``{root}/{prefix}={r}``, ascending."""
+    return [r for r in numbered_folders(spark, root, prefix) if is_committed(spark, f"{root}/{prefix}={r}")]

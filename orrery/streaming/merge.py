@@ -1,70 +1,42 @@
 """Streaming upsert of graph edits into the adjacency table.
 
-Each micro-batch of edits is reduced to its deciding edit per vertex (latest
-by ``(changed_at, change_id)``, unknown ops quarantined) and written to its
-own delta folder ``{root}/deltas/batch=<id>``; a replayed batch overwrites
-its own folder.  The current table is the base adjacency with the latest
-edit over all deltas applied, by the same rule as the batch merge, so the
-order in which edits arrive, repeats and restarts never change it, and a
-batch costs only its own edits.  :func:`compact` folds the deltas into a new
-committed base version when the log grows long.
+Each micro-batch is merged into the table in place: only the vertex ranges that
+its edits touch are rewritten, by the same rule as in the batch merge.  Order of
+arrival, repeats, restarts and replayed batches never change the table.  Edits
+with an unknown op go to ``{root}/rejects``, one folder per batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orrery.plans.edits import VersionedTable, apply_edits, base_table, latest_edits, normalised_edits, present
+from orrery.plans.edits import VertexTable, base_table, edited_vertices, present, rejected_edits
 from orrery.session import work_dir
-from orrery.sources.sinks import committed_rounds
 from orrery.sources.tables import read_table
 from orrery.streaming.common import folder_table_stream, run_until_drained, write_batch
 
 
-def start_edit_merge_stream(edits: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
-    """Start merging a stream of raw edits into the table kept under ``root``."""
+def start_edit_merge_stream(edits: DataFrame, table: VertexTable, rejects: str, checkpoint: str, trigger: dict | None = None):
+    """Start merging a stream of raw edits into ``table``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        norm = normalised_edits(batch).persist()
-        write_batch(norm.where(~F.col("valid")).select("change_id", "vertex_id", "op", "changed_at"),
-                    f"{root}/rejects", batch_id)
-        write_batch(latest_edits(norm), f"{root}/deltas", batch_id)
-        norm.unpersist()
+        batch.persist()
+        write_batch(rejected_edits(batch), rejects, batch_id)
+        table.merge(edited_vertices(batch))
+        batch.unpersist()
 
     writer = (edits.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
     return writer.start()
 
 
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The maintained table: latest base version with every delta applied (tombstones kept)."""
-    base = VersionedTable(spark, f"{root}/table").current()
-    if base is None:
-        raise ValueError("no base table under " + root)
-    if not committed_rounds(spark, f"{root}/deltas", "batch"):
-        return base
-    deltas = (spark.read.parquet(f"{root}/deltas").drop("batch")
-              .withColumnRenamed("op", "op_norm").withColumn("valid", F.lit(True)))
-    return apply_edits(base, deltas)
-
-
-def compact(spark: SparkSession, root: str) -> None:
-    """Write the current table as a new base version.
-
-    Deltas stay in place: re-applying them to the new base changes nothing,
-    because an edit only wins over a row whose deciding edit is older.
-    """
-    VersionedTable(spark, f"{root}/table").commit(current_table(spark, root))
-
-
 def link_change_stream_merge(spark: SparkSession, folder: str, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the edit stream into the adjacency table as it arrives; last edit per vertex wins."""
     out = out_dir or work_dir(spark, "stream-merge")
-    table = VersionedTable(spark, f"{out}/table")
+    table = VertexTable(spark, f"{out}/table")
     if not table.versions():
         table.commit(base_table(read_table(spark, folder, "adjacency")))
     stream = folder_table_stream(spark, folder, "link_changes", max_files_per_trigger=max_files_per_trigger)
-    run_until_drained(start_edit_merge_stream(stream, out, f"{out}/_checkpoint"))
-    return present(current_table(spark, out))
+    run_until_drained(start_edit_merge_stream(stream, table, f"{out}/rejects", f"{out}/_checkpoint"))
+    return present(table.current())

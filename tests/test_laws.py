@@ -13,9 +13,9 @@ from orrery.sources.tables import table_path
 from orrery.streaming.assign import start_assign_stream
 from orrery.streaming.common import run_until_drained, table_stream
 from orrery.streaming.ingest import start_point_ingest_stream
-from orrery.streaming.merge import compact, current_table, start_edit_merge_stream
+from orrery.streaming.merge import start_edit_merge_stream
 from orrery.streaming.partials import current_partials, start_partials_stream
-from orrery.plans.edits import VersionedTable, base_table, present
+from orrery.plans.edits import VertexTable, base_table, edited_vertices, present
 from orrery.sources.tables import read_table
 
 
@@ -139,17 +139,21 @@ def test_stream_partials_equal_step_after_a_restart(spark, small, scratch):
     assert rows(got, ["cid", "cx", "cy", "n"]) == rows(clustering.kmeans_step_query(spark, small), ["cid", "cx", "cy", "n"])
 
 
-def test_stream_merge_equals_batch_merge_in_any_order(spark, small, scratch):
-    src = f"{scratch}/edits"
-    # newest edits first, so late arrivals must not undo newer ones
-    split_table(spark, small, "link_changes", src, 3, ["changed_at DESC", "change_id"])
-    root = f"{scratch}/merge"
-    VersionedTable(spark, f"{root}/table").commit(base_table(read_table(spark, small, "adjacency")))
-    run_until_drained(start_edit_merge_stream(table_stream(spark, src, 1), root, f"{scratch}/ck"))
+def test_stream_merge_equals_batch_merge_in_any_order_and_over_a_restart(spark, small, scratch):
+    src, rejects = f"{scratch}/edits", f"{scratch}/rejects"
+    VertexTable(spark, f"{scratch}/table").commit(base_table(read_table(spark, small, "adjacency")))
     expect = rows(edits.adjacency_merge(spark, small))
-    assert rows(present(current_table(spark, root))) == expect
-    compact(spark, root)
-    assert rows(present(current_table(spark, root))) == expect
+    for files_seen in ({0}, {1, 2}):
+        # newest edits first, so late arrivals must not undo newer ones
+        split_table(spark, small, "link_changes", src, 3, ["changed_at DESC", "change_id"], only=files_seen)
+        table = VertexTable(spark, f"{scratch}/table")
+        run_until_drained(start_edit_merge_stream(table_stream(spark, src, 1), table, rejects, f"{scratch}/ck"))
+    assert rows(present(table.current())) == expect
+    # a replayed batch
+    table.merge(edited_vertices(spark.read.parquet(f"{src}/part-2.parquet")))
+    assert rows(present(table.current())) == expect
+    # a repeated edit may arrive in several batches
+    assert set(rows(spark.read.parquet(rejects).drop("batch"))) == set(rows(edits.link_change_rejects(spark, small)))
 
 
 def test_stream_ingest_equals_reader(spark, small, scratch):
@@ -190,11 +194,33 @@ def test_windows_close_once_over_batches_and_a_restart(spark, small, scratch):
 
 
 def test_merging_the_same_edits_again_changes_nothing(spark, small, scratch):
-    table = VersionedTable(spark, f"{scratch}/table")
+    once = rows(edits.adjacency_merge(spark, small, out_dir=scratch))
+    assert rows(edits.adjacency_merge(spark, small, out_dir=scratch)) == once
+    assert once == rows(edits.merged_graph(spark, small))
+
+
+def test_a_merge_rewrites_only_the_ranges_it_touches(spark, small, scratch):
+    table = VertexTable(spark, scratch, ranges=16)
+    table.commit(base_table(read_table(spark, small, "adjacency")))
+    before, old = table.range_paths(), {r["vertex_id"]: r["targets"] for r in table.current().collect()}
+    vertex = min(old)
+    edit = spark.sql(f"SELECT 1L change_id, {vertex}L vertex_id, ' Upsert ' op, array(9L, NULL, 7L, 9L) targets, now() changed_at")
+    edits.merge_edits_into(table, edit)
+    # another session finds the table with the number of ranges it was made with
+    again = VertexTable(spark, scratch)
+    after = again.range_paths()
+    assert len(before) == 16 and sum(after[r] != path for r, path in before.items()) == 1
+    assert {r["vertex_id"]: r["targets"] for r in again.current().collect()} == old | {vertex: [7, 9]}
+
+
+def test_a_half_written_merge_is_never_read(spark, small, scratch):
+    table = VertexTable(spark, scratch)
     table.commit(base_table(read_table(spark, small, "adjacency")))
-    changes = read_table(spark, small, "link_changes")
-    once = rows(edits.merge_edits_into(table, changes))
-    assert rows(edits.merge_edits_into(table, changes)) == once == rows(edits.adjacency_merge(spark, small))
+    whole = rows(table.current())
+    os.makedirs(f"{table.root}/version=1/range=0")
+    assert rows(table.current()) == whole
+    edits.merge_edits_into(table, read_table(spark, small, "link_changes"))
+    assert rows(present(table.current())) == rows(edits.merged_graph(spark, small))
 
 
 def test_moves_turn_old_clusters_into_new_ones(spark, small):
