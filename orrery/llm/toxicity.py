@@ -62,15 +62,18 @@ class _Ftrl:
         self.n[at] = n + gradient * gradient
 
 
-def fit(examples: DataFrame, rounds: int = 4, alpha: float = 1.0, beta: float = 1.0, l1: float = 15.0, l2: float = 1.0,
+def fit(docs: DataFrame, labels: DataFrame, rounds: int = 4, alpha: float = 1.0, beta: float = 1.0, l1: float = 15.0, l2: float = 1.0,
         max_examples: int = 12_000) -> DataFrame:
-    """Weights (``feature``, ``weight``) learned from ``text`` and ``label`` (0 or 1).
+    """Weights (``feature``, ``weight``) learned from the texts of ``docs`` and their ``label`` (0 or 1) in ``labels``.
 
     Learning goes through the examples in turn, so they train in one task; at most
-    ``max_examples`` rows are taken, those with the smallest hash of ``doc_id``.
+    ``max_examples`` documents are taken, those with the smallest hash of ``doc_id``.  Of
+    a ``doc_id`` that repeats, the greatest label and text count.  Null labels are no
+    labels.
     """
-    labels = examples.where("label is not null").select("doc_id", "label")
-    chosen = saved(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "toxicity-examples")
+    usable = labels.where("label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
+    present = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = saved(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "toxicity-examples")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +93,9 @@ def fit(examples: DataFrame, rounds: int = 4, alpha: float = 1.0, beta: float =
         kept = np.flatnonzero(weights)
         yield pa.record_batch({"feature": kept.astype(np.int32), "weight": weights[kept]})
 
-    texts = examples.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", "text")
+    # max_examples bounds the broadcast, and only the chosen texts are shuffled
+    texts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+             .groupBy("doc_id").agg(F.max("label").alias("label"), F.max("text").alias("text")))
     return (texts.mapInArrow(hashed, "doc_id long, label int, features array<int>, values array<float>")
             .repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").mapInArrow(train, "feature int, weight double"))
 
@@ -115,10 +120,9 @@ def score(docs: DataFrame, weights: DataFrame) -> DataFrame:
     return docs.withColumn("toxicity", of_texts("text"))
 
 
-def learning_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts whose crc32 of the id leaves another remainder than 2 modulo 4; the rest is held out."""
-    usable = labels.where(~held_out(F.col("doc_id"))).where("toxic in (0, 1)")
-    return docs.select("doc_id", "text").join(usable.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+def learning_labels(labels: DataFrame) -> DataFrame:
+    """Labels of documents whose crc32 of the id leaves another remainder than 2 modulo 4; the rest is held out."""
+    return labels.where(~held_out(F.col("doc_id"))).where("toxic in (0, 1)").select("doc_id", F.col("toxic").alias("label"))
 
 
 def held_out(doc_id):
@@ -128,6 +132,6 @@ def held_out(doc_id):
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from labels outside a held-out quarter."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scored = score(docs, fit(learning_rows(docs, read_table(spark, folder, "labels"))))
+    scored = score(docs, fit(docs, learning_labels(read_table(spark, folder, "labels"))))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))

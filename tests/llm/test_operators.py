@@ -248,11 +248,15 @@ def test_toxicity_on_held_out_texts(spark):
         rows.append((i, " ".join(words), int(toxic)))
     rows += [(5000, None, 0), (5001, "", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    weights = toxicity.fit(frame.where("doc_id < 900 or doc_id >= 5000"))
+    labels = frame.where("doc_id < 900 or doc_id >= 5000").select("doc_id", "label")
+    weights = toxicity.fit(frame.drop("label"), labels)
     got = toxicity.score(frame, weights).where("doc_id >= 900").collect()
     assert all(0 <= r.toxicity <= 1 for r in got)
     assert all((r.toxicity >= 0.3) == bool(r.label) for r in got)
     assert toxicity.score(frame, weights.limit(0)).where("toxicity != 0.5").isEmpty()
+    # repeated documents and labels, and labels without a document, teach nothing new
+    odd = labels.union(labels).union(spark.createDataFrame([(9999, 1), (None, 1)], labels.schema))
+    assert toxicity.fit(frame.drop("label").union(frame.drop("label")), odd).collect() == weights.collect()
 
 
 def test_empty_tables(spark, docs):
@@ -265,7 +269,7 @@ def test_empty_tables(spark, docs):
     assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
     assert chat_repair.repair_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).isEmpty()
     assert inner_product_search.top_inner_products(spark.createDataFrame([], "vec_id long, vector array<long>"), "true").isEmpty()
-    assert toxicity.fit(none.withColumn("label", F.lit(1))).isEmpty()
+    assert toxicity.fit(none, none.select("doc_id", F.lit(1).alias("label"))).isEmpty()
 
 
 def test_digest_columns(spark, small):
