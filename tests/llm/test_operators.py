@@ -115,6 +115,20 @@ def test_language_model_base_and_gain(spark):
     assert got[10].score > 1.1 * got[10].base_score
 
 
+def test_language_model_backs_off_word_by_word(spark):
+    rng = random.Random(4)
+    fill = [f"f{i}" for i in range(40)]
+    # what follows "near" depends on two words before it; "rare" alone tells what follows, whatever stands before it
+    texts = [" ".join([*rng.choices(fill, k=6), *(("red", "sea", "near", "oslo") if i % 2 else ("blue", "sea", "near", "rome")),
+                       rng.choice(fill), "rare", "gold"]) for i in range(400)]
+    probes = {1000: "red sea near oslo", 1001: "red sea near rome", 1002: "unseen rare gold", 1003: "unseen rare f1"}
+    rows = [(i, text, True) for i, text in enumerate(texts)] + [(i, text, False) for i, text in probes.items()]
+    got = {r.doc_id: r.score - r.base_score for r in
+           language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect() if r.doc_id >= 1000}
+    assert got[1000] > got[1001] + 2
+    assert got[1002] > got[1003] + 1
+
+
 #: Invented values, none of them belongs to anyone.
 PRIVATE = ["mail a.b@c.de, card 4111 1111 1111 1111.", "x@y.z@w.v", "1.2.3.45.6.7.8", "999.1.1.1 01.002.3.255", "+1 (555) 123-4567. +12",
            "é 4111111111111111é", "1" * 5000, "+" + "1 " * 3000, "a" * 20_000 + "@b.c", None, "", "a@b@c.d", "5 4111 1111 1111 1111"]
