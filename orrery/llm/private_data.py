@@ -5,7 +5,8 @@ values are protected entities.  A term may give one away even where the value it
 gone, so the corpus tells how strongly terms near a value point at it: the
 pointwise mutual information of term and value, as a share of the value's own
 information content.  Terms whose share exceeds a threshold are generalised to
-the kind of value they reveal, or removed if they reveal it all but fully.
+the kind of value they reveal, or removed if they reveal it all but fully, wherever
+they occur in the corpus.
 
 Everything is an expression or a join of DataFrames.
 """
@@ -38,9 +39,9 @@ WORD = r"\p{L}{4,}"
 REACH = 80
 
 
-def _located(text: Column, pattern: str) -> Column:
+def _located(text: Column, pattern: Column) -> Column:
     """Every match with its place: array of (start, end, value), in code points."""
-    matches = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+    matches = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
                          lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
 
     def add(done: Column, match: Column) -> Column:
@@ -79,7 +80,7 @@ SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
 def _spans_of_kind(text: Column, rank: int, kind: str) -> Column:
-    valid = F.filter(_located(text, PATTERNS[kind]), lambda match: _is_valid(kind, match["value"]))
+    valid = F.filter(_located(text, F.lit(PATTERNS[kind])), lambda match: _is_valid(kind, match["value"]))
     spans = F.transform(valid, lambda match: F.struct(
         match["start"].alias("start"), F.lit(rank).alias("rank"), match["end"].alias("end"), F.lit(kind).alias("kind"),
         match["value"].alias("value")))
@@ -93,67 +94,82 @@ def personal_spans(text: Column) -> Column:
     return F.when(text.isNull(), F.array().cast(SPANS)).otherwise(F.array_sort(found))
 
 
-def _terms(side: str, pattern: str, base: str) -> Column:
-    return F.transform(_located(F.col(side), pattern), lambda match: F.struct(
-        F.lower(match["value"]).alias("term"), (match["start"] + F.col(base)).alias("start"), (match["end"] + F.col(base)).alias("end")))
-
-
 def _context_terms(found: DataFrame) -> DataFrame:
-    """The terms around every value: ``doc_id``, ``entity``, ``kind``, ``term``, ``start``, ``end`` and the context's hash."""
+    """The terms around every value: ``row``, ``entity``, ``kind``, ``term``, ``start`` and the context's hash."""
     left_from = F.greatest(F.lit(0), F.col("start") - REACH)
     left = F.substring("text", left_from + 1, F.col("start") - left_from)
     right = F.substring("text", F.col("end") + 1, F.lit(REACH))
+
+    def terms(side: str, pattern: str, base: str) -> Column:
+        return F.transform(_located(F.col(side), F.lit(pattern)), lambda match: F.struct(
+            F.lower(match["value"]).alias("term"), (match["start"] + F.col(base)).alias("start")))
+
     # words that the reach may have cut are left out
-    sides = F.concat(_terms("left", rf"(?<=[^\p{{L}}]){WORD}", "left_from"), _terms("right", rf"{WORD}(?=[^\p{{L}}])", "right_from"))
-    return (found.where(F.size("spans") > 0).select("doc_id", "text", F.explode("spans").alias("span"))
-            .select("doc_id", "text", "span.start", "span.end", "span.kind", F.xxhash64("span.kind", F.lower("span.value")).alias("entity"))
-            .select("doc_id", "kind", "entity", left.alias("left"), right.alias("right"), left_from.alias("left_from"), F.col("end").alias("right_from"))
-            .select("doc_id", "kind", "entity", F.xxhash64("left", "right").alias("context"), F.explode(sides).alias("word"))
-            .select("doc_id", "kind", "entity", "context", "word.term", "word.start", "word.end"))
+    sides = F.concat(terms("left", rf"(?<=[^\p{{L}}]){WORD}", "left_from"), terms("right", rf"{WORD}(?=[^\p{{L}}])", "right_from"))
+    return (found.select("row", "text", F.explode("spans").alias("span"))
+            .select("row", "text", "span.start", "span.end", "span.kind", F.xxhash64("span.kind", F.lower("span.value")).alias("entity"))
+            .select("row", "kind", "entity", left.alias("left"), right.alias("right"), left_from.alias("left_from"), F.col("end").alias("right_from"))
+            .select("row", "kind", "entity", F.xxhash64("left", "right").alias("context"), F.explode(sides).alias("word"))
+            .select("row", "kind", "entity", "context", "word.term", "word.start"))
 
 
 def revealing_terms(docs: DataFrame, near: DataFrame, generalise_at: float, remove_at: float, least_contexts: int = 3) -> DataFrame:
-    """The terms that disclose a value: ``entity``, ``term`` and whether the term ``goes`` or is generalised.
+    """The terms that disclose a value, each with the ``mark`` that replaces it: nothing, or the kind of value in brackets.
 
     With n occurrences of a term, m of them near the value, v places of the value and N
     words, the share of the value's information that the term gives away is
     1 + log(m / n) / log(N / v).  Only terms met in ``least_contexts`` different
     contexts of the value count, since copies of one text are no evidence.
     """
-    pairs = (near.select("doc_id", "entity", "context", "term", "start").distinct().groupBy("entity", "term")
+    pairs = (near.select("row", "kind", "entity", "context", "term", "start").distinct().groupBy("kind", "entity", "term")
              .agg(F.count("*").alias("m"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= least_contexts))
-    places = near.select("doc_id", "entity", "context", "start").groupBy("entity").agg(
-        F.count_distinct("doc_id", "context").alias("v"))
+    places = near.groupBy("entity").agg(F.count_distinct("row", "context").alias("v"))
     words = (docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("term"))
              .groupBy("term").agg(F.count("*").alias("n")))
     total = saved(words, "term-counts")
     n_words = total.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
     share = 1 + F.log(F.least(F.lit(1.0), F.col("m") / F.col("n"))) / F.log(F.greatest(F.lit(2.0), F.lit(n_words) / F.col("v")))
+    mark = F.when(F.col("share") >= remove_at, F.lit("")).otherwise(F.concat(F.lit("["), "kind", F.lit("]")))
     return (pairs.join(total, "term").join(places, "entity").withColumn("share", share)
-            .where(F.col("share") >= generalise_at).select("entity", "term", (F.col("share") >= remove_at).alias("goes")))
+            .where(F.col("share") >= generalise_at).groupBy("term").agg(F.min(mark).alias("mark")))
+
+
+def _located_data(docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.95) -> DataFrame:
+    """All rows and columns of ``docs`` with the ``spans`` and ``terms`` of their texts.
+
+    Personal data is found in the row itself.  Terms come by a join on a digest of the
+    text, so neither missing nor repeated ids matter.
+    """
+    spans = personal_spans(F.col("text"))
+    held = saved(docs.select("text", spans.alias("spans")).where(F.size("spans") > 0)
+                 .withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    near = saved(_context_terms(held), "value-contexts")
+    reveal = saved(revealing_terms(docs, near, generalise_at, remove_at), "revealing-terms")
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    marks = (docs.select(F.md5("text").alias("digest"), F.explode(words).alias("word"))
+             .join(reveal, F.lower("word") == F.col("term")).groupBy("digest")
+             .agg(F.map_from_entries(F.collect_set(F.struct("word", "mark"))).alias("marks")))
+    # words hold letters only, so they stand for themselves in a pattern
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys("marks"), "|"), F.lit(r")(?!\p{L})"))
+    terms = F.transform(_located(F.col("text"), pattern), lambda match: F.struct(
+        match["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), match["end"].alias("end"), F.lit(TERM).alias("kind"),
+        F.element_at("marks", match["value"]).alias("value")))
+    outside = F.filter(F.coalesce(terms, F.array().cast(SPANS)), lambda t: ~F.exists(
+        "spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return (docs.withColumn("digest", F.md5("text")).join(saved(marks, "terms-of-texts"), "digest", "left")
+            .withColumn("spans", spans).withColumn("terms", outside).drop("digest", "marks"))
 
 
 def find_private_data(docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.95) -> DataFrame:
     """The places of personal data and of revealing terms in every text.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns for every row ``doc_id``, ``spans``
-    (personal data) and ``terms`` (terms near a value that disclose it, outside all
-    spans): arrays of (start, rank, end, kind, value), by start, in code points with the
-    end exclusive.  A term's ``value`` is the mark that replaces it.  Null texts have
-    neither.  Rows that repeat a ``doc_id`` share their terms.
+    (personal data) and ``terms`` (all occurrences of terms that disclose a value, outside
+    all spans): arrays of (start, rank, end, kind, value), by start, in code points with
+    the end exclusive.  A term's ``value`` is the mark that replaces it.  Null texts have
+    neither.
     """
-    docs = docs.select("doc_id", "text")
-    found = docs.withColumn("spans", personal_spans(F.col("text")))
-    held = saved(found.select("doc_id", "spans", F.when(F.size("spans") > 0, F.col("text")).alias("text")), "personal-data")
-    near = saved(_context_terms(held), "value-contexts")
-    reveal = revealing_terms(docs, near, generalise_at, remove_at)
-    mark = F.when(F.col("goes"), F.lit("")).otherwise(F.concat(F.lit("["), "kind", F.lit("]")))
-    term = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit(TERM).alias("kind"), "value")
-    terms = (near.join(reveal, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.min(mark).alias("value"))
-             .groupBy("doc_id").agg(F.collect_list(term).alias("terms")))
-    outside = F.filter(F.coalesce("terms", F.array().cast(SPANS)), lambda t: ~F.exists(
-        "spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return held.select("doc_id", "spans").join(terms, "doc_id", "left").select("doc_id", "spans", F.array_sort(outside).alias("terms"))
+    return _located_data(docs.select("doc_id", "text"), generalise_at, remove_at)
 
 
 def sanitised(text: Column, spans: Column) -> Column:
@@ -173,11 +189,9 @@ def sanitised(text: Column, spans: Column) -> Column:
 
 def remove_private_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and revealing terms replaced in ``text``; all columns and rows stay."""
-    found = find_private_data(docs).where("size(spans) + size(terms) > 0").select(
-        F.col("doc_id").alias("found_in"), F.array_sort(F.concat("spans", "terms")).alias("found_spans")).dropDuplicates(["found_in"])
-    clean = F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(sanitised(F.col("text"), F.col("found_spans")))
-    joined = docs.join(saved(found, "private-spans"), F.col("doc_id") == F.col("found_in"), "left")
-    return joined.withColumn("text", clean).select(*docs.columns)
+    found = _located_data(docs).withColumn("found", F.array_sort(F.concat("spans", "terms")))
+    clean = F.when(F.size("found") > 0, sanitised(F.col("text"), F.col("found"))).otherwise(F.col("text"))
+    return found.withColumn("text", clean).select(*docs.columns)
 
 
 def _listed(spans: Column) -> Column:

@@ -164,6 +164,16 @@ def test_terms_that_reveal_a_value_go(spark):
     assert clean[5] == rows[5][1]
 
 
+def test_revealing_terms_go_everywhere(spark):
+    # invented name and address
+    fillers = ["quiet river stones", "green market lamps", "seven paper boats", "cold winter roads"]
+    near = [f"{filler} speak Zanzifer boss@corp.test today {filler}" for filler in fillers]
+    rows = list(enumerate([*near, "Zanzifer left; ZANZIFER, not Zanziferous. " + "so it went on " * 20, *(f"{f} speak today {f}" for f in fillers * 50)]))
+    clean = {r.doc_id: r.text for r in private_data.remove_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[4].startswith("[email] left; [email], not Zanziferous. so it went on")
+    assert clean[0] == "quiet river stones speak [email] [email] today quiet river stones"
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, rng.choice(["b", "a", "a", "a", None, "c"]), passage(0, rng.randint(0, 300)) or None) for i in range(1500)]
