@@ -69,7 +69,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                block_words: int = 16, shards: int = 4096, shard_words: int = 2000, seed: int = 1) -> DataFrame:
+                block_words: int = 16, shards: int = 4096, shard_words: int = 2000, seed: int = 1, kept: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document a mix of the sources takes.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``.  Returns for every row ``doc_id``,
@@ -79,9 +79,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     same input and ``seed`` always give the same mix.  Null is a source of its own.
 
     All sources together have about ``shards`` shards of at least ``shard_words`` words, in
-    proportion to their sizes.
+    proportion to their sizes.  The result also has the columns ``kept`` of ``docs``.
     """
-    sizes = saved(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")), "document-sizes")
+    sizes = saved(docs.select(*kept, "doc_id", "source", n_words(F.col("text")).alias("size")), "document-sizes")
     targets = source_targets(sizes, weights, share, most).withColumn("all", F.lit(0))
     blocks = F.round(F.sum("target").over(Window.partitionBy("all")) / block_words).cast("long")
     quotas = apportion(targets.withColumn("seats", blocks), ["all"], "number", "target", "seats")
@@ -97,14 +97,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     budgets = saved(shard_sizes.join(shard_quotas, ["number", "shard"])
                     .select("number", "shard", "shard_size", (F.col("quota") * block_words).alias("budget")), "shard-budgets")
 
-    before = (Window.partitionBy("number", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    before = (Window.partitionBy("number", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", *kept)
               .rowsBetween(Window.unboundedPreceding, -1))
     start = F.coalesce(F.sum("size").over(before), F.lit(0))
     rounds = F.floor(F.col("budget") / F.col("shard_size"))
     last = F.greatest(F.lit(0), F.least(F.col("size"), F.col("budget") - rounds * F.col("shard_size") - F.col("start")))
     taken = F.least(rounds * F.col("size") + last, F.floor(most * F.col("size")))
     return (dealt.withColumn("start", start).join(budgets, ["number", "shard"], "left")
-            .select("doc_id", "source", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken")))
+            .select(*kept, "doc_id", "source", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken")))
 
 
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
@@ -112,15 +112,17 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
 
     A document that is taken once stands once with its whole text, a repeated one has a
     row for each ``round``, and the last round of a document that is taken in part holds
-    its first words.  All other columns stay.  ``doc_id`` is unique in ``docs``.
+    its first words.  All other columns stay.  Rows may lack a ``doc_id`` or share one.
     """
-    mix = mix_sources(docs, **options).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), "size", "taken")
+    columns = docs.columns
+    docs = saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    mix = mix_sources(docs, **options, kept=("row",)).where("taken > 0").select("row", "size", "taken")
     words = F.least(F.col("size"), F.col("taken") - (F.col("round") - 1) * F.col("size")).cast("int")
     first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, words), " ")
-    return (docs.join(mix, F.col("doc_id") == F.col("mixed_id"))
+    return (docs.join(mix, "row")
             .withColumn("round", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
             .withColumn("text", F.when(words < F.col("size"), first).otherwise(F.col("text")))
-            .select(*docs.columns, "round"))
+            .select(*columns, "round"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

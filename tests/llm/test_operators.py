@@ -174,6 +174,17 @@ def test_revealing_terms_go_everywhere(spark):
     assert clean[0] == "quiet river stones speak [email] [email] today quiet river stones"
 
 
+def test_rows_without_own_id_are_cleaned_and_mixed(spark):
+    # invented addresses
+    rows = [(None, "write to a@b.test", "s"), (None, "or to long.name@c.test now", "s"), (7, "first x@y.test", "s"), (7, "a much longer one, z@w.test", "s"),
+            (7, "first x@y.test", "s")]
+    clean = private_data.remove_private_data(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    expected = ["a much longer one, [email]", "first [email]", "first [email]", "or to [email] now", "write to [email]"]
+    assert sorted(r.text for r in clean.collect()) == expected
+    mixed = source_mix.mixed_texts(clean, share=1.0, most=1.0, block_words=1).collect()
+    assert sorted(r.text for r in mixed) == expected
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, rng.choice(["b", "a", "a", "a", None, "c"]), passage(0, rng.randint(0, 300)) or None) for i in range(1500)]
