@@ -176,9 +176,9 @@ class Page:
         _blocks(self.main, removed, parts)
         return " ".join("".join(parts).split())
 
-    def opening(self) -> int:
-        """A hash of the page's first words, which copies of a page share."""
-        return xxhash.xxh3_64_intdigest(self.text()[:60]) - (1 << 63)
+    def content(self) -> int:
+        """A hash of the page's whole main text, which copies of a page share."""
+        return xxhash.xxh3_64_intdigest(self.text()) - (1 << 63)
 
 
 def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1) -> DataFrame:
@@ -190,7 +190,7 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1)
     articles is read from them alone.
 
     Subtrees go if they occur on at least ``least_pages`` and ``least_share`` of the
-    host's pages, counting pages that begin alike once, since copies of an article are
+    host's pages, counting pages of the same text once, since copies of an article are
     no template.  So a host has no more template parts than 1 / least_share times the
     subtrees of a page.  Null or broken urls share one host; null pages have no text.
     """
@@ -199,18 +199,18 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1)
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, openings, hashes = [], [], []
+            hosts, contents, hashes = [], [], []
             for name, source in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
                 page = Page(source)
                 found = {None, *page.hashes.values()}
                 hosts.extend([name] * len(found))
-                openings.extend([page.opening()] * len(found))
+                contents.extend([page.content()] * len(found))
                 hashes.extend(found)
-            yield pa.record_batch({"host": pa.array(hosts, pa.string()), "opening": pa.array(openings, pa.int64()),
+            yield pa.record_batch({"host": pa.array(hosts, pa.string()), "content": pa.array(contents, pa.int64()),
                                    "hash": pa.array(hashes, pa.int64())})
 
     # the rows without a hash count the pages of a host
-    counts = saved(pages.select("host", "html").mapInArrow(subtrees, "host string, opening long, hash long").distinct()
+    counts = saved(pages.select("host", "html").mapInArrow(subtrees, "host string, content long, hash long").distinct()
                    .groupBy("host", "hash").agg(F.count("*").alias("n")), "subtree-counts")
     totals = counts.where("hash is null").select("host", F.col("n").alias("total"))
     templates = saved(counts.where(F.col("hash").isNotNull() & (F.col("n") >= least_pages)).join(totals, "host")

@@ -220,6 +220,15 @@ def test_page_text(spark):
     assert got == {i: f"Title {i} Fish & chips {i} end {i} line" for i in range(12)} | {20: "", 21: "", 22: "Own <text>"}
 
 
+def test_long_menu_goes_from_all_pages(spark):
+    menu = "<div>" + " ".join(f"Section{i}" for i in range(30)) + "</div>"
+    rows = [(i, f"http://a.test/{i}", f"<body>{menu}<div><p>Own text {i}</p></div>") for i in range(8)]
+    # copies of one page are no template, whatever their ids
+    rows += [(None, "http://b.test/1", "<body><div>One text</div>")] * 8
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r.text for r in got) == ["One text"] * 8 + [f"Own text {i}" for i in range(8)]
+
+
 def test_top_inner_products(spark):
     rng = random.Random(2)
     vectors = {i: [rng.randint(-900, 900) for _ in range(9)] for i in range(300)} | {i: [5] * 9 for i in range(300, 330)} | {330: [0] * 9}
