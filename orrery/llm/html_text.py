@@ -181,7 +181,7 @@ class Page:
         return xxhash.xxh3_64_intdigest(self.text()) - (1 << 63)
 
 
-def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1) -> DataFrame:
+def main_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     """The main text of every page.
 
     ``pages`` has ``page_id``, ``url`` and ``html``.  Returns these ids with ``text``:
@@ -189,33 +189,28 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1)
     joined by one blank in page order, empty if nothing is left.  A page that declares
     articles is read from them alone.
 
-    Subtrees go if they occur on at least ``least_pages`` and ``least_share`` of the
-    host's pages, counting pages of the same text once, since copies of an article are
-    no template.  So a host has no more template parts than 1 / least_share times the
-    subtrees of a page.  Null or broken urls share one host; null pages have no text.
+    Subtrees go if they occur on at least ``least_pages`` pages of the host, however many
+    it has, counting pages of the same text once, since copies of an article are no
+    template.  Null or broken urls share one host; null pages have no text.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, contents, hashes = [], [], []
-            for name, source in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                page = Page(source)
-                found = {None, *page.hashes.values()}
-                hosts.extend([name] * len(found))
-                contents.extend([page.content()] * len(found))
-                hashes.extend(found)
-            yield pa.record_batch({"host": pa.array(hosts, pa.string()), "content": pa.array(contents, pa.int64()),
-                                   "hash": pa.array(hashes, pa.int64())})
-
-    # the rows without a hash count the pages of a host
-    counts = saved(pages.select("host", "html").mapInArrow(subtrees, "host string, content long, hash long").distinct()
-                   .groupBy("host", "hash").agg(F.count("*").alias("n")), "subtree-counts")
-    totals = counts.where("hash is null").select("host", F.col("n").alias("total"))
-    templates = saved(counts.where(F.col("hash").isNotNull() & (F.col("n") >= least_pages)).join(totals, "host")
-                      .where(F.col("n") >= least_share * F.col("total"))
-                      .groupBy("host").agg(F.collect_set("hash").alias("templates")), "site-templates")
+            parsed = [Page(source) for source in batch["html"].to_pylist()]
+            yield pa.record_batch({"host": batch["host"], "digest": batch["digest"],
+                                   "content": pa.array([page.content() for page in parsed], pa.int64()),
+                                   "hashes": pa.array([list(set(page.hashes.values())) for page in parsed], pa.list_(pa.int64()))})
+
+    # equal pages of a host have equal templates, so a page is known by its host and a digest
+    pages = pages.withColumn("digest", F.unhex(F.md5("html")))
+    parts = saved(pages.select("host", "html", "digest").mapInArrow(
+        subtrees, "host string, digest binary, content long, hashes array<long>"), "page-subtrees")
+    templates = saved(parts.select("host", "content", F.explode("hashes").alias("hash")).distinct()
+                      .groupBy("host", "hash").count().where(F.col("count") >= least_pages).select("host", "hash"), "site-templates")
+    found = saved(parts.select("host", "digest", F.explode("hashes").alias("hash")).join(templates, ["host", "hash"])
+                  .groupBy("host", "digest").agg(F.collect_set("hash").alias("templates")), "page-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,7 +219,7 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.1)
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "templates").mapInArrow(
+    return pages.join(found, ["host", "digest"], "left").select("page_id", "url", "html", "templates").mapInArrow(
         extract, f"page_id {id_type}, url string, text string")
 
 

@@ -229,6 +229,13 @@ def test_long_menu_goes_from_all_pages(spark):
     assert sorted(r.text for r in got) == ["One text"] * 8 + [f"Own text {i}" for i in range(8)]
 
 
+def test_template_of_few_pages_goes_from_large_hosts(spark):
+    notice = "<div>Read the rules of this section</div>"
+    rows = [(i, "http://a.test", f"<body>{notice if i < 9 else ''}<div>Own text {i}</div>") for i in range(300)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Own text {i}" for i in range(300)}
+
+
 def test_top_inner_products(spark):
     rng = random.Random(2)
     vectors = {i: [rng.randint(-900, 900) for _ in range(9)] for i in range(300)} | {i: [5] * 9 for i in range(300, 330)} | {330: [0] * 9}
