@@ -6,9 +6,9 @@ sets reaches a threshold.
 1. Equal sets collapse to one representative.
 2. Each of ``trees`` independent trees sends a representative to the child that a
    minwise token of its set selects.  Nodes with more than ``node_size`` members
-   branch again: the node picks another minwise position, and a member goes to
-   the child of its token there.  Similar sets share most minwise tokens, so they
-   stay together in at least one tree with a probability close to one.
+   branch again: the node picks two more minwise positions, and a member goes
+   to the child of its token at each.  Similar sets share most minwise tokens, so
+   they stay together in at least one tree with a probability close to one.
 3. Small nodes are compared exhaustively on minwise signatures, with a margin
    below the threshold.  Nodes of lookalikes that no token splits are compared
    in pairs of blocks.  Every node reports one link per member at most.
@@ -84,9 +84,9 @@ def _features(docs: DataFrame, width: int, trees: int) -> DataFrame:
         of_texts, "doc_id long, n_shingles long, fingerprint long, roots array<long>, signature binary")
 
 
-def _child(node: Column) -> Column:
+def _child(node: Column, branch: int) -> Column:
     """The child node that a member's token at the position picked by the node selects."""
-    place = F.pmod(F.xxhash64(node), F.lit(SIGNATURE)).cast("int") + 1
+    place = F.pmod(F.xxhash64(node, F.lit(branch)), F.lit(SIGNATURE)).cast("int") + 1
     return F.xxhash64(node, place, F.col("signature").substr(place, F.lit(1)))
 
 
@@ -104,7 +104,8 @@ def _nodes(sets: DataFrame, node_size: int) -> DataFrame:
         if last or large.isEmpty():
             break
         level = saved(large.join(sets.select("doc_id", "signature"), "doc_id")
-                      .select("doc_id", _child(F.col("node")).alias("node")), "tree-level")
+                      .select("doc_id", F.explode(F.array(_child(F.col("node"), 0), _child(F.col("node"), 1))).alias("node"))
+                      .distinct(), "tree-level")
     found = leaves[0]
     for leaf in leaves[1:]:
         found = found.unionByName(leaf)

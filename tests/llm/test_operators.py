@@ -79,6 +79,20 @@ def test_near_duplicates(docs):
             i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_alike_members_of_crowded_nodes_meet(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(2000):
+        own = rng.choices((1, 2), k=near_dedup.SIGNATURE)
+        other = [token if rng.random() < 0.8 else 3 - token for token in own]
+        rows += [(2 * i, [0] * 8, bytearray(own)), (2 * i + 1, [0] * 8, bytearray(other))]
+    sets = spark.createDataFrame(rows, "doc_id long, roots array<long>, signature binary")
+    # every node stays crowded through all splits
+    nodes = near_dedup._nodes(sets, 64).select("node", "doc_id", F.floor(F.col("doc_id") / 2).alias("pair"))
+    met = nodes.groupBy("node", "pair").agg(F.count_distinct("doc_id").alias("n")).where("n = 2").select("pair").distinct().count()
+    assert met == 2000
+
+
 def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 90), (90, 95), (7, 7)]
     got = {r.doc_id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
