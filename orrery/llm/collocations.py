@@ -29,13 +29,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.llm.tables import saved
-from orrery.llm.words import Windows, text_bytes, word_hashes
+from orrery.llm.words import Windows, text_bytes
 from orrery.sources.tables import read_table
 
-#: Stands between pieces of text; this byte occurs in no UTF-8 text.
-BREAK = b"\xff"
-#: Maps A-Z to a-z and the characters that end a piece to BREAK.
-PIECES = bytes(c + 32 if 65 <= c <= 90 else 255 if chr(c) in ".,;:!?\n\x0b\x0c\r" else c for c in range(256))
+#: Stands for the characters that end a piece; this byte occurs in no UTF-8 text.
+BREAK = 255
+#: Maps A-Z to a-z, tabs to blanks, and the characters that end a piece to BREAK.
+PIECES = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else BREAK if chr(c) in ".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 #: Words in the longest phrases.
 LONGEST = 3
 UNKNOWN_LANGUAGE = "und"
@@ -45,17 +45,20 @@ def _language_key(language: str | None) -> np.uint64:
     return np.uint64(xxhash.xxh3_64_intdigest(UNKNOWN_LANGUAGE if language is None else language))
 
 
-def _words(text: bytes) -> list[bytes]:
-    """The words of a text with a BREAK between pieces."""
-    return text.translate(PIECES).replace(BREAK, b" \xff ").split()
-
-
 class _Runs:
     """Keys of word runs; the last two bits of a key tell the number of words."""
 
     def __init__(self):
         self.windows = Windows()
 
+    def words(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, start, end and number of the piece of each word; ``text`` is mapped by PIECES."""
+        data = np.frombuffer(text, np.uint8)
+        ends_piece = data == BREAK
+        edges = np.flatnonzero(np.diff(np.r_[True, (data == 32) | ends_piece, True]))
+        starts, ends = edges[::2], edges[1::2]
+        return self.windows.of_bytes(data, starts, ends), starts, ends, np.cumsum(ends_piece)[starts]
+
     def keys(self, hashes: np.ndarray, length: int, language: np.ndarray | np.uint64) -> np.ndarray:
         """The key of the run of ``length`` words at every start."""
         own = self.windows.of(hashes, length) if length else np.zeros(1, np.uint64)
@@ -63,11 +66,9 @@ class _Runs:
 
     def of(self, text: bytes, language: np.uint64) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each length from one word on: the key of every start, and whether the run stays inside a piece."""
-        words = _words(text)
-        breaks = np.zeros(len(words) + 1, np.int64)
-        np.cumsum(np.fromiter((word == BREAK for word in words), bool, len(words)), out=breaks[1:])
-        hashes = word_hashes(words)
-        return [(self.keys(hashes, length, language), breaks[length:] == breaks[:-length]) for length in range(1, LONGEST + 1)]
+        hashes, _, _, pieces = self.words(text.translate(PIECES))
+        return [(self.keys(hashes, length, language), pieces[length - 1 :] == pieces[: max(0, len(pieces) - length + 1)])
+                for length in range(1, LONGEST + 1)]
 
 
 class _Known:
@@ -169,11 +170,12 @@ def _spelled_out(texts: DataFrame, phrases: DataFrame, max_bits: int) -> DataFra
             seen = keys if len(seen) > 4_000_000 else np.r_[seen, keys]
             rows, starts = np.concatenate(rows)[first], np.concatenate(starts)[first]
             order = np.argsort(rows, kind="stable")
-            phrases, at_row, words = [], -1, []
+            phrases, at_row = [], -1
             for row, start, key in zip(rows[order].tolist(), starts[order].tolist(), keys[order].tolist()):
                 if row != at_row:
-                    at_row, words = row, _words(texts_here[row])
-                phrases.append(b" ".join(words[start : start + (key & 3)]))
+                    at_row, text = row, texts_here[row].translate(PIECES)
+                    _, first_bytes, last_bytes, _ = runs_of.words(text)
+                phrases.append(b" ".join(text[first_bytes[start] : last_bytes[start + (key & 3) - 1]].split()))
             yield pa.record_batch({"key": keys[order].view(np.int64),
                                    "lang": pa.array([languages[row] for row in rows[order].tolist()], pa.string()).fill_null(UNKNOWN_LANGUAGE),
                                    "phrase": pa.array(phrases, pa.binary()).cast(pa.string())})
@@ -189,7 +191,7 @@ def _with_parts(phrases: DataFrame) -> DataFrame:
         for batch in batches:
             sizes = batch["key"].to_numpy() & 3
             own = np.fromiter(map(_language_key, batch["lang"].to_pylist()), np.uint64, len(sizes))
-            hashes = word_hashes(b" ".join(text_bytes(batch["phrase"])).split(b" ")) if len(sizes) else np.empty(0, np.uint64)
+            hashes = runs_of.words(b" ".join(text_bytes(batch["phrase"])))[0]
             start = np.cumsum(sizes) - sizes
             for k in range(1, LONGEST):
                 at = np.flatnonzero(sizes > k)

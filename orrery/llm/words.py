@@ -11,6 +11,7 @@ import xxhash
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:
@@ -45,3 +46,13 @@ class Windows:
         np.cumsum(hashes * self.powers[:n], out=sums[1:])
         mixed = (sums[width:] - sums[:-width]) * self.inverses[: n - width + 1]
         return mixed ^ (mixed >> np.uint64(31))
+
+    def of_bytes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One hash for each span of ``data``, an array of bytes; much faster than hashing words one by one."""
+        if len(data) > len(self.powers):
+            self._grow(2 * len(data))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * self.powers[: len(data)], out=sums[1:])
+        mixed = (sums[ends] - sums[starts]) * self.inverses[starts]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(_MULTIPLIER)
+        return mixed ^ (mixed >> np.uint64(29))
