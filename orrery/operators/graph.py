@@ -81,16 +81,28 @@ class SplitEdges:
         return spread.join(self.edges, ["src", "part"]).drop("part")
 
 
-def split_edges(edges: DataFrame, path: str, part_edges: int = PART_EDGES) -> SplitEdges:
-    """Write the edges ``(src, dst)`` under ``path`` so that the out-edges of a hub lie in several buckets."""
+def split_edges(edges: DataFrame, path: str, part_edges: int = PART_EDGES, degrees: DataFrame | None = None) -> SplitEdges:
+    """Write the distinct edges of ``(src, dst)`` under ``path`` so that the out-edges of a hub lie in several buckets.
+
+    ``degrees`` (src, n) saves a pass over the edges where their number per source, or a bound of it, is known.
+    """
     spark = edges.sparkSession
-    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > part_edges)
+    if degrees is None:
+        degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    degrees = degrees.where(F.col("n") > part_edges)
     _write(degrees.select("src", (F.floor(F.col("n") / part_edges) + 1).cast("int").alias("parts")), f"{path}/hubs")
     hubs = spark.read.schema("src bigint, parts int").parquet(f"{path}/hubs")
     part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
     parted = edges.select("src", "dst").join(hubs, "src", "left").select("src", part.alias("part"), "dst")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return SplitEdges(write_bucketed(parted.repartition(buckets, "src", "part"), f"{path}/by-source", ["src", "part"], buckets), hubs)
+    dealt = parted.repartition(buckets, "src", "part").dropDuplicates(["src", "part", "dst"])
+    return SplitEdges(write_bucketed(dealt, f"{path}/by-source", ["src", "part"], buckets), hubs)
+
+
+def split_adjacency(adjacency: DataFrame, path: str) -> SplitEdges:
+    """The distinct edges of an adjacency table, written once; the lengths of the lists bound the degrees."""
+    degrees = adjacency.groupBy(F.col("vertex_id").alias("src")).agg(F.sum(F.size("targets")).alias("n"))
+    return split_edges(edge_listings(adjacency).where("dst is not null"), path, degrees=degrees)
 
 
 def expand(frontier: DataFrame, edges: SplitEdges, tie: str, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -215,6 +227,51 @@ def nearest_seed_pairs(spark: SparkSession, edges: SplitEdges, seeds: DataFrame,
     return spark.read.parquet(path)
 
 
+def previous_vertices(edges: SplitEdges, labelled: DataFrame) -> DataFrame:
+    """``(vertex_id, label, depth, previous)`` of every vertex that a growth reached from another.
+
+    ``previous`` is the smallest vertex with an edge to it among those with the same label one hop
+    nearer to the seed.  Offers are aggregated per target before they meet the labels, so a hub
+    target is one row for each label and depth that points at it.
+    """
+    sources = labelled.select(F.col("vertex_id").alias("src"), "label", (F.col("depth") + 1).alias("depth"))
+    offers = (edges.follow(sources).groupBy(F.col("dst").alias("vertex_id"), "label", "depth")
+              .agg(F.min("src").alias("previous")))
+    return labelled.select("vertex_id", "label", "depth").join(offers, ["vertex_id", "label", "depth"])
+
+
+def seed_paths(spark: SparkSession, edges: SplitEdges, labelled: DataFrame, work: str) -> DataFrame:
+    """``(vertex_id, label, path)``: the vertices from the seed to each labelled vertex, both included.
+
+    Paths grow depth by depth: those of one depth are the paths one hop nearer with one more vertex, and
+    are written before the next depth starts.
+    """
+    deepest = labelled.agg(F.max("depth")).first()[0]
+    if deepest is None:
+        return labelled.select("vertex_id", "label", F.array("vertex_id").alias("path"))
+    links = f"{work}/previous"
+    previous_vertices(edges, labelled).write.mode("overwrite").partitionBy("depth").parquet(links)
+    _write(labelled.where("depth = 0").select("vertex_id", "label", F.array("vertex_id").alias("path")), f"{work}/paths/depth=0")
+    layout = spark.read.parquet(f"{work}/paths/depth=0").schema
+    for depth in range(1, deepest + 1):
+        nearer = spark.read.schema(layout).parquet(f"{work}/paths/depth={depth - 1}")
+        here = spark.read.parquet(f"{links}/depth={depth}").join(
+            nearer.select(F.col("vertex_id").alias("previous"), "path"), "previous")
+        _write(here.select("vertex_id", "label", F.array_append("path", F.col("vertex_id")).alias("path")), f"{work}/paths/depth={depth}")
+    return spark.read.schema(layout).parquet(*[f"{work}/paths/depth={depth}" for depth in range(deepest + 1)])
+
+
+def random_vertices(vertices: DataFrame, k: int, seed: int) -> DataFrame:
+    """``k`` distinct ids above 0 of ``vertex_id``, or all if there are fewer; every set of ``k`` is equally likely.
+
+    The ids with the smallest hashes are drawn, so a repeated id has no better chance and the same
+    ``seed`` gives the same draw however the rows lie.  Each task passes on ``k`` rows at most.
+    """
+    # A repeated id could fill a task's k rows, so ids are made distinct first.
+    distinct = vertices.where("vertex_id > 0").select("vertex_id").distinct()
+    return distinct.orderBy(F.xxhash64(F.lit(seed), "vertex_id"), "vertex_id").limit(k)
+
+
 def cluster_sizes(state: DataFrame, label: str = "label") -> DataFrame:
     """Vertices per label, including the -1 row of unreached vertices."""
     return state.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("size"))

@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orrery.operators.agreement import clustering_agreement
+from orrery.operators.exact import exact_means, exact_sums, merge_exact
 from orrery.operators.graph import write_bucketed
 from orrery.operators.kmeans import (
     KMeansRun,
@@ -33,6 +35,7 @@ from orrery.operators.nearest import (
 )
 from orrery.plans.observations import usable_points
 from orrery.session import shuffle_partitions, work_dir
+from orrery.sources.sinks import write_table
 from orrery.sources.tables import read_table
 
 DEFAULT_SET = "grid_100"
@@ -311,11 +314,32 @@ def boundary_points(spark: SparkSession, folder: str, set_name: str = DEFAULT_SE
 
 def cluster_counts_by_day(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET) -> DataFrame:
     """Readings per nearest centroid and UTC measurement day."""
-    cs = load_centroids(spark, folder, set_name)
-    pts = load_points(spark, folder, ("event_time",))
+    return assigned_by_day(spark, folder, set_name).groupBy("day", "cid").agg(F.count(F.lit(1)).alias("n"))
+
+
+def assigned_by_day(spark: SparkSession, folder: str, set_name: str) -> DataFrame:
+    """``(day, cid, x, y)`` of every usable reading: its UTC measurement day and nearest centroid."""
     day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).cast("int"))
-    return (assign_nearest(pts, cs).groupBy(day.alias("day"), "cid")
-            .agg(F.count(F.lit(1)).alias("n")))
+    assigned = assign_nearest(load_points(spark, folder, ("event_time",)), load_centroids(spark, folder, set_name))
+    return assigned.select(day.alias("day"), "cid", "x", "y")
+
+
+def rolling_cluster_means(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET, days: int = 7) -> DataFrame:
+    """The mean position of each cluster's readings over the last ``days`` days, for every day with readings.
+
+    Equal to the last bit in every run: the readings of a day are added up exactly, once, and a
+    window adds the sums of its days.
+    """
+    daily = exact_sums(assigned_by_day(spark, folder, set_name), ["day", "cid"], ["x", "y"])
+    path = work_dir(spark, "daily-sums")
+    write_table(daily, path)
+    daily = spark.read.parquet(path)
+    reached = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    windows = (daily.withColumn("ahead", reached).withColumn("day", F.date_add("day", F.col("ahead"))).drop("ahead")
+               .join(daily.select("day").distinct(), "day", "left_semi"))
+    means = exact_means(merge_exact(windows, ["day", "cid"]), ["day", "cid"])
+    axis = {name: F.max(F.when(F.col("name") == name, F.col("mean"))).alias(f"mean_{name}") for name in ("x", "y")}
+    return means.groupBy("day", "cid").agg(F.max("n").alias("n"), *axis.values())
 
 
 def assignment_moves_by_step(spark: SparkSession, folder: str, set_name: str = DEFAULT_SET,
@@ -388,6 +412,28 @@ def final_assignments(spark: SparkSession, folder: str, set_name: str = DEFAULT_
     return assign_nearest(load_points(spark, folder), run.final).select("obs_id", "cid", "dist")
 
 
+def start_set_agreement(spark: SparkSession, folder: str, steps: int = DEFAULT_STEPS) -> DataFrame:
+    """Whether different starts lead to the same clusters: the agreement of the final clusterings of every two start sets.
+
+    Null where there are fewer than two readings to compare.
+    """
+    sets = load_all_centroid_sets(spark, folder)
+    names = spark.createDataFrame(list(enumerate(sets)), "i int, name string")
+    points = _persisted(load_points(spark, folder))
+    try:
+        if len(points.head(2)) == 2:
+            finals = [run.final for run in lockstep_runs(points, list(sets.values()), steps)]
+            clusters = points.select(nearest_in_sets(F.col("x"), F.col("y"), finals)["cids"].alias("clusters"))
+            found = [tuple(row) for row in clustering_agreement(clusters).collect()]
+        else:
+            found = []
+    finally:
+        points.unpersist()
+    agreement = spark.createDataFrame(found, "a int, b int, agreement double")
+    left, right = (names.select(F.col("i").alias(i), F.col("name").alias(name)) for i, name in (("a", "set_a"), ("b", "set_b")))
+    return left.join(right, F.col("a") < F.col("b")).join(agreement, ["a", "b"], "left").select("set_a", "set_b", "agreement")
+
+
 def best_start_set(spark: SparkSession, folder: str, steps: int = DEFAULT_STEPS) -> DataFrame:
     """Run the fixed-length k-means from every start set and compare final objectives."""
     sets = load_all_centroid_sets(spark, folder)

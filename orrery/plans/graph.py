@@ -23,7 +23,8 @@ from orrery.operators.graph import (
     edge_listings,
     grow_labels,
     nearest_seed_pairs,
-    split_edges,
+    seed_paths,
+    split_adjacency,
 )
 from orrery.operators.sketches import heavy_hitters
 from orrery.session import work_dir
@@ -45,10 +46,7 @@ class TypedGraph:
         self.spark = spark
         self.work = work
         self.adjacency = adjacency
-        self.listings = edge_listings(adjacency)
-        edges_path = f"{work}/edges"
-        distinct_edges(self.listings).write.mode("overwrite").parquet(edges_path)
-        self.edges = split_edges(spark.read.parquet(edges_path), f"{work}/split")
+        self.edges = split_adjacency(adjacency, f"{work}/split")
         self.declared = bucketed_vertices(declared_vertices(adjacency), f"{work}/declared")
 
 
@@ -155,6 +153,15 @@ def tied_vertices(spark: SparkSession, folder: str, start: str = "main",
             .where(F.col("seeds") >= 2))
 
 
+def nearest_seed_paths(spark: SparkSession, folder: str, start: str = "main", rounds: int = BFS_ROUNDS) -> DataFrame:
+    """The route from the nearest seed to every vertex that the breadth-first partition reaches.
+
+    Of several shortest routes, the one whose last stop has the smallest id is taken, and so on back to the seed.
+    """
+    g = load_graph(spark, folder, "seed-paths")
+    return seed_paths(spark, g.edges, bfs_labels(g, start_set(spark, folder, start), rounds).labelled, g.work)
+
+
 def label_partition(spark: SparkSession, folder: str, start: str = "main",
                     rounds: int = LABEL_ROUNDS) -> DataFrame:
     """Six rounds of largest-label propagation from the seeds along directed edges."""

@@ -17,12 +17,14 @@ session's checkpoint folder).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.text import paren_pair, paren_size, plain_pair, tab_size
-from orrery.operators.graph import SplitEdges, cluster_sizes, edge_listings, grow_labels, split_edges, write_bucketed
+from orrery.operators.graph import SplitEdges, cluster_sizes, edge_listings, grow_labels, random_vertices, split_edges, write_bucketed
 from orrery.operators.kmeans import kmeans_run, kmeans_step, kmeans_step_combined, merge_partials
 from orrery.operators.nearest import CentroidSet
 from orrery.plans.clustering import centroid_frame
@@ -31,11 +33,10 @@ from orrery.sources.lines import (
     ACCEPTED,
     BLANK,
     REJECTED,
-    accepted_adjacency,
     centroid_lists,
+    classify_graph_lines,
     classify_point_lines,
     first_lines,
-    rejected_adjacency,
 )
 from orrery.sources.sinks import committed_rounds, is_committed, numbered, write_lines, write_table
 from orrery.sources.tables import read_table
@@ -209,10 +210,14 @@ class LineGraph:
         def missing(name: str) -> bool:
             return not (resume and is_committed(spark, f"{out}/{name}"))
 
-        if missing("rejects"):
-            write_table(rejected_adjacency(lines), f"{out}/rejects")
-        if missing("accepted"):
-            write_table(accepted_adjacency(lines), f"{out}/accepted")
+        if missing("rejects") or missing("accepted"):
+            parsed = (classify_graph_lines(lines).where(F.col("kind") != BLANK)
+                      .withColumn("line", F.when(F.col("kind") == REJECTED, F.col("line")))
+                      .persist(StorageLevel.MEMORY_AND_DISK))
+            write_table(parsed.where(F.col("kind") == REJECTED).select("file_name", "line_no", "line"), f"{out}/rejects")
+            write_table(parsed.where(F.col("kind") == ACCEPTED).select("file_name", "line_no", "vertex_id", "targets"),
+                        f"{out}/accepted")
+            parsed.unpersist()
         self.accepted = spark.read.parquet(f"{out}/accepted")
         if missing("edges"):
             write_table(edge_listings(self.accepted).distinct(), f"{out}/edges")
@@ -282,7 +287,8 @@ def bfs_text_files(spark: SparkSession, path: str, out_dir: str | None = None, r
 
 
 def bfs_on_lines(lines: DataFrame, out: str, rounds: int = 8, seeds_per_file: int = 10,
-                 max_new_rounds: int | None = None) -> DataFrame:
+                 max_new_rounds: int | None = None,
+                 choose: Callable[[LineGraph], DataFrame] | None = None) -> DataFrame:
     """Breadth-first partition of raw adjacency files with one committed snapshot per round.
 
     The vertex state after round r (round 0: seeds only) is saved as the
@@ -290,6 +296,7 @@ def bfs_on_lines(lines: DataFrame, out: str, rounds: int = 8, seeds_per_file: in
     that round, next to the neighbour lists in ``{out}/vertices``; read it
     with :func:`round_state`.  On start the job resumes after the highest
     round whose folders 0..r are all committed; a half-written one is redone.
+    ``choose`` picks other seeds than the first vertices of every file.
     Returns the cluster sizes once all rounds are done (written as
     ``label<TAB>size`` lines ordered by label).
     """
@@ -318,7 +325,7 @@ def bfs_on_lines(lines: DataFrame, out: str, rounds: int = 8, seeds_per_file: in
             grow_labels(spark, g.split(), None, rounds, "min", f"{out}/grow-{last}",
                         initial=snap, start_round=last + 1, on_round=save)
         else:
-            seeds = g.seeds(seeds_per_file).where(F.col("vertex_id") > 0)
+            seeds = (choose(g) if choose else g.seeds(seeds_per_file)).where(F.col("vertex_id") > 0)
             grow_labels(spark, g.split(), seeds, rounds, "min", f"{out}/grow", on_round=save)
     except Stop:
         return spark.createDataFrame([], "label bigint, size bigint")
@@ -343,6 +350,19 @@ def bfs_partition_resume(spark: SparkSession, folder: str, rounds: int = 8, seed
     return bfs_partition_resumable(spark, folder, rounds, seeds_per_file, out)
 
 
+def random_seed_partition_job(spark: SparkSession, folder: str, k: int = 10, seed: int = 0, rounds: int = 8,
+                              out_dir: str | None = None) -> DataFrame:
+    """Raw adjacency lines to the breadth-first partition from ``k`` randomly drawn vertices.
+
+    Returns every declared or reached vertex with its label and depth.  The sizes and the
+    quarantine are written as by :func:`bfs_on_lines`.
+    """
+    out = out_dir or work_dir(spark, "random-seeds")
+    bfs_on_lines(read_table(spark, folder, "graph_lines"), out, rounds,
+                 choose=lambda g: random_vertices(g.vertices, k, seed))
+    return round_state(spark, out, rounds).select("vertex_id", "label", "depth")
+
+
 def label_partition_job(spark: SparkSession, folder: str, rounds: int = 6, seeds_per_file: int = 5,
                         out_dir: str | None = None) -> DataFrame:
     """The largest-label partition of a folder's line table; see :func:`labels_on_lines`."""
@@ -350,6 +370,15 @@ def label_partition_job(spark: SparkSession, folder: str, rounds: int = 6, seeds
                            rounds, seeds_per_file)
 
 
+def _labels_of(g: LineGraph, out: str, rounds: int, seeds_per_file: int) -> DataFrame:
+    """``(vertex_id, label)`` of every declared vertex under largest-label growth, -1 where nothing arrives."""
+    declared = g.vertices.select("vertex_id")
+    growth = grow_labels(g.spark, g.split(), g.seeds(seeds_per_file), rounds, "max", f"{out}/grow",
+                         allowed=declared)
+    return (declared.join(growth.labelled.select("vertex_id", "label"), "vertex_id", "left")
+            .select("vertex_id", F.coalesce("label", F.lit(-1)).cast("bigint").alias("label")))
+
+
 def labels_on_lines(lines: DataFrame, out: str, rounds: int = 6, seeds_per_file: int = 5) -> DataFrame:
     """Raw adjacency lines to largest-label cluster sizes (first five vertices of each file seed).
 
@@ -357,18 +386,41 @@ def labels_on_lines(lines: DataFrame, out: str, rounds: int = 6, seeds_per_file:
     ``(label,size)`` lines.
     """
     spark = lines.sparkSession
-    g = LineGraph(lines, out)
-    declared = g.vertices.select("vertex_id")
-    growth = grow_labels(spark, g.split(), g.seeds(seeds_per_file), rounds, "max", f"{out}/grow",
-                         allowed=declared)
-    state = (declared.join(growth.labelled.select("vertex_id", "label"), "vertex_id", "left")
-             .select("vertex_id", F.coalesce("label", F.lit(-1)).cast("bigint").alias("label")))
+    state = _labels_of(LineGraph(lines, out), out, rounds, seeds_per_file)
     write_table(cluster_sizes(state), f"{out}/sizes")
     result = spark.read.parquet(f"{out}/sizes")
     write_lines(result, paren_size(F.col("label"), F.col("size")), f"{out}/sizes.txt")
     return result
 
 
+def split_graph_files(spark: SparkSession, path: str, out_dir: str | None = None, rounds: int = 6, seeds_per_file: int = 5,
+                      file_vertices: int = 1_000_000) -> DataFrame:
+    """Split the graph of adjacency text files into one folder of such files for each cluster.
+
+    Clusters are those of :func:`labels_on_lines`.  ``{out}/clusters/label=L`` holds a line
+    ``id,n1,n2,...`` for each vertex with label L, with its neighbours in the same cluster; a
+    cluster is dealt to one task for about every ``file_vertices`` vertices, and no file has more lines.
+    Returns for every declared vertex its ``label`` and its neighbours ``inside`` and ``outside`` the cluster.
+    """
+    out = out_dir or work_dir(spark, "split-graph")
+    g = LineGraph(read_text_lines(spark, path), out)
+    write_table(_labels_of(g, out, rounds, seeds_per_file), f"{out}/labels")
+    labels = spark.read.parquet(f"{out}/labels")
+    ends = (g.edges.join(labels.select(F.col("vertex_id").alias("dst"), F.col("label").alias("other")), "dst", "left")
+            .groupBy(F.col("src").alias("vertex_id"), "other").agg(F.collect_list("dst").alias("ids")))
+    own = F.col("other").eqNullSafe(F.col("label"))
+    sides = (labels.join(ends, "vertex_id", "left").groupBy("vertex_id", "label")
+             .agg(*(F.array_sort(F.flatten(F.collect_list(F.when(side, F.col("ids"))))).alias(name)
+                    for name, side in (("inside", own), ("outside", ~own)))))
+    write_table(sides, f"{out}/vertices-by-cluster")
+    result = spark.read.parquet(f"{out}/vertices-by-cluster")
+    files = cluster_sizes(labels).select("label", F.ceil(F.col("size") / file_vertices).cast("int").alias("files"))
+    line = F.array_join(F.concat(F.array("vertex_id"), F.col("inside")).cast("array<string>"), ",")
+    (result.join(files, "label").select("label", F.pmod(F.xxhash64("vertex_id"), "files").alias("file"), line.alias("value"))
+     .repartition("label", "file").select("label", "value").write.mode("overwrite").option("maxRecordsPerFile", file_vertices).partitionBy("label").text(f"{out}/clusters"))
+    return result
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _step_job_sql() -> str:
