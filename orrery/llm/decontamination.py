@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orrery.llm.tables import saved
 from orrery.llm.words import PLAIN, text_bytes
 from orrery.sources.tables import read_table
 
@@ -97,7 +99,12 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, part_cha
     ``part_chars`` characters.  The texts are searched once for each part and the
     findings combined; a usual set of benchmarks is one part.
     """
-    docs, spark = docs.select("doc_id", "text"), docs.sparkSession
+    docs, spark = docs.select("doc_id", "text", F.lit(0).cast("long").alias("row")), docs.sparkSession
+    parts = _item_parts(items, part_chars)
+    first, more = next(parts), next(parts, None)
+    if more is not None:
+        # the findings of several searches meet by row, since ids may be missing or repeated
+        docs = saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def searched(part: list[tuple]) -> DataFrame:
@@ -115,19 +122,16 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, part_cha
                     n_words.append(len(words))
                     hits.append(np.array(sorted(at), np.int32))
                     found.append(sorted(str(item) for item in items_here if item is not None))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": pa.array(n_words, pa.int64()),
+                yield pa.record_batch({"row": batch["row"], "doc_id": batch["doc_id"], "n_words": pa.array(n_words, pa.int64()),
                                        "hits": pa.array(hits, pa.list_(pa.int32())), "items": pa.array(found, pa.list_(pa.string()))})
 
-        return docs.mapInArrow(search, f"doc_id {id_type}, n_words long, hits array<int>, items array<string>")
+        return docs.mapInArrow(search, f"row long, doc_id {id_type}, n_words long, hits array<int>, items array<string>")
 
-    parts = [searched(part) for part in _item_parts(items, part_chars)]
-    if len(parts) == 1:
-        out = parts[0]
-    else:
-        out = parts[0]
-        for more in parts[1:]:
-            out = out.unionByName(more)
-        out = out.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
+    out = searched(first)
+    if more is not None:
+        for part in chain([more], parts):
+            out = out.unionByName(searched(part))
+        out = out.groupBy("row", "doc_id").agg(F.max("n_words").alias("n_words"),
                                         F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
                                         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     return out.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), "items")

@@ -10,19 +10,20 @@ sets reaches a threshold.
    to the child of its token at each.  Similar sets share most minwise tokens, so
    they stay together in at least one tree with a probability close to one.
 3. Small nodes are compared exhaustively on minwise signatures, with a margin
-   below the threshold.  Nodes of lookalikes that no token splits are compared
-   in pairs of blocks.  Every node reports one link per member at most.
+   below the threshold.  Nodes of lookalikes that no token splits are cut into
+   blocks that share some pivots.  Copies of one text are then connected, and only
+   members that are not meet all others.  Every part reports one link per member at most.
 4. The groups so found are compared again, now on the full shingle sets, and
    only links that reach the threshold join documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.llm.components import connected_components
@@ -34,6 +35,8 @@ SIGNATURE = 128
 #: Four standard errors of a similarity of 0.85 estimated from 128 minwise tokens, and a bit.
 MARGIN = 0.15
 MAX_DEPTH = 4
+#: Members of a large group that all others are compared with first.
+PIVOTS = 32
 
 
 class _Shingles:
@@ -112,18 +115,52 @@ def _nodes(sets: DataFrame, node_size: int) -> DataFrame:
     return found
 
 
-def _in_blocks(members: DataFrame, group: str, size: str, block_size: int) -> DataFrame:
-    """Deal groups out so that any two members meet in some part of at most two blocks.
+def _dealt(members: DataFrame, block_size: int) -> DataFrame:
+    """``doc_id`` and ``part`` of all members: groups of up to ``block_size`` members are one part.
 
-    A group of up to ``block_size`` members is one part.  A larger one is cut into
-    blocks by a hash of the id, with one part for each pair of blocks.
+    A larger group is cut into blocks, and some of its members, the pivots, join every block.
     """
-    blocks = F.ceil(F.col(size) / F.lit(block_size)).cast("int")
+    blocks = F.ceil(F.col("members") / F.lit(block_size)).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    return (members.withColumn("own", own).withColumn("other", other)
-            .withColumn("part", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
-            .drop("own", "other"))
+    first = Window.partitionBy("group").orderBy(F.xxhash64("doc_id"))
+    pivots = (members.where(F.col("members") > block_size).withColumn("place", F.row_number().over(first))
+              .where(F.col("place") <= PIVOTS).withColumn("own", own)
+              .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).where("block != own"))
+    return (members.withColumn("block", own).select("group", "doc_id", "block")
+            .unionByName(pivots.select("group", "doc_id", "block")).select("doc_id", F.xxhash64("group", "block").alias("part")))
+
+
+def _left_over(members: DataFrame, linked: DataFrame, block_size: int) -> DataFrame:
+    """Parts in which the members that pivots left apart meet all members of their group.
+
+    Most members of a large group are already ``linked`` to each other.  Only the others can still have
+    links that are not known, so their number decides how many parts there are.
+    """
+    crowded = saved(members.where(F.col("members") > block_size).join(linked, "doc_id", "left")
+                    .select("group", "doc_id", "members", F.coalesce("component", "doc_id").alias("component")), "crowded-groups")
+    main = (crowded.groupBy("group", "component").agg(F.count("*").alias("n"))
+            .groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n")))
+    rest = saved(crowded.join(main, "group").where("component != main").select("group", "doc_id", "members"), "members-apart")
+    number = rest.groupBy("group").agg(F.ceil(F.count("*") / F.lit(block_size)).cast("int").alias("rest_blocks"))
+    blocks = F.ceil(F.col("members") / F.lit(block_size)).cast("int")
+    deal = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    apart = rest.join(number, "group").select("group", "doc_id", deal(F.col("rest_blocks")).alias("own"), every(blocks).alias("other"))
+    others = crowded.join(number, "group").select("group", "doc_id", deal(blocks).alias("other"), every(F.col("rest_blocks")).alias("own"))
+    return apart.unionByName(others).select("doc_id", F.xxhash64("group", "own", "other").alias("part")).distinct()
+
+
+def _linked_groups(members: DataFrame, block_size: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Connected documents among the members of each ``group``: ``doc_id`` and ``component``.
+
+    ``members`` has ``group``, ``doc_id`` and the number of ``members`` of the group; ``compare`` links the
+    documents of each part.  Finds what comparing all pairs of a group would connect.
+    """
+    linked = connected_components(compare(_dealt(members, block_size)))
+    if members.where(F.col("members") > block_size).isEmpty():
+        return linked
+    more = compare(_left_over(members, linked, block_size))
+    return connected_components(more.unionByName(linked.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))))
 
 
 def _alike_in_node(threshold: float):
@@ -222,25 +259,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, trees:
     classes = saved(filled.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "shingle-classes")
     sets = filled.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
-    nodes = _in_blocks(_nodes(sets, node_size), "node", "members", node_size)
-    alike = map_groups(nodes.select("part", "doc_id").join(sets.select("doc_id", "signature"), "doc_id"),
-                       ["part"], _alike_in_node(percent / 100), "a long, b long")
-    groups = connected_components(alike.distinct())
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+    def alike(parts: DataFrame) -> DataFrame:
+        return map_groups(parts.join(sets.select("doc_id", "signature"), "doc_id"), ["part"], _alike_in_node(percent / 100), "a long, b long")
+
+    groups = saved(_linked_groups(_nodes(sets, node_size).withColumnRenamed("node", "group"), node_size, alike), "alike-documents")
+    suspects = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component").withColumnRenamed("component", "group")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = _Shingles(shingle)
         for batch in batches:
             found = [shingles.of(text).tobytes() for text in text_bytes(batch["text"])]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "component": batch["component"],
-                                   "members": batch["members"], "shingles": pa.array(found, pa.binary())})
-
-    suspects = (docs.select("doc_id", "text").join(groups.join(sizes, "component").hint("merge"), "doc_id")
-                .select("doc_id", "component", "members", "text")
-                .mapInArrow(full_sets, "doc_id long, component long, members long, shingles binary"))
-    links = map_groups(_in_blocks(suspects, "component", "members", node_size).select("part", "doc_id", "shingles"),
-                       ["part"], _linked_in_part(percent), "a long, b long")
-    linked = connected_components(links.distinct())
+            yield pa.record_batch({"part": batch["part"], "doc_id": batch["doc_id"], "shingles": pa.array(found, pa.binary())})
+
+    def near(parts: DataFrame) -> DataFrame:
+        texts = docs.select("doc_id", "text").join(parts.hint("merge"), "doc_id").select("part", "doc_id", "text")
+        return map_groups(texts.mapInArrow(full_sets, "part long, doc_id long, shingles binary"), ["part"], _linked_in_part(percent), "a long, b long")
+
+    linked = _linked_groups(suspects, node_size, near)
 
     of_class = (classes.join(linked.select(F.col("doc_id").alias("first_id"), "component"), "first_id", "left")
                 .select("fingerprint", F.coalesce("component", "first_id").alias("component")))

@@ -188,10 +188,11 @@ def sanitised(text: Column, spans: Column) -> Column:
 
 
 def remove_private_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data and revealing terms replaced in ``text``; all columns and rows stay."""
-    found = _located_data(docs).withColumn("found", F.array_sort(F.concat("spans", "terms")))
+    """``docs`` with personal data and revealing terms replaced in ``text``; all rows and columns stay, whatever their names."""
+    packed = docs.select("text", F.struct(*docs.columns).alias("document"))
+    found = _located_data(packed).withColumn("found", F.array_sort(F.concat("spans", "terms")))
     clean = F.when(F.size("found") > 0, sanitised(F.col("text"), F.col("found"))).otherwise(F.col("text"))
-    return found.withColumn("text", clean).select(*docs.columns)
+    return found.select(*((clean if name == "text" else F.col("document")[name]).alias(name) for name in docs.columns))
 
 
 def _listed(spans: Column) -> Column:

@@ -86,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     blocks = F.round(F.sum("target").over(Window.partitionBy("all")) / block_words).cast("long")
     quotas = apportion(targets.withColumn("seats", blocks), ["all"], "number", "target", "seats")
     in_all = F.sum("source_size").over(Window.partitionBy("all"))
-    n_shards = F.greatest(F.lit(1), F.least(F.floor(F.col("source_size") / shard_words), F.ceil(shards * F.col("source_size") / in_all)))
+    n_shards = F.greatest(F.lit(1), F.least(F.floor(F.col("source_size") / shard_words), F.ceil(shards * F.col("source_size") / F.greatest(in_all, F.lit(1)))))
     sources = saved(targets.withColumn("n_shards", n_shards.cast("long")).join(quotas, ["all", "number"], "left")
                     .select(F.col("source").alias("name"), "number", "source_size", "target", "n_shards", "quota"), "source-targets")
 
@@ -110,19 +110,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The rows that a mix of ``docs`` consists of, by the options of ``mix_sources``.
 
-    A document that is taken once stands once with its whole text, a repeated one has a
-    row for each ``round``, and the last round of a document that is taken in part holds
-    its first words.  All other columns stay.  Rows may lack a ``doc_id`` or share one.
+    Every row is a whole document.  One that the mix takes in part is taken once more or not,
+    whichever is nearer, and a document that is taken twice has a row for each ``round``.  All
+    columns stay, whatever their names; ``round`` is left out where ``docs`` has a column of that
+    name.  Rows may lack a ``doc_id`` or share one.  If no text has words, there are no rows.
     """
-    columns = docs.columns
-    docs = saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    mix = mix_sources(docs, **options, kept=("row",)).where("taken > 0").select("row", "size", "taken")
-    words = F.least(F.col("size"), F.col("taken") - (F.col("round") - 1) * F.col("size")).cast("int")
-    first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, words), " ")
-    return (docs.join(mix, "row")
-            .withColumn("round", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-            .withColumn("text", F.when(words < F.col("size"), first).otherwise(F.col("text")))
-            .select(*columns, "round"))
+    packed = saved(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    mix = mix_sources(packed.select("row", "document.doc_id", "document.source", "document.text"), **options, kept=("row",))
+    times = mix.where("taken > 0").select("row", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
+    rows = packed.join(times, "row").select("document", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("round"))
+    return rows.select("document.*", *([] if "round" in docs.columns else ["round"]))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm.tables import saved
@@ -100,12 +100,12 @@ def fit(docs: DataFrame, labels: DataFrame, rounds: int = 4, alpha: float = 1.0,
             .repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").mapInArrow(train, "feature int, weight double"))
 
 
-def score(docs: DataFrame, weights: DataFrame) -> DataFrame:
-    """``docs`` with its columns and ``toxicity``, a probability from 0 to 1; null texts count as empty."""
+def probability(weights: DataFrame) -> Column:
+    """The toxicity of the column ``text``, from 0 to 1; null texts count as empty."""
     model = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
     found = weights.toArrow()
     model[found["feature"].to_numpy()] = found["weight"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = weights.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def of_texts(texts: pd.Series) -> pd.Series:
@@ -117,7 +117,12 @@ def score(docs: DataFrame, weights: DataFrame) -> DataFrame:
 
         return texts.map(of_text)
 
-    return docs.withColumn("toxicity", of_texts("text"))
+    return of_texts("text")
+
+
+def score(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """``docs`` with its columns and ``toxicity``; a column of that name is replaced."""
+    return docs.withColumn("toxicity", probability(weights))
 
 
 def learning_labels(labels: DataFrame) -> DataFrame:
