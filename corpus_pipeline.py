@@ -21,7 +21,7 @@ TOXIC = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity bound, by a classifier learned from the labelled ones."""
     weights = toxicity.fit(docs, toxicity.learning_labels(read_table(spark, folder, "labels")))
-    return toxicity.score(docs, weights).where(F.col("toxicity") < TOXIC).select(*docs.columns)
+    return docs.where(toxicity.probability(weights) < TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
