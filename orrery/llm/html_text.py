@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,9 +28,9 @@ _NAMED = re.compile(r"""(?:^|[\s"'])(class|id|role|hidden|aria-hidden)(?:\s*=\s*
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "math small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text.
-DROPPED = frozenset("script style noscript template iframe xmp textarea head title svg math canvas object audio video map nav "
+DROPPED = frozenset("script style noscript template iframe xmp textarea head title svg annotation annotation-xml canvas object audio video map nav "
                     "footer aside form button select option datalist dialog menu".split())
 #: Words in a class, id or role that mark a part as no main text.
 MARKED = frozenset("ad ads adv advert adverts advertisement advertising banner promo promotion promoted sponsor sponsored nav navbar "
@@ -37,6 +38,10 @@ MARKED = frozenset("ad ads adv advert adverts advertisement advertising banner p
                    "popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended "
                    "recommendations comment comments commentlist disqus respond reply replies pagination pager search contentinfo "
                    "complementary toolbar widget skip hidden".split())
+#: In a declared article these stay whatever their class or id says.
+TEXTUAL = INLINE | frozenset("p h1 h2 h3 h4 h5 h6".split())
+#: Elements nested deeper than this lie side by side in the tree; their text and order stay.
+MAX_DEPTH = 400
 #: An open paragraph ends where one of these begins.
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
                    "main menu nav ol p pre section table ul".split())
@@ -50,10 +55,10 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table th
 class Node:
     """An element: its tag, its child nodes and strings, and whether it names itself as no main text."""
 
-    __slots__ = ("tag", "children", "marked")
+    __slots__ = ("tag", "children", "marked", "dropped")
 
     def __init__(self, tag: str, marked: bool = False):
-        self.tag, self.children, self.marked = tag, [], marked
+        self.tag, self.children, self.marked, self.dropped = tag, [], marked, False
 
 
 def _is_marked(attributes: str) -> bool:
@@ -70,44 +75,57 @@ def _is_marked(attributes: str) -> bool:
 def parse(page: str) -> Node:
     """The element tree of a page; ends left out are filled in and unknown ends ignored."""
     root = Node("html")
-    stack, at = [root], 0
+    # open elements, each with the node that takes its content
+    stack, at, is_open = [("html", root)], 0, Counter(["html"])
+
+    def close(depth: int) -> None:
+        is_open.subtract(tag for tag, _ in stack[depth:])
+        del stack[depth:]
+
     while found := _TOKEN.match(page, at):
         at = found.end()
         tag = found[2]
         if tag is None:
             text = found[0]
             if not text.startswith(("<!", "<?")):
-                stack[-1].children.append(html.unescape(text))
+                stack[-1][1].children.append(html.unescape(text))
             continue
         tag = tag.lower()
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
+            for depth in range(len(stack) - 1, 0, -1) if is_open[tag] else ():
+                if stack[depth][0] == tag:
+                    close(depth)
                     break
             continue
         ends, until = (("p",), ("article", "section", "div", "td", "th", "li", "body")) if tag in ENDS_P else \
             tuple(map(str.split, REPEATS.get(tag, ("", ""))))
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in ends:
-                del stack[depth:]
+        for depth in range(len(stack) - 1, 0, -1) if any(is_open[end] for end in ends) else ():
+            if stack[depth][0] in ends:
+                close(depth)
                 break
-            if stack[depth].tag in until:
+            if stack[depth][0] in until:
                 break
         node = Node(tag, bool(found[3]) and _is_marked(found[3]))
-        stack[-1].children.append(node)
+        around = stack[-1][1]
+        flat = len(stack) > MAX_DEPTH and tag not in RAW and tag not in VOID and (around.dropped or not (node.marked or tag in DROPPED))
+        if flat:
+            node = around
+        else:
+            around.children.append(node)
+            node.dropped = around.dropped or node.marked or tag in DROPPED
         if tag in RAW:
             end = re.compile(f"</{tag}\\s*>", re.I).search(page, at)
             node.children.append(html.unescape(page[at : end.start() if end else len(page)]))
             at = end.end() if end else len(page)
         elif tag not in VOID:
-            stack.append(node)
+            stack.append((tag, node))
+            is_open[tag] += 1
     return root
 
 
 def _is_dropped(node: Node, in_article: bool) -> bool:
-    return node.tag in DROPPED or (node.marked and node.tag not in ("html", "body", "article", "main") or
-                                   node.marked and in_article) or (node.tag == "header" and not in_article)
+    marked = node.marked and node.tag not in (TEXTUAL if in_article else ("html", "body", "article", "main"))
+    return node.tag in DROPPED or marked or (node.tag == "header" and not in_article)
 
 
 def _trim(node: Node, in_article: bool = False) -> None:
