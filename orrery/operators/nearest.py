@@ -3,8 +3,8 @@
 A centroid set is small by nature (k rows), so it is collected once, checked
 against a size bound and shipped to every task inside an Arrow-batched
 pandas UDF.  Each batch of points is compared with all k centroids as a
-NumPy matrix, in row chunks so that ``rows x k`` stays bounded however large
-k is.  Points never leave their partition: the assignment is a narrow
+NumPy matrix, in row chunks so that ``rows x k`` stays bounded; large sets are
+searched through a tree instead.  Points never leave their partition: the assignment is a narrow
 projection, and the aggregation that follows gets Spark's partial
 (map-side) aggregation, so a hot station or cluster is pre-aggregated before
 any shuffle.
@@ -25,12 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orrery.operators.nearest_tree import NearestTree
+
 # Upper bound on centroids held in one broadcast (3 x 8 bytes each).
 MAX_BROADCAST_CENTROIDS = 2_000_000
 
 # Upper bound on the rows x centroids distance matrix built at once in a task.
 MATRIX_CELLS = 4_000_000
 
+# From this many centroids on, a tree over them is faster than comparing all.
+TREE_CENTROIDS = 1_000
+
 
 @dataclass(frozen=True)
 class CentroidSet:
@@ -120,6 +125,19 @@ def _nearest_kernel(metric: str, cells: int):
     return kernel
 
 
+def _tree_kernel():
+    """The same function for many centroids; a task builds the tree once."""
+    trees = []
+
+    def kernel(xv, yv, cid, cx, cy, want_second):
+        if not trees:
+            trees.append(NearestTree(cx, cy))
+        at, distance = trees[0].nearest(xv, yv)
+        return cid[at], distance, None, None, at >= 0
+
+    return kernel
+
+
 def nearest_struct(x: Column, y: Column, centroids: CentroidSet, with_second: bool = False,
                    metric: str = "sqrt") -> Column:
     """A struct column ``(cid, dist[, second_cid, second_dist])`` for each point.
@@ -132,6 +150,8 @@ def nearest_struct(x: Column, y: Column, centroids: CentroidSet, with_second: bo
         raise ValueError(f"unknown metric {metric!r}")
     cid, cx, cy = centroids.cid, centroids.cx, centroids.cy
     kernel = _nearest_kernel(metric, MATRIX_CELLS)
+    if len(centroids) >= TREE_CENTROIDS and metric == "sqrt" and not with_second:
+        kernel = _tree_kernel()
     fields = [T.StructField("cid", T.IntegerType()), T.StructField("dist", T.DoubleType())]
     if with_second:
         fields += [T.StructField("second_cid", T.IntegerType()),

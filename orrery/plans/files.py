@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.text import paren_pair, paren_size, plain_pair, tab_size
+from orrery.operators.nearest_tree import NearestTree
 from orrery.plans.clustering import start_centroid_table
 from orrery.plans.graph import label_cluster_sizes
+from orrery.plans.observations import usable_points
 from orrery.session import work_dir
 from orrery.sources.lines import (
     ACCEPTED,
@@ -60,6 +66,52 @@ def point_file_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.max("line_no").alias("last_line_no"))
 
 
+def nearest_file_point(spark: SparkSession, folder: str, part_sites: int = 1_000_000) -> DataFrame:
+    """The nearest point of the raw point files for every usable reading; ties to the first in file and line order.
+
+    Every task searches a tree over up to ``part_sites`` file points.  More points are searched in
+    parts, one pass over the readings each, and a reading keeps the best of all.
+    """
+    here = F.struct("file_name", "line_no")
+    sites = (accepted_points(read_table(spark, folder, "point_lines")).groupBy((F.col("x") + 0.0).alias("x"), (F.col("y") + 0.0).alias("y"))
+             .agg(F.min(here).alias("site")).select("x", "y", "site.*"))
+    work = work_dir(spark, "nearest-file-point")
+    write_table(sites, f"{work}/sites")
+    sites = spark.read.parquet(f"{work}/sites")
+    parts = max(1, -(-sites.count() // part_sites))
+    best = usable_points(read_table(spark, folder, "observations")).select(
+        "obs_id", "x", "y", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.lit(None).cast("double").alias("dist"))
+    for part in range(parts):
+        some = sites.where(F.pmod(F.xxhash64("x", "y"), F.lit(parts)) == part)
+        write_table(_nearer_sites(best, some.orderBy("file_name", "line_no").toArrow()), f"{work}/best-{part}")
+        best = spark.read.parquet(f"{work}/best-{part}")
+    return best.where("file_name is not null").select("obs_id", "file_name", "line_no", "dist")
+
+
+def _nearer_sites(best: DataFrame, sites: pa.Table) -> DataFrame:
+    """``best`` with the sites that are nearer, or as near and earlier in order, than those found so far."""
+    sites = sites.combine_chunks()
+    shared = best.sparkSession.sparkContext.broadcast(sites)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here = shared.value
+        tree = NearestTree(here["x"].to_numpy(), here["y"].to_numpy())
+        for batch in batches:
+            at, near = tree.nearest(batch["x"].to_numpy(), batch["y"].to_numpy())
+            found = here.select(["file_name", "line_no"]).take(pa.array(at, mask=at < 0))
+            new = pa.table({"file_name": found["file_name"], "line_no": found["line_no"], "dist": pa.array(near, mask=at < 0)})
+            old = pa.table({name: batch[name] for name in new.column_names})
+            order = [pc.less(new["dist"], old["dist"]), pc.equal(new["dist"], old["dist"]), pc.less(new["file_name"], old["file_name"]),
+                     pc.equal(new["file_name"], old["file_name"]), pc.less(new["line_no"], old["line_no"])]
+            nearer, same, earlier_file, same_file, earlier_line = order
+            take = pc.or_kleene(nearer, pc.and_kleene(same, pc.or_kleene(earlier_file, pc.and_kleene(same_file, earlier_line))))
+            take = pc.and_(pc.is_valid(new["dist"]), pc.or_kleene(pc.is_null(old["dist"]), take))
+            chosen = {name: pc.if_else(take, new[name], old[name]).combine_chunks() for name in new.column_names}
+            yield pa.record_batch({"obs_id": batch["obs_id"], "x": batch["x"], "y": batch["y"], **chosen})
+
+    return best.mapInArrow(search, best.schema)
+
+
 def read_centroid_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered centroid lists from raw centroid files (a bad non-blank line fails the job)."""
     return centroid_lists(read_table(spark, folder, "centroid_lines"))
