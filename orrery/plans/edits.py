@@ -12,14 +12,14 @@ or an older edit arriving late, changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.cleaning import normalise_name
 from orrery.plans.graph import LABEL_ROUNDS, TypedGraph, label_growth, label_partition, label_state, start_set
 from orrery.operators.graph import cluster_sizes
-from orrery.session import shuffle_partitions, work_dir
-from orrery.sources.sinks import committed_rounds, numbered_folders
+from orrery.session import work_dir
+from orrery.sources.layers import Layers
 from orrery.sources.tables import read_table
 
 VALID_OPS = ("upsert", "delete")
@@ -85,54 +85,83 @@ def present(table: DataFrame) -> DataFrame:
 
 
 class VertexTable:
-    """The maintained table, in hash ranges of vertices that are replaced one by one.
+    """The maintained table: a base with the state of every vertex, and a small layer for each merge.
 
-    A merge writes ``{root}/ranges=R/version=n/range=r`` for the ranges that its edits
-    touch and leaves the files of all others alone.  The current table is the newest
-    committed version of every range, so a merge that stops part-way is never seen.
-    The number of ranges is fixed when the table is made: by default the number of
-    shuffle partitions, as one task writes one range.
+    A merge writes one row for each vertex that it edits and reads nothing of the base.  Readers let the latest
+    edit of a vertex decide.  After ``most_changes`` merges the layers become a new base.
     """
 
-    def __init__(self, spark: SparkSession, root: str, ranges: int | None = None):
-        made = numbered_folders(spark, root, "ranges")
-        self.spark, self.ranges = spark, made[0] if made else ranges or shuffle_partitions(spark)
-        self.root = f"{root}/ranges={self.ranges}"
-
-    def versions(self) -> list[int]:
-        return committed_rounds(self.spark, self.root, "version")
-
-    def range_paths(self) -> dict[int, str]:
-        """The folder that holds each range now."""
-        paths: dict[int, str] = {}
-        for version in reversed(self.versions()):
-            folder = f"{self.root}/version={version}"
-            paths = {r: f"{folder}/range={r}" for r in numbered_folders(self.spark, folder, "range")} | paths
-            if len(paths) == self.ranges:
-                break
-        return paths
-
-    def current(self, only: set[int] | None = None) -> DataFrame:
-        """The table (tombstones kept), or the given ranges of it."""
-        if not self.versions():
-            raise ValueError(f"no committed version under {self.root}")
-        paths = [path for r, path in self.range_paths().items() if only is None or r in only]
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], TABLE_SCHEMA)
-
-    def _ranged(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("range", F.pmod(F.xxhash64("vertex_id"), F.lit(self.ranges)).cast("int"))
+    def __init__(self, spark: SparkSession, root: str, most_changes: int = 32):
+        self.layers, self.most_changes = Layers(spark, root, TABLE_SCHEMA), most_changes
+
+    def exists(self) -> bool:
+        return bool(self.layers.bases())
+
+    def current(self) -> DataFrame:
+        """The state of every vertex, tombstones kept; only vertices with changes are compared."""
+        base, changed = self.layers.base(), latest_states(self.layers.changes().drop("layer"))
+        ids = changed.select("vertex_id")
+        touched = latest_states(base.join(ids, "vertex_id", "left_semi").unionByName(changed))
+        return base.join(ids, "vertex_id", "left_anti").unionByName(touched)
 
     def commit(self, states: DataFrame) -> None:
-        """Write the latest of the given states of each vertex; they replace the ranges they lie in."""
-        version = max(self.versions(), default=-1) + 1
-        latest = latest_states(self._ranged(states).repartition("range"), "range")
-        latest.write.mode("overwrite").partitionBy("range").parquet(f"{self.root}/version={version}")
+        """Start from the latest of the given states of each vertex."""
+        self.layers.add(latest_states(states), "base")
 
     def merge(self, edited: DataFrame) -> None:
-        """Apply the rows of :func:`edited_vertices`, rewriting only the ranges they touch."""
-        touched = {row["range"] for row in self._ranged(edited.select("vertex_id")).select("range").distinct().collect()}
-        if touched:
-            self.commit(self.current(touched).unionByName(latest_states(edited)))
+        """Apply the rows of :func:`edited_vertices`."""
+        if edited.isEmpty():
+            return
+        self.layers.add(latest_states(edited))
+        if len(self.layers.change_numbers()) >= self.most_changes:
+            self.layers.add(self.current(), "base")
+
+
+HISTORY_SCHEMA = ("vertex_id bigint, version int, targets array<bigint>, change_id bigint, "
+                  "valid_from timestamp, valid_to timestamp")
+
+
+def versions_of(states: DataFrame) -> DataFrame:
+    """Every version of each vertex's list with the time it was in force, from all states that edits gave it.
+
+    Of edits made at the same time only the one with the largest id counts.  A state without a time is the start.
+    """
+    at_once = F.max(F.struct("last_change_id", "deleted", "targets")).alias("s")
+    states = states.groupBy("vertex_id", F.col("last_changed_at").alias("valid_from")).agg(at_once)
+    in_time = Window.partitionBy("vertex_id").orderBy(F.asc_nulls_first("valid_from"))
+    return (states.withColumn("valid_to", F.lead("valid_from").over(in_time)).where(~F.col("s.deleted"))
+            .select("vertex_id", F.row_number().over(in_time).alias("version"), "s.targets",
+                    F.col("s.last_change_id").alias("change_id"), "valid_from", "valid_to"))
+
+
+class VertexHistory:
+    """All versions of every vertex.
+
+    A merge writes the versions of the vertices that it edits and leaves all others alone.  The states
+    that edits gave are kept beside the history, since a late edit may fall between two versions.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.states, self.versions = Layers(spark, f"{root}/states", TABLE_SCHEMA), Layers(spark, f"{root}/versions", HISTORY_SCHEMA)
+
+    def start(self, states: DataFrame) -> None:
+        self.states.add(states, "base")
+        self.versions.add(versions_of(self.states.base()), "base")
+
+    def merge(self, edited: DataFrame) -> None:
+        """Take in the rows of :func:`edited_vertices`; repeated and late edits are welcome."""
+        if edited.isEmpty():
+            return
+        self.states.add(edited)
+        known = self.states.base().unionByName(self.states.changes().drop("layer"))
+        self.versions.add(versions_of(known.join(edited.select("vertex_id").distinct(), "vertex_id", "left_semi")))
+
+    def current(self) -> DataFrame:
+        """The history; of a vertex that several merges edited, the last one wrote all versions."""
+        changes = self.versions.changes()
+        newest = changes.groupBy("vertex_id").agg(F.max("layer").alias("layer"))
+        return (self.versions.base().join(newest, "vertex_id", "left_anti")
+                .unionByName(changes.join(newest, ["vertex_id", "layer"], "left_semi").drop("layer")))
 
 
 def merge_edits_into(table: VertexTable, link_changes: DataFrame, quarantine: str | None = None) -> DataFrame:
@@ -162,11 +191,26 @@ def adjacency_merge(spark: SparkSession, folder: str, out_dir: str | None = None
     """
     out = out_dir or work_dir(spark, "adjacency-merge")
     table = VertexTable(spark, f"{out}/table")
-    if not table.versions():
+    if not table.exists():
         table.commit(base_table(read_table(spark, folder, "adjacency")))
     return merge_edits_into(table, read_table(spark, folder, "link_changes"), f"{out}/rejects")
 
 
+def adjacency_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each vertex's list under the edit feed, with the time it was in force.
+
+    The history is kept under ``out_dir``; later calls take in the edits of their feed.  Edits with an
+    unknown op are written to ``rejects`` beside it.
+    """
+    out = out_dir or work_dir(spark, "adjacency-history")
+    history, changes = VertexHistory(spark, f"{out}/history"), read_table(spark, folder, "link_changes")
+    rejected_edits(changes).write.mode("overwrite").parquet(f"{out}/rejects")
+    if not history.versions.bases():
+        history.start(base_table(read_table(spark, folder, "adjacency")))
+    history.merge(edited_vertices(changes))
+    return history.current()
+
+
 def adjacency_as_of(spark: SparkSession, folder: str, moment: str = "2026-02-15 00:00:00+00:00") -> DataFrame:
     """The graph as it stood at ``moment``: only edits made up to then applied.
 

@@ -1,7 +1,7 @@
 """Streaming upsert of graph edits into the adjacency table.
 
-Each micro-batch is merged into the table in place: only the vertex ranges that
-its edits touch are rewritten, by the same rule as in the batch merge.  Order of
+Each micro-batch is merged into the table as a small layer of the vertices that it
+edits, by the same rule as in the batch merge.  Order of
 arrival, repeats, restarts and replayed batches never change the table.  Edits
 with an unknown op go to ``{root}/rejects``, one folder per batch.
 """
@@ -35,7 +35,7 @@ def link_change_stream_merge(spark: SparkSession, folder: str, out_dir: str | No
     """Merge the edit stream into the adjacency table as it arrives; last edit per vertex wins."""
     out = out_dir or work_dir(spark, "stream-merge")
     table = VertexTable(spark, f"{out}/table")
-    if not table.versions():
+    if not table.exists():
         table.commit(base_table(read_table(spark, folder, "adjacency")))
     stream = folder_table_stream(spark, folder, "link_changes", max_files_per_trigger=max_files_per_trigger)
     run_until_drained(start_edit_merge_stream(stream, table, f"{out}/rejects", f"{out}/_checkpoint"))

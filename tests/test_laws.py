@@ -199,30 +199,60 @@ def test_merging_the_same_edits_again_changes_nothing(spark, small, scratch):
     assert once == rows(edits.merged_graph(spark, small))
 
 
-def test_a_merge_rewrites_only_the_ranges_it_touches(spark, small, scratch):
-    table = VertexTable(spark, scratch, ranges=16)
-    table.commit(base_table(read_table(spark, small, "adjacency")))
-    before, old = table.range_paths(), {r["vertex_id"]: r["targets"] for r in table.current().collect()}
-    vertex = min(old)
-    edit = spark.sql(f"SELECT 1L change_id, {vertex}L vertex_id, ' Upsert ' op, array(9L, NULL, 7L, 9L) targets, now() changed_at")
-    edits.merge_edits_into(table, edit)
-    # another session finds the table with the number of ranges it was made with
-    again = VertexTable(spark, scratch)
-    after = again.range_paths()
-    assert len(before) == 16 and sum(after[r] != path for r, path in before.items()) == 1
-    assert {r["vertex_id"]: r["targets"] for r in again.current().collect()} == old | {vertex: [7, 9]}
+def folder_size(path):
+    return sum(os.path.getsize(os.path.join(top, name)) for top, _, names in os.walk(path) for name in names)
+
+
+def test_a_merge_writes_in_proportion_to_its_edits(spark, medium, scratch):
+    table = VertexTable(spark, scratch, most_changes=3)
+    table.commit(base_table(read_table(spark, medium, "adjacency")))
+    expected, before = {r["vertex_id"]: r["targets"] for r in table.current().collect()}, folder_size(scratch)
+    for vertex in sorted(expected)[:2]:
+        edit = spark.sql(f"SELECT 1L change_id, {vertex}L vertex_id, ' Upsert ' op, array(9L, NULL, 7L, 9L) targets, now() changed_at")
+        edits.merge_edits_into(table, edit)
+        expected[vertex] = [7, 9]
+    assert folder_size(scratch) - before < 10_000 < before
+    # another session finds the layers, and enough of them become a new base
+    again = VertexTable(spark, scratch, most_changes=3)
+    assert {r["vertex_id"]: r["targets"] for r in again.current().collect()} == expected
+    edits.merge_edits_into(again, edit.withColumn("op", F.lit("delete")).withColumn("change_id", F.lit(2).cast("long")))
+    assert len(again.layers.bases()) == 2 and not again.layers.change_numbers()
+    assert {r["vertex_id"] for r in present(again.current()).collect()} == expected.keys() - {vertex}
 
 
 def test_a_half_written_merge_is_never_read(spark, small, scratch):
     table = VertexTable(spark, scratch)
     table.commit(base_table(read_table(spark, small, "adjacency")))
     whole = rows(table.current())
-    os.makedirs(f"{table.root}/version=1/range=0")
+    os.makedirs(f"{scratch}/changes=1")
     assert rows(table.current()) == whole
     edits.merge_edits_into(table, read_table(spark, small, "link_changes"))
     assert rows(present(table.current())) == rows(edits.merged_graph(spark, small))
 
 
+def test_history_holds_the_graph_of_every_moment(spark, small, scratch):
+    history = edits.adjacency_history(spark, small, scratch).persist()
+    for moment in ("2026-01-01 00:00:00+00:00", "2026-01-20 12:00:00+00:00", "2026-02-15 00:00:00+00:00", "2027-01-01 00:00:00+00:00"):
+        then = F.lit(moment).cast("timestamp")
+        at = history.where((F.col("valid_from").isNull() | (F.col("valid_from") <= then)) & (F.col("valid_to").isNull() | (F.col("valid_to") > then)))
+        as_of = edits.adjacency_as_of(spark, small, moment).withColumnRenamed("last_change_id", "change_id")
+        assert rows(at, ["vertex_id", "targets", "change_id"]) == rows(as_of, ["vertex_id", "targets", "change_id"])
+    numbers = history.groupBy("vertex_id").agg(F.max("version").alias("last"), F.count("*").alias("n"), F.count_distinct("version").alias("kinds"))
+    assert numbers.where("last != n or kinds != n").isEmpty() and not numbers.where("n > 2").isEmpty()
+
+
+def test_history_takes_edits_in_any_order(spark, small, scratch):
+    whole = rows(edits.adjacency_history(spark, small), ["vertex_id", "version"])
+    changes = read_table(spark, small, "link_changes")
+    history = edits.VertexHistory(spark, scratch)
+    history.start(base_table(read_table(spark, small, "adjacency")))
+    late = changes.where("change_id % 3 = 0")
+    for batch in (changes.where("change_id % 3 != 0"), late, late):
+        history.merge(edited_vertices(batch))
+    assert rows(history.current(), ["vertex_id", "version"]) == whole
+    assert history.current().exceptAll(edits.adjacency_history(spark, small)).isEmpty()
+
+
 def test_moves_turn_old_clusters_into_new_ones(spark, small):
     moves = edits.repartition_moves(spark, small).collect()
     sizes = {r["label"]: r["size"] for r in graph.label_cluster_sizes(spark, small).collect()}
