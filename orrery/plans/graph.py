@@ -23,6 +23,7 @@ from orrery.operators.graph import (
     edge_listings,
     grow_labels,
     nearest_seed_pairs,
+    rank_vertices,
     seed_paths,
     split_adjacency,
 )
@@ -162,6 +163,16 @@ def nearest_seed_paths(spark: SparkSession, folder: str, start: str = "main", ro
     return seed_paths(spark, g.edges, bfs_labels(g, start_set(spark, folder, start), rounds).labelled, g.work)
 
 
+def vertex_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly the links of the graph lead to each declared vertex, to choose good start vertices."""
+    adjacency, work = read_table(spark, folder, "adjacency"), work_dir(spark, "vertex-rank")
+    vertices = declared_vertices(adjacency)
+    links = (distinct_edges(edge_listings(adjacency)).where("src != dst")
+             .join(vertices.withColumnRenamed("vertex_id", "dst"), "dst", "left_semi").select("src", "dst"))
+    links.write.parquet(f"{work}/distinct")
+    return rank_vertices(vertices, spark.read.parquet(f"{work}/distinct"), work)
+
+
 def label_partition(spark: SparkSession, folder: str, start: str = "main",
                     rounds: int = LABEL_ROUNDS) -> DataFrame:
     """Six rounds of largest-label propagation from the seeds along directed edges."""
