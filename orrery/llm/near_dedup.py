@@ -37,6 +37,8 @@ MARGIN = 0.15
 MAX_DEPTH = 4
 #: Members of a large group that all others are compared with first.
 PIVOTS = 32
+#: Share of members like one of them from which a node is a group of copies.
+COPIES = 0.9
 
 
 class _Shingles:
@@ -93,8 +95,28 @@ def _child(node: Column, branch: int) -> Column:
     return F.xxhash64(node, place, F.col("signature").substr(place, F.lit(1)))
 
 
-def _nodes(sets: DataFrame, node_size: int) -> DataFrame:
-    """Members of the leaf nodes of all trees, with the part of an unsplit node that they are compared in."""
+def _resembling(members: DataFrame, least: int) -> DataFrame:
+    """The nodes of ``members`` (node, doc_id, signature) where nearly all agree with one of them in ``least`` tokens.
+
+    These hold copies of one text, which no token splits, so more branches would only repeat them.
+    """
+
+    def agreeing(signatures: pa.Array, others: pa.Array) -> pa.Array:
+        left, right = (np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SIGNATURE) for column in (signatures, others))
+        return pa.array((left == right).sum(axis=1) >= least)
+
+    one = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    pattern = members.join(one, ["node", "doc_id"]).select("node", F.col("signature").alias("pattern"))
+    same = F.arrow_udf(agreeing, returnType="boolean")("signature", "pattern")
+    return (members.join(pattern, "node").select("node", same.alias("same")).groupBy("node")
+            .agg(F.avg(F.col("same").cast("int")).alias("share")).where(F.col("share") >= COPIES).select("node"))
+
+
+def _nodes(sets: DataFrame, node_size: int, least: int = SIGNATURE) -> DataFrame:
+    """Members of the leaf nodes of all trees, with their number.
+
+    Large nodes branch again, unless nearly all members agree with one of them in ``least`` tokens.
+    """
     level = saved(sets.select("doc_id", F.posexplode("roots").alias("tree", "root"))
                   .select("doc_id", F.xxhash64("tree", "root").alias("node")), "tree-level")
     leaves = []
@@ -106,7 +128,10 @@ def _nodes(sets: DataFrame, node_size: int) -> DataFrame:
         large = sized.where(F.col("members") > node_size)
         if last or large.isEmpty():
             break
-        level = saved(large.join(sets.select("doc_id", "signature"), "doc_id")
+        large = saved(large.join(sets.select("doc_id", "signature"), "doc_id"), "large-nodes")
+        copies = saved(_resembling(large, least), "nodes-of-copies")
+        leaves.append(large.join(copies, "node", "left_semi").select(*sized.columns))
+        level = saved(large.join(copies, "node", "left_anti")
                       .select("doc_id", F.explode(F.array(_child(F.col("node"), 0), _child(F.col("node"), 1))).alias("node"))
                       .distinct(), "tree-level")
     found = leaves[0]
@@ -163,13 +188,18 @@ def _linked_groups(members: DataFrame, block_size: int, compare: Callable[[DataF
     return connected_components(more.unionByName(linked.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))))
 
 
+def _least_tokens(threshold: float) -> int:
+    """Equal minwise tokens from which two sets may reach the threshold."""
+    return int((threshold - MARGIN) * SIGNATURE)
+
+
 def _alike_in_node(threshold: float):
     """Joins the members of a node whose signatures nearly reach the threshold: one link per member."""
 
     def links(table: pa.RecordBatch) -> pa.RecordBatch:
         ids = table["doc_id"].to_numpy()
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(ids), SIGNATURE)
-        least = int((threshold - MARGIN) * SIGNATURE)
+        least = _least_tokens(threshold)
         group = _joined(len(ids), lambda i, rest: (signatures[rest] == signatures[i]).sum(axis=1) >= least)
         return _stars(ids, group)
 
@@ -262,7 +292,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, trees:
     def alike(parts: DataFrame) -> DataFrame:
         return map_groups(parts.join(sets.select("doc_id", "signature"), "doc_id"), ["part"], _alike_in_node(percent / 100), "a long, b long")
 
-    groups = saved(_linked_groups(_nodes(sets, node_size).withColumnRenamed("node", "group"), node_size, alike), "alike-documents")
+    groups = saved(_linked_groups(_nodes(sets, node_size, _least_tokens(percent / 100)).withColumnRenamed("node", "group"), node_size, alike), "alike-documents")
     suspects = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component").withColumnRenamed("component", "group")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
