@@ -45,6 +45,30 @@ def _language_key(language: str | None) -> np.uint64:
     return np.uint64(xxhash.xxh3_64_intdigest(UNKNOWN_LANGUAGE if language is None else language))
 
 
+class _Part:
+    """Some texts joined into one, mapped by PIECES and with a BREAK between them, since long arrays cost less than many short ones."""
+
+    def __init__(self, first: int, texts: list[bytes], languages: list[str | None]):
+        self.first, self.text = first, bytes([BREAK]).join(texts).translate(PIECES)
+        self.ends = np.cumsum([len(text) + 1 for text in texts])
+        self.languages = np.fromiter(map(_language_key, languages), np.uint64, len(languages))
+
+    def rows_of(self, places: np.ndarray) -> np.ndarray:
+        """Which text each place lies in."""
+        return np.searchsorted(self.ends, places, side="right")
+
+
+def _parts(batch: pa.RecordBatch, size: int = 500_000) -> Iterator[_Part]:
+    """The texts of a batch, joined up to about ``size`` bytes."""
+    texts, languages = text_bytes(batch["text"]), batch["lang"].to_pylist()
+    first, held = 0, 0
+    for row, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= size or row == len(texts):
+            yield _Part(first, texts[first:row], languages[first:row])
+            first, held = row, 0
+
+
 class _Runs:
     """Keys of word runs; the last two bits of a key tell the number of words."""
 
@@ -61,14 +85,14 @@ class _Runs:
 
     def keys(self, hashes: np.ndarray, length: int, language: np.ndarray | np.uint64) -> np.ndarray:
         """The key of the run of ``length`` words at every start."""
-        own = self.windows.of(hashes, length) if length else np.zeros(1, np.uint64)
-        return ((own ^ language) & ~np.uint64(3)) | np.uint64(length)
+        return ((self.windows.of(hashes, length) ^ language) & ~np.uint64(3)) | np.uint64(length)
 
-    def of(self, text: bytes, language: np.uint64) -> list[tuple[np.ndarray, np.ndarray]]:
+    def of(self, part: _Part) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each length from one word on: the key of every start, and whether the run stays inside a piece."""
-        hashes, _, _, pieces = self.words(text.translate(PIECES))
-        return [(self.keys(hashes, length, language), pieces[length - 1 :] == pieces[: max(0, len(pieces) - length + 1)])
-                for length in range(1, LONGEST + 1)]
+        hashes, starts, _, pieces = self.words(part.text)
+        languages = part.languages[part.rows_of(starts)]
+        fits = [max(0, len(hashes) - length + 1) for length in range(1, LONGEST + 1)]
+        return [(self.keys(hashes, length, languages[:n]), pieces[length - 1 :] == pieces[:n]) for length, n in enumerate(fits, 1)]
 
 
 class _Known:
@@ -105,9 +129,8 @@ def _count(texts: DataFrame, known: list[Broadcast], longest: int = LONGEST) ->
         runs_of = _Runs()
         for batch in batches:
             found, totals = [np.empty(0, np.uint64)], {}
-            for text, language in zip(text_bytes(batch["text"]), batch["lang"].to_pylist()):
-                own = _language_key(language)
-                runs = runs_of.of(text, own)
+            for part in _parts(batch):
+                runs = runs_of.of(part)
                 chosen = [inside for _, inside in runs]
                 if known:
                     chosen = known[-1].value.opened(runs)
@@ -115,8 +138,10 @@ def _count(texts: DataFrame, known: list[Broadcast], longest: int = LONGEST) ->
                         chosen = [now & ~before for now, before in zip(chosen, earlier.value.opened(runs))]
                 found.extend(keys[at] for (keys, _), at in zip(runs[:longest], chosen))
                 if len(known) < 2:
-                    empty = int(runs_of.keys(None, 0, own)[0])
-                    totals[empty] = totals.get(empty, 0) + int(runs[0][1].sum())
+                    _, starts, _, _ = runs_of.words(part.text)
+                    words = np.bincount(part.rows_of(starts), minlength=len(part.languages))
+                    for empty, n in zip((part.languages & ~np.uint64(3)).tolist(), words.tolist()):
+                        totals[empty] = totals.get(empty, 0) + n
             keys, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.record_batch({"key": np.r_[keys, np.fromiter(totals, np.uint64, len(totals))].view(np.int64),
                                    "n": np.r_[n, np.fromiter(totals.values(), np.int64, len(totals))]})
@@ -156,13 +181,13 @@ def _spelled_out(texts: DataFrame, phrases: DataFrame, max_bits: int) -> DataFra
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs_of, seen = _Runs(), np.empty(0, np.uint64)
         for batch in batches:
-            texts_here, languages = text_bytes(batch["text"]), batch["lang"].to_pylist()
+            parts, languages = list(_parts(batch)), batch["lang"].to_pylist()
             keys, rows, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for row, (text, language) in enumerate(zip(texts_here, languages)):
-                for run_keys, inside in runs_of.of(text, _language_key(language))[1:]:
+            for number, part in enumerate(parts):
+                for run_keys, inside in runs_of.of(part)[1:]:
                     at = np.flatnonzero(inside & wanted.value.may_hold(run_keys))
                     keys.append(run_keys[at])
-                    rows.append(np.full(len(at), row))
+                    rows.append(np.full(len(at), number))
                     starts.append(at)
             keys, first = np.unique(np.concatenate(keys), return_index=True)
             fresh = ~np.isin(keys, seen, assume_unique=True)
@@ -170,14 +195,16 @@ def _spelled_out(texts: DataFrame, phrases: DataFrame, max_bits: int) -> DataFra
             seen = keys if len(seen) > 4_000_000 else np.r_[seen, keys]
             rows, starts = np.concatenate(rows)[first], np.concatenate(starts)[first]
             order = np.argsort(rows, kind="stable")
-            phrases, at_row = [], -1
-            for row, start, key in zip(rows[order].tolist(), starts[order].tolist(), keys[order].tolist()):
-                if row != at_row:
-                    at_row, text = row, texts_here[row].translate(PIECES)
-                    _, first_bytes, last_bytes, _ = runs_of.words(text)
-                phrases.append(b" ".join(text[first_bytes[start] : last_bytes[start + (key & 3) - 1]].split()))
+            phrases, own, at_part = [], [], -1
+            for number, start, key in zip(rows[order].tolist(), starts[order].tolist(), keys[order].tolist()):
+                if number != at_part:
+                    at_part, part = number, parts[number]
+                    _, first_bytes, last_bytes, _ = runs_of.words(part.text)
+                    texts_of = part.rows_of(first_bytes) + part.first
+                phrases.append(b" ".join(part.text[first_bytes[start] : last_bytes[start + (key & 3) - 1]].split()))
+                own.append(languages[texts_of[start]])
             yield pa.record_batch({"key": keys[order].view(np.int64),
-                                   "lang": pa.array([languages[row] for row in rows[order].tolist()], pa.string()).fill_null(UNKNOWN_LANGUAGE),
+                                   "lang": pa.array(own, pa.string()).fill_null(UNKNOWN_LANGUAGE),
                                    "phrase": pa.array(phrases, pa.binary()).cast(pa.string())})
 
     return texts.mapInArrow(spell, "key long, lang string, phrase string").distinct()
