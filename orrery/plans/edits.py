@@ -12,12 +12,15 @@ or an older edit arriving late, changes nothing.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.cleaning import normalise_name
-from orrery.plans.graph import LABEL_ROUNDS, TypedGraph, label_growth, label_partition, label_state, start_set
-from orrery.operators.graph import cluster_sizes
+from orrery.plans.graph import LABEL_ROUNDS, TypedGraph, label_growth, label_partition, label_state, load_graph, start_set
+from orrery.operators.graph import cluster_sizes, write_bucketed
+from orrery.operators.regrow import EditedGraph, regrow_labels
 from orrery.session import work_dir
 from orrery.sources.layers import Layers
 from orrery.sources.tables import read_table
@@ -164,6 +167,38 @@ class VertexHistory:
                 .unionByName(changes.join(newest, ["vertex_id", "layer"], "left_semi").drop("layer")))
 
 
+#: Monday, 5 January 1970, from which weeks are numbered, in seconds since 1970.
+FIRST_MONDAY = 4 * 86400
+
+
+def week_number(moment: Column) -> Column:
+    """Weeks since the first Monday of 1970, each from Monday 00:00 UTC, whatever the session's time zone is."""
+    return F.floor((F.unix_seconds(moment) - FIRST_MONDAY) / (7 * 86400)).cast("int")
+
+
+class WeeklyGraph:
+    """The lists in force at the end of each week, written once with their first and last week."""
+
+    def __init__(self, states: DataFrame, work: str):
+        spark = states.sparkSession
+        first = F.coalesce(week_number(F.col("valid_from")), F.lit(-(1 << 31)))
+        last = F.coalesce(week_number(F.col("valid_to")) - 1, F.lit((1 << 31) - 1))
+        lists = versions_of(states).select("vertex_id", "targets", first.alias("first"), last.alias("last")).where("first <= last")
+        lists.write.parquet(f"{work}/lists")
+        self.lists = spark.read.schema(lists.schema).parquet(f"{work}/lists")
+        links = self.lists.select(F.col("vertex_id").alias("src"), F.explode("targets").alias("dst"), "first", "last")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.links = write_bucketed(links.repartition(buckets, "src"), f"{work}/links", ["src"], buckets)
+
+    def edits_of(self, week: int) -> EditedGraph:
+        """The graph before and after the edits of a week."""
+        links = (self.links.where((F.col("first") <= week) & (F.col("last") >= week - 1))
+                 .select("src", "dst", F.lit(week).between(F.col("first"), F.col("last")).alias("kept")))
+        edited = (self.lists.where((F.col("first") == week) | (F.col("last") == week - 1))
+                  .groupBy("vertex_id").agg(F.bool_or(F.col("first") == week).alias("declared")))
+        return EditedGraph(links, edited)
+
+
 def merge_edits_into(table: VertexTable, link_changes: DataFrame, quarantine: str | None = None) -> DataFrame:
     """Merge a batch of raw edits into the table; quarantine unknown ops."""
     if quarantine is not None:
@@ -250,6 +285,40 @@ def repartition_moves(spark: SparkSession, folder: str, start: str = "main", rou
             .where(~F.col("old_label").eqNullSafe(F.col("new_label"))))
 
 
+def weekly_repartition_job(spark: SparkSession, folder: str, start: str = "main", rounds: int = LABEL_ROUNDS,
+                           out_dir: str | None = None) -> DataFrame:
+    """The vertices that appear, vanish or change their largest-label cluster with the edits of each week.
+
+    The partition is kept under ``out_dir``, a new or empty folder, as one table for each week.  An update looks
+    again only at vertices that changes lead to, depth by depth, and does not grow the partition anew.  Returns ``week`` (its Monday), ``vertex_id``,
+    ``old_label`` (null where not declared before) and ``new_label`` (null where no longer declared); -1 stands for
+    unreached.  Edits with an unknown op are written to ``rejects``; edits without a time belong to no week and are
+    left out.
+    """
+    out = out_dir or work_dir(spark, "weekly-repartition")
+    changes = read_table(spark, folder, "link_changes")
+    rejected_edits(changes).write.parquet(f"{out}/rejects")
+    edits = edited_vertices(changes).where("last_changed_at is not null")
+    seeds = start_set(spark, folder, start)
+    g = load_graph(spark, folder, "weekly-start")
+    states = g.declared.join(label_growth(g, seeds, rounds).labelled, "vertex_id", "left")
+    states.select("vertex_id", F.coalesce("label", F.lit(-1)).alias("label"), "depth").write.parquet(f"{out}/partition/start")
+    state = spark.read.schema("vertex_id bigint, label bigint, depth int").parquet(f"{out}/partition/start")
+    graph = WeeklyGraph(base_table(read_table(spark, folder, "adjacency")).unionByName(edits), f"{out}/graph")
+    schema = "vertex_id bigint, old_label bigint, label bigint, depth int, gone boolean"
+    moves = spark.createDataFrame([], f"{schema}, week date")
+    for week in sorted(row[0] for row in edits.select(week_number(F.col("last_changed_at"))).distinct().collect()):
+        monday = date(1970, 1, 5) + timedelta(weeks=week)
+        regrow_labels(state, graph.edits_of(week), seeds, rounds, f"{out}/steps/{monday}").write.parquet(f"{out}/moves/{monday}")
+        moved = spark.read.schema(schema).parquet(f"{out}/moves/{monday}")
+        kept = state.join(moved, "vertex_id", "left_anti")
+        kept.unionByName(moved.where("not gone").select(*state.columns)).write.parquet(f"{out}/partition/{monday}")
+        state = spark.read.schema(state.schema).parquet(f"{out}/partition/{monday}")
+        moves = moves.unionByName(moved.withColumn("week", F.lit(monday)))
+    return (moves.where("not (old_label <=> label)")
+            .select("week", "vertex_id", "old_label", F.col("label").alias("new_label")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 LINK_CHANGE_REJECTS_SQL = r"""
