@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
-from orrery.operators.kmeans import cluster_sums, packed_points
+from orrery.operators.kmeans import cluster_sums, kmeans_run, packed_points
 from orrery.operators.nearest import CentroidSet, nearest_search
+from orrery.plans import clustering
 
 rng = np.random.default_rng(5)
 SITES = {
@@ -56,3 +57,14 @@ def test_one_row_per_task_and_cluster(spark):
         assert (row.n, row.moved) == (own.sum(), moved[own].sum())
         assert np.allclose([row.sx, row.sy, row.sse], [x[own].sum(), y[own].sum(), (distance[own] ** 2).sum()])
     assert sum(r.n for r in found.values()) == 5000
+
+
+def test_runs_in_step_equal_single_runs_without_a_row_per_point_and_run(spark, monkeypatch):
+    monkeypatch.delattr(clustering, "nearest_in_sets")
+    frame = spark.createDataFrame([tuple(map(float, p)) for p in rng.uniform(0, 1000, (2000, 2))], "x double, y double")
+    starts = [CentroidSet(np.arange(len(s)), *s.T) for s in (SITES["scattered"], SITES["scattered"][:3])]
+    for run, start in zip(clustering.lockstep_runs(frame, starts, 2), starts):
+        single = kmeans_run(frame, start, 2)
+        for a, b in zip(run.steps, single.steps):
+            assert a.n.tolist() == b.n.tolist() and a.centroids.cid.tolist() == b.centroids.cid.tolist()
+            assert np.allclose([a.centroids.cx, a.centroids.cy], [b.centroids.cx, b.centroids.cy])
