@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from orrery.operators.kmeans import cluster_sums, kmeans_run, packed_points
 from orrery.operators.nearest import CentroidSet, nearest_search
-from orrery.plans import clustering
+from orrery.plans import clustering, unseeded
 
 rng = np.random.default_rng(5)
 SITES = {
@@ -68,3 +69,13 @@ def test_runs_in_step_equal_single_runs_without_a_row_per_point_and_run(spark, m
         for a, b in zip(run.steps, single.steps):
             assert a.n.tolist() == b.n.tolist() and a.centroids.cid.tolist() == b.centroids.cid.tolist()
             assert np.allclose([a.centroids.cx, a.centroids.cy], [b.centroids.cx, b.centroids.cy])
+
+
+def test_fits_for_several_k_share_their_steps(spark, monkeypatch):
+    places = [(Vectors.dense(p),) for p in np.repeat([[0.0, 0.0], [0.0, 9.0], [50.0, 0.0]], 20, axis=0)]
+    features, asked = spark.createDataFrame(places, ["features"]).persist(), []
+    fit = unseeded.fit_unseeded
+    alone = [fit(features, k, 1, 20).summary.trainingCost for k in (2, 3)]
+    monkeypatch.setattr(unseeded, "fit_unseeded", lambda f, k, seed, steps: (asked.append(steps), fit(f, k, seed, steps))[1])
+    assert np.allclose(unseeded.fit_together(features, [2, 3], 1, 20), alone)
+    assert asked == [0, 0]
