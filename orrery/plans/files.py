@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.text import paren_pair, paren_size, plain_pair, tab_size
+from orrery.operators.nearest_tiles import Tiles
 from orrery.operators.nearest_tree import NearestTree
 from orrery.plans.clustering import start_centroid_table
 from orrery.plans.graph import label_cluster_sizes
@@ -31,6 +30,9 @@ from orrery.sources.lines import (
 from orrery.sources.sinks import numbered, write_lines, write_table
 from orrery.sources.tables import read_table
 
+#: About how many file points decide where the plane is cut into tiles.
+TILE_SAMPLE = 100_000
+
 
 def _count_kind(kind: str):
     return F.sum((F.col("kind") == kind).cast("bigint")).alias(kind)
@@ -66,11 +68,12 @@ def point_file_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.max("line_no").alias("last_line_no"))
 
 
-def nearest_file_point(spark: SparkSession, folder: str, part_sites: int = 1_000_000) -> DataFrame:
+def nearest_file_point(spark: SparkSession, folder: str, part_sites: int = 50_000, part_readings: int = 200_000) -> DataFrame:
     """The nearest point of the raw point files for every usable reading; ties to the first in file and line order.
 
-    Every task searches a tree over up to ``part_sites`` file points.  More points are searched in
-    parts, one pass over the readings each, and a reading keeps the best of all.
+    The plane is cut into tiles with about ``part_sites`` file points each.  A reading is compared with those of its own
+    tile, and with another tile's only where that begins no farther away than the nearest point found.  Tiles
+    with many readings are searched in parts of about ``part_readings``.
     """
     here = F.struct("file_name", "line_no")
     sites = (accepted_points(read_table(spark, folder, "point_lines")).groupBy((F.col("x") + 0.0).alias("x"), (F.col("y") + 0.0).alias("y"))
@@ -78,38 +81,49 @@ def nearest_file_point(spark: SparkSession, folder: str, part_sites: int = 1_000
     work = work_dir(spark, "nearest-file-point")
     write_table(sites, f"{work}/sites")
     sites = spark.read.parquet(f"{work}/sites")
-    parts = max(1, -(-sites.count() // part_sites))
-    best = usable_points(read_table(spark, folder, "observations")).select(
-        "obs_id", "x", "y", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.lit(None).cast("double").alias("dist"))
-    for part in range(parts):
-        some = sites.where(F.pmod(F.xxhash64("x", "y"), F.lit(parts)) == part)
-        write_table(_nearer_sites(best, some.orderBy("file_name", "line_no").toArrow()), f"{work}/best-{part}")
-        best = spark.read.parquet(f"{work}/best-{part}")
-    return best.where("file_name is not null").select("obs_id", "file_name", "line_no", "dist")
-
-
-def _nearer_sites(best: DataFrame, sites: pa.Table) -> DataFrame:
-    """``best`` with the sites that are nearer, or as near and earlier in order, than those found so far."""
-    sites = sites.combine_chunks()
-    shared = best.sparkSession.sparkContext.broadcast(sites)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here = shared.value
-        tree = NearestTree(here["x"].to_numpy(), here["y"].to_numpy())
-        for batch in batches:
-            at, near = tree.nearest(batch["x"].to_numpy(), batch["y"].to_numpy())
-            found = here.select(["file_name", "line_no"]).take(pa.array(at, mask=at < 0))
-            new = pa.table({"file_name": found["file_name"], "line_no": found["line_no"], "dist": pa.array(near, mask=at < 0)})
-            old = pa.table({name: batch[name] for name in new.column_names})
-            order = [pc.less(new["dist"], old["dist"]), pc.equal(new["dist"], old["dist"]), pc.less(new["file_name"], old["file_name"]),
-                     pc.equal(new["file_name"], old["file_name"]), pc.less(new["line_no"], old["line_no"])]
-            nearer, same, earlier_file, same_file, earlier_line = order
-            take = pc.or_kleene(nearer, pc.and_kleene(same, pc.or_kleene(earlier_file, pc.and_kleene(same_file, earlier_line))))
-            take = pc.and_(pc.is_valid(new["dist"]), pc.or_kleene(pc.is_null(old["dist"]), take))
-            chosen = {name: pc.if_else(take, new[name], old[name]).combine_chunks() for name in new.column_names}
-            yield pa.record_batch({"obs_id": batch["obs_id"], "x": batch["x"], "y": batch["y"], **chosen})
-
-    return best.mapInArrow(search, best.schema)
+    number = sites.count()
+    sample = sites.where(F.pmod(F.xxhash64("x", "y"), F.lit(number // TILE_SAMPLE + 1)) == 0).select("x", "y").toArrow()
+    readings = usable_points(read_table(spark, folder, "observations")).select("obs_id", "x", "y")
+    if not len(sample):
+        return spark.createDataFrame([], "obs_id long, file_name string, line_no long, dist double")
+    tiles = Tiles(sample["x"].to_numpy(), sample["y"].to_numpy(), -(-number // part_sites))
+
+    def tile_of(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array(tiles.of(x.to_numpy(), y.to_numpy()))
+
+    tile = F.arrow_udf(tile_of, returnType="int")("x", "y").alias("tile")
+    write_table(readings.select("*", tile), f"{work}/readings")
+    sites = sites.select("*", tile)
+    write_table(_nearest_in_tile(spark.read.parquet(f"{work}/readings"), sites, tiles, part_readings), f"{work}/own-tile")
+    own = spark.read.parquet(f"{work}/own-tile")
+    found = ["obs_id", "file_name", "line_no", "dist"]
+    doubtful = own.where(F.size("others") > 0)
+    more = _nearest_in_tile(doubtful.select("obs_id", "x", "y", F.explode("others").alias("tile")), sites, tiles, part_readings)
+    best = (doubtful.unionByName(more).groupBy("obs_id", "x", "y").agg(F.min(F.struct("dist", "file_name", "line_no")).alias("best"))
+            .select("obs_id", "best.*"))
+    return own.where(F.size("others") == 0).select(found).unionByName(best.select(found))
+
+
+def _nearest_in_tile(readings: DataFrame, sites: DataFrame, tiles: Tiles, part_readings: int) -> DataFrame:
+    """The nearest site in the ``tile`` that each reading names, and the ``others`` that can hold one as near."""
+    parts = readings.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / F.lit(part_readings)).cast("int").alias("parts"))
+    dealt = readings.join(F.broadcast(parts), "tile").select("obs_id", "x", "y", "tile", F.pmod(F.xxhash64("obs_id"), "parts").cast("int").alias("part"))
+    shared = sites.join(F.broadcast(parts), "tile").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+    def search(own: pa.Table, near: pa.Table) -> pa.Table:
+        near = near.select(["x", "y", "file_name", "line_no"]).sort_by([("file_name", "ascending"), ("line_no", "ascending")])
+        x, y = own["x"].to_numpy(), own["y"].to_numpy()
+        at, distance = NearestTree(near["x"].to_numpy(), near["y"].to_numpy()).nearest(x, y)
+        site = near.select(["file_name", "line_no"]).take(pa.array(at, mask=at < 0))
+        point, other = tiles.within(x, y, distance)
+        order = np.argsort(point, kind="stable")
+        ends = np.r_[0, np.cumsum(np.bincount(point, minlength=len(x)))].astype(np.int32)
+        others = pa.ListArray.from_arrays(pa.array(ends), pa.array(other[order].astype(np.int32)))
+        return pa.table({"obs_id": own["obs_id"], "x": own["x"], "y": own["y"], "file_name": site["file_name"], "line_no": site["line_no"],
+                         "dist": distance, "others": others}).filter(pa.array(at >= 0))
+
+    return (dealt.groupBy("tile", "part").cogroup(shared.select("x", "y", "file_name", "line_no", "tile", "part").groupBy("tile", "part"))
+            .applyInArrow(search, "obs_id long, x double, y double, file_name string, line_no long, dist double, others array<int>"))
 
 
 def read_centroid_lines(spark: SparkSession, folder: str) -> DataFrame:
