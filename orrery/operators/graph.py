@@ -261,39 +261,6 @@ def seed_paths(spark: SparkSession, edges: SplitEdges, labelled: DataFrame, work
     return spark.read.schema(layout).parquet(*[f"{work}/paths/depth={depth}" for depth in range(deepest + 1)])
 
 
-def rank_vertices(vertices: DataFrame, links: DataFrame, work: str, damping: float = 0.85, change: float = 5e-5,
-                  most_rounds: int = 200) -> DataFrame:
-    """``(vertex_id, rank)``: the share of a random walk along ``links`` (src, dst) that each vertex gets.
-
-    The walk follows a link with the chance ``damping``, and else starts again anywhere; it also does so where a
-    vertex has no link.  ``vertices`` and ``links`` are distinct, and links join two different vertices.  Rounds go on until no rank
-    changes by more than the part ``change`` of itself.  Each is one job: the ranks go out along the links, which do not
-    move, are added up per task, and the new ranks are written with the two figures that the next round needs.
-    """
-    spark = vertices.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = split_edges(links, f"{work}/links")
-    degrees = links.groupBy(F.col("src").alias("vertex_id")).agg(F.count(F.lit(1)).alias("out"))
-    n = vertices.count()
-    table = vertices.select("vertex_id").join(degrees, "vertex_id", "left").select("vertex_id", "out", F.lit(1.0 / max(n, 1)).alias("rank"))
-    ranks = write_bucketed(table, f"{work}/ranks/round=0", ["vertex_id"], buckets)
-    stuck = ranks.where("out is null").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for r in range(1, most_rounds + 1):
-        shares = ranks.where("out is not null").select(F.col("vertex_id").alias("src"), (F.col("rank") / F.col("out")).alias("share"))
-        received = edges.follow(shares).groupBy(F.col("dst").alias("vertex_id")).agg(F.sum("share").alias("received"))
-        rank = F.lit((1 - damping) / max(n, 1)) + damping * (F.coalesce("received", F.lit(0.0)) + F.lit(stuck / max(n, 1)))
-        new = ranks.join(received, "vertex_id", "left").select("vertex_id", "out", rank.alias("rank"), F.col("rank").alias("before"))
-        seen = Observation(f"ranks{r}")
-        new = new.observe(seen, F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")).alias("change"),
-                          F.sum(F.when(F.col("out").isNull(), F.col("rank"))).alias("stuck"))
-        ranks = write_bucketed(new.drop("before"), f"{work}/ranks/round={r}", ["vertex_id"], buckets)
-        figures = seen.get
-        stuck = figures["stuck"] or 0.0
-        if (figures["change"] or 0.0) <= change:
-            break
-    return ranks.select("vertex_id", "rank")
-
-
 def random_vertices(vertices: DataFrame, k: int, seed: int) -> DataFrame:
     """``k`` distinct ids above 0 of ``vertex_id``, or all if there are fewer; every set of ``k`` is equally likely.
 

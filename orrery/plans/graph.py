@@ -23,10 +23,10 @@ from orrery.operators.graph import (
     edge_listings,
     grow_labels,
     nearest_seed_pairs,
-    rank_vertices,
     seed_paths,
     split_adjacency,
 )
+from orrery.operators.rank import rank_vertices
 from orrery.operators.sketches import heavy_hitters
 from orrery.session import work_dir
 from orrery.sources.tables import read_table
@@ -166,11 +166,8 @@ def nearest_seed_paths(spark: SparkSession, folder: str, start: str = "main", ro
 def vertex_rank(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly the links of the graph lead to each declared vertex, to choose good start vertices."""
     adjacency, work = read_table(spark, folder, "adjacency"), work_dir(spark, "vertex-rank")
-    vertices = declared_vertices(adjacency)
-    links = (distinct_edges(edge_listings(adjacency)).where("src != dst")
-             .join(vertices.withColumnRenamed("vertex_id", "dst"), "dst", "left_semi").select("src", "dst"))
-    links.write.parquet(f"{work}/distinct")
-    return rank_vertices(vertices, spark.read.parquet(f"{work}/distinct"), work)
+    links = distinct_edges(edge_listings(adjacency)).where("src != dst")
+    return rank_vertices(declared_vertices(adjacency), links, work)
 
 
 def label_partition(spark: SparkSession, folder: str, start: str = "main",

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from orrery.operators.graph import rank_vertices
+from orrery.operators.rank import rank_vertices
 from orrery.plans import graph
 from orrery.sources.tables import read_table
 
@@ -35,3 +35,14 @@ def test_slowly_mixing_ring_and_empty_graph(spark, scratch):
     assert all(abs(r.rank - expected[r.vertex_id]) < 0.001 * expected[r.vertex_id] for r in found.collect())
     none = spark.createDataFrame([], "src long, dst long")
     assert rank_vertices(none.selectExpr("src as vertex_id"), none, f"{scratch}/none").count() == 0
+
+
+def test_many_blocks_and_links_to_unknown_ids(spark, scratch):
+    """Ranks do not depend on how vertices are dealt into blocks; vertex 0 is a hub."""
+    rng = np.random.default_rng(5)
+    links = {(int(a), int(b)) for a, b in rng.integers(0, 200, (900, 2)) if a != b and a % 7} | {(i, 0) for i in range(1, 200) if i % 7}
+    frame = spark.createDataFrame([*links, (1, 999), (999, 1)], "src long, dst long")
+    expected = solved(range(200), links)
+    found = rank_vertices(spark.range(200).withColumnRenamed("id", "vertex_id"), frame, f"{scratch}/blocks", block=16).collect()
+    assert len(found) == 200
+    assert all(abs(r.rank - expected[r.vertex_id]) < 0.001 * expected[r.vertex_id] for r in found)
