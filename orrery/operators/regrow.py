@@ -22,11 +22,13 @@ class EditedGraph:
 
     ``links`` holds every link (src, dst) in force before or afterwards, with ``kept`` for those afterwards.
     ``edited`` has one row for each vertex that was declared, removed or given another list: ``vertex_id`` and
-    ``declared``, whether it is declared afterwards.
+    ``declared``, whether it is declared afterwards.  ``links_by_target`` are the same links, laid out so that those
+    to a few vertices are found without moving the others.
     """
 
     links: DataFrame
     edited: DataFrame
+    links_by_target: DataFrame | None = None
 
 
 def _differs() -> Column:
@@ -50,6 +52,9 @@ def regrow_labels(old: DataFrame, graph: EditedGraph, seeds: DataFrame, rounds:
     not declared are ignored.  Returns ``vertex_id``, ``old_label``, ``label``, ``depth`` and ``gone`` (no longer
     declared); ``old_label`` is null for new vertices and ``label`` for gone ones.
 
+    With ``old`` bucketed by ``vertex_id`` and the links by ``src`` and by ``dst``, only vertices that are looked at
+    and their links move between tasks, not the whole graph.
+
     Each depth is one job, whose rows are written under ``work``; it ends early when no change is left to pass on.
     """
     before = old.select("vertex_id", F.col("label").alias("old_label"), F.col("depth").alias("old_depth"))
@@ -62,6 +67,7 @@ def regrow_labels(old: DataFrame, graph: EditedGraph, seeds: DataFrame, rounds:
                      F.when(is_seed, F.col("vertex_id")).when(stays, F.col("old_label")).alias("label"),
                      F.when(is_seed, F.lit(0)).when(stays, F.col("old_depth")).alias("depth"),
                      (~F.col("declared")).alias("gone"), F.lit(True).alias("edited")))
+    incoming = graph.links if graph.links_by_target is None else graph.links_by_target
     found, pending = _save(first, work, 0)
     for r in range(1, rounds + 1):
         if not pending:
@@ -79,7 +85,7 @@ def regrow_labels(old: DataFrame, graph: EditedGraph, seeds: DataFrame, rounds:
                    .select(F.col("vertex_id").alias("src"), F.col("old_label").alias("offer"))
                    .unionByName(found.where(f"depth = {r - 1}").select(F.col("vertex_id").alias("src"), F.col("label").alias("offer")))
                    .where("offer > 0"))
-        offers = (graph.links.where("kept").join(candidates.select(F.col("vertex_id").alias("dst")), "dst", "left_semi")
+        offers = (incoming.where("kept").join(candidates.select(F.col("vertex_id").alias("dst")), "dst", "left_semi")
                   .join(senders, "src").groupBy(F.col("dst").alias("vertex_id")).agg(F.max("offer").alias("offer")))
         lost = F.col("depth") == r
         looked_at = (candidates.join(offers, "vertex_id", "left")

@@ -188,15 +188,17 @@ class WeeklyGraph:
         self.lists = spark.read.schema(lists.schema).parquet(f"{work}/lists")
         links = self.lists.select(F.col("vertex_id").alias("src"), F.explode("targets").alias("dst"), "first", "last")
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.links = write_bucketed(links.repartition(buckets, "src"), f"{work}/links", ["src"], buckets)
+        self.links = write_bucketed(links.repartition(buckets, "src"), f"{work}/links", ["src"], buckets, mode="error")
+        self.links_by_target = write_bucketed(links.repartition(buckets, "dst"), f"{work}/links-by-target", ["dst"], buckets, mode="error")
 
     def edits_of(self, week: int) -> EditedGraph:
         """The graph before and after the edits of a week."""
-        links = (self.links.where((F.col("first") <= week) & (F.col("last") >= week - 1))
-                 .select("src", "dst", F.lit(week).between(F.col("first"), F.col("last")).alias("kept")))
+        links, by_target = (table.where((F.col("first") <= week) & (F.col("last") >= week - 1))
+                            .select("src", "dst", F.lit(week).between(F.col("first"), F.col("last")).alias("kept"))
+                            for table in (self.links, self.links_by_target))
         edited = (self.lists.where((F.col("first") == week) | (F.col("last") == week - 1))
                   .groupBy("vertex_id").agg(F.bool_or(F.col("first") == week).alias("declared")))
-        return EditedGraph(links, edited)
+        return EditedGraph(links, edited, by_target)
 
 
 def merge_edits_into(table: VertexTable, link_changes: DataFrame, quarantine: str | None = None) -> DataFrame:
@@ -301,9 +303,13 @@ def weekly_repartition_job(spark: SparkSession, folder: str, start: str = "main"
     edits = edited_vertices(changes).where("last_changed_at is not null")
     seeds = start_set(spark, folder, start)
     g = load_graph(spark, folder, "weekly-start")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def stored(state: DataFrame, name: str) -> DataFrame:
+        return write_bucketed(state, f"{out}/partition/{name}", ["vertex_id"], buckets, mode="error")
+
     states = g.declared.join(label_growth(g, seeds, rounds).labelled, "vertex_id", "left")
-    states.select("vertex_id", F.coalesce("label", F.lit(-1)).alias("label"), "depth").write.parquet(f"{out}/partition/start")
-    state = spark.read.schema("vertex_id bigint, label bigint, depth int").parquet(f"{out}/partition/start")
+    state = stored(states.select("vertex_id", F.coalesce("label", F.lit(-1)).alias("label"), "depth"), "start")
     graph = WeeklyGraph(base_table(read_table(spark, folder, "adjacency")).unionByName(edits), f"{out}/graph")
     schema = "vertex_id bigint, old_label bigint, label bigint, depth int, gone boolean"
     moves = spark.createDataFrame([], f"{schema}, week date")
@@ -311,9 +317,11 @@ def weekly_repartition_job(spark: SparkSession, folder: str, start: str = "main"
         monday = date(1970, 1, 5) + timedelta(weeks=week)
         regrow_labels(state, graph.edits_of(week), seeds, rounds, f"{out}/steps/{monday}").write.parquet(f"{out}/moves/{monday}")
         moved = spark.read.schema(schema).parquet(f"{out}/moves/{monday}")
-        kept = state.join(moved, "vertex_id", "left_anti")
-        kept.unionByName(moved.where("not gone").select(*state.columns)).write.parquet(f"{out}/partition/{monday}")
-        state = spark.read.schema(state.schema).parquet(f"{out}/partition/{monday}")
+        # one join instead of a union, so that the state is written where it lies
+        new = moved.select("vertex_id", F.struct("label", "depth", "gone").alias("new"))
+        state = stored(state.join(new, "vertex_id", "full_outer").where("new is null or not new.gone")
+                       .select("vertex_id", *[F.when(F.col("new").isNull(), F.col(name)).otherwise(F.col(f"new.{name}")).alias(name)
+                                              for name in ("label", "depth")]), str(monday))
         moves = moves.unionByName(moved.withColumn("week", F.lit(monday)))
     return (moves.where("not (old_label <=> label)")
             .select("week", "vertex_id", "old_label", F.col("label").alias("new_label")))

@@ -51,6 +51,15 @@ def test_regrown_labels_equal_new_ones(spark, seed):
     assert got == {v: (old.get(v, (None,))[0], *want.get(v, (None, None))) for v in old.keys() | want.keys() if old.get(v) != want.get(v)}
 
 
+def test_links_to_vertices_are_found_without_moving_others(spark, scratch):
+    lists = spark.createDataFrame([(1, [2, 3], None), (2, [3], None), (3, [], None)], "vertex_id long, targets array<long>, updated_at timestamp")
+    graph = edits.WeeklyGraph(edits.base_table(lists), scratch).edits_of(2900)
+    rows = sorted(map(tuple, graph.links_by_target.collect()))
+    assert rows == sorted(map(tuple, graph.links.collect())) == [(1, 2, True), (1, 3, True), (2, 3, True)]
+    for links, end in ((graph.links, "src"), (graph.links_by_target, "dst")):
+        assert "Exchange" not in links.groupBy(end).count()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_weekly_moves_lead_to_the_partition_of_the_merged_graph(spark, small):
     moves = edits.weekly_repartition_job(spark, small).collect()
     assert len({(row.week, row.vertex_id) for row in moves}) == len(moves) > 0
