@@ -12,7 +12,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the smallest of the node and its neighbours."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -22,6 +22,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("low", "b")).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every ``a`` has one link only, to a ``b`` that is no ``a`` itself; links are distinct, with ``a`` above ``b``."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up")),
+                                          F.struct(F.col("b").alias("id"), F.lit(0).alias("up")))).alias("end")).select("end.*")
+    nodes = ends.groupBy("id").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return nodes.agg(F.count_if(F.expr("up > 1 or up = 1 and least = 0"))).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component`` (the smallest id reachable) of every id in ``links`` (a, b).
 
@@ -31,12 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours of a node.  Each round is a table in the shared folder.
     """
     links = saved(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
+    while not _are_stars(links):
         links = saved(_small_star(saved(_large_star(links), "links")), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     roots = links.select(F.col("b").alias("doc_id"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("doc_id"), F.col("b").alias("component")).unionByName(roots)

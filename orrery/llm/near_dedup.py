@@ -4,13 +4,13 @@ Documents are sets of word shingles, linked when the Jaccard similarity of two
 sets reaches a threshold.
 
 1. Equal sets collapse to one representative.
-2. Each of ``trees`` independent trees sends a representative to the child that a
-   minwise token of its set selects.  Nodes with more than ``node_size`` members
-   branch again: the node picks two more minwise positions, and a member goes
-   to the child of its token at each.  Similar sets share most minwise tokens, so
-   they stay together in at least one tree with a probability close to one.
+2. Each of ``trees`` independent trees leads a representative along a path of ``STEPS``
+   minwise tokens of its set.  Similar sets share most minwise tokens, so they reach
+   the same node in at least one tree with a probability close to one, while sets
+   with little in common hardly ever do.  A representative is in one node of each
+   tree, however many others resemble it.
 3. Small nodes are compared exhaustively on minwise signatures, with a margin
-   below the threshold.  Nodes of lookalikes that no token splits are cut into
+   below the threshold.  Nodes of more than ``node_size`` members are cut into
    blocks that share some pivots.  Copies of one text are then connected, and only
    members that are not meet all others.  Every part reports one link per member at most.
 4. The groups so found are compared again, now on the full shingle sets, and
@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orrery.llm.components import connected_components
@@ -34,11 +34,10 @@ from orrery.sources.tables import read_table
 SIGNATURE = 128
 #: Four standard errors of a similarity of 0.85 estimated from 128 minwise tokens, and a bit.
 MARGIN = 0.15
-MAX_DEPTH = 4
+#: Minwise tokens that lead to a node.
+STEPS = 3
 #: Members of a large group that all others are compared with first.
 PIVOTS = 32
-#: Share of members like one of them from which a node is a group of copies.
-COPIES = 0.9
 
 
 class _Shingles:
@@ -67,11 +66,12 @@ def _factors(n: int) -> np.ndarray:
 
 
 def _features(docs: DataFrame, width: int, trees: int) -> DataFrame:
-    """Per document: set size, a fingerprint of the set, root tokens by tree, and a signature of one byte a token."""
+    """Per document: set size, a fingerprint of the set, the end of its path in each tree, and a signature of one byte a token."""
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, factors = _Shingles(width), _factors(trees + SIGNATURE)
+        shingles, factors = _Shingles(width), _factors(trees * STEPS + SIGNATURE)
         whole = Windows()
+        turns = np.array([[pow(0x9E3779B97F4A7C15, step, 1 << 64)] for step in range(STEPS)], np.uint64)
         for batch in batches:
             sizes, prints, roots, signatures = [], [], [], []
             for text in text_bytes(batch["text"]):
@@ -79,8 +79,8 @@ def _features(docs: DataFrame, width: int, trees: int) -> DataFrame:
                 sizes.append(len(found))
                 least = _minwise(found, factors)
                 prints.append(int(whole.of(found, len(found)).view(np.int64)[0]) if len(found) else 0)
-                roots.append(least[:trees].view(np.int64))
-                signatures.append((least[trees:] & np.uint64(255)).astype(np.uint8).tobytes())
+                roots.append((least[: trees * STEPS].reshape(STEPS, trees) * turns).sum(axis=0, dtype=np.uint64).view(np.int64))
+                signatures.append((least[trees * STEPS :] & np.uint64(255)).astype(np.uint8).tobytes())
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "fingerprint": pa.array(prints, pa.int64()),
                 "roots": pa.array(roots, pa.list_(pa.int64())), "signature": pa.array(signatures, pa.binary())})
@@ -89,55 +89,11 @@ def _features(docs: DataFrame, width: int, trees: int) -> DataFrame:
         of_texts, "doc_id long, n_shingles long, fingerprint long, roots array<long>, signature binary")
 
 
-def _child(node: Column, branch: int) -> Column:
-    """The child node that a member's token at the position picked by the node selects."""
-    place = F.pmod(F.xxhash64(node, F.lit(branch)), F.lit(SIGNATURE)).cast("int") + 1
-    return F.xxhash64(node, place, F.col("signature").substr(place, F.lit(1)))
-
-
-def _resembling(members: DataFrame, least: int) -> DataFrame:
-    """The nodes of ``members`` (node, doc_id, signature) where nearly all agree with one of them in ``least`` tokens.
-
-    These hold copies of one text, which no token splits, so more branches would only repeat them.
-    """
-
-    def agreeing(signatures: pa.Array, others: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SIGNATURE) for column in (signatures, others))
-        return pa.array((left == right).sum(axis=1) >= least)
-
-    one = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    pattern = members.join(one, ["node", "doc_id"]).select("node", F.col("signature").alias("pattern"))
-    same = F.arrow_udf(agreeing, returnType="boolean")("signature", "pattern")
-    return (members.join(pattern, "node").select("node", same.alias("same")).groupBy("node")
-            .agg(F.avg(F.col("same").cast("int")).alias("share")).where(F.col("share") >= COPIES).select("node"))
-
-
-def _nodes(sets: DataFrame, node_size: int, least: int = SIGNATURE) -> DataFrame:
-    """Members of the leaf nodes of all trees, with their number.
-
-    Large nodes branch again, unless nearly all members agree with one of them in ``least`` tokens.
-    """
-    level = saved(sets.select("doc_id", F.posexplode("roots").alias("tree", "root"))
-                  .select("doc_id", F.xxhash64("tree", "root").alias("node")), "tree-level")
-    leaves = []
-    for depth in range(MAX_DEPTH):
-        sizes = level.groupBy("node").agg(F.count("*").alias("members")).where("members > 1")
-        sized = saved(level.join(sizes, "node"), "tree-nodes")
-        last = depth == MAX_DEPTH - 1
-        leaves.append(sized if last else sized.where(F.col("members") <= node_size))
-        large = sized.where(F.col("members") > node_size)
-        if last or large.isEmpty():
-            break
-        large = saved(large.join(sets.select("doc_id", "signature"), "doc_id"), "large-nodes")
-        copies = saved(_resembling(large, least), "nodes-of-copies")
-        leaves.append(large.join(copies, "node", "left_semi").select(*sized.columns))
-        level = saved(large.join(copies, "node", "left_anti")
-                      .select("doc_id", F.explode(F.array(_child(F.col("node"), 0), _child(F.col("node"), 1))).alias("node"))
-                      .distinct(), "tree-level")
-    found = leaves[0]
-    for leaf in leaves[1:]:
-        found = found.unionByName(leaf)
-    return found
+def _nodes(sets: DataFrame, least_members: int = 2) -> DataFrame:
+    """The node of each set in each tree, with its number of ``members``, if there are ``least_members`` or more."""
+    reached = (sets.select("doc_id", F.posexplode("roots").alias("tree", "root"))
+               .select("doc_id", F.xxhash64("tree", "root").alias("node")))
+    return reached.join(reached.groupBy("node").agg(F.count("*").alias("members")).where(F.col("members") >= least_members), "node")
 
 
 def _dealt(members: DataFrame, block_size: int) -> DataFrame:
@@ -181,6 +137,7 @@ def _linked_groups(members: DataFrame, block_size: int, compare: Callable[[DataF
     ``members`` has ``group``, ``doc_id`` and the number of ``members`` of the group; ``compare`` links the
     documents of each part.  Finds what comparing all pairs of a group would connect.
     """
+    members = saved(members, "group-members")
     linked = connected_components(compare(_dealt(members, block_size)))
     if members.where(F.col("members") > block_size).isEmpty():
         return linked
@@ -272,7 +229,7 @@ def _linked_in_part(percent: int):
     return links
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, trees: int = 8, node_size: int = 512) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, trees: int = 16, node_size: int = 512) -> DataFrame:
     """Groups of documents linked by near-equal shingle sets.
 
     ``docs`` has ``doc_id`` (long, unique) and ``text``.  Words are runs of
@@ -290,10 +247,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, trees:
     sets = filled.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
     def alike(parts: DataFrame) -> DataFrame:
-        return map_groups(parts.join(sets.select("doc_id", "signature"), "doc_id"), ["part"], _alike_in_node(percent / 100), "a long, b long")
+        return map_groups(parts.join(features.select("doc_id", "signature"), "doc_id"), ["part"], _alike_in_node(percent / 100), "a long, b long")
 
-    groups = saved(_linked_groups(_nodes(sets, node_size, _least_tokens(percent / 100)).withColumnRenamed("node", "group"), node_size, alike), "alike-documents")
+    groups = saved(_linked_groups(_nodes(sets).withColumnRenamed("node", "group"), node_size, alike), "alike-documents")
     suspects = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component").withColumnRenamed("component", "group")
+    alike_texts = saved(docs.select("doc_id", "text").join(groups.select("doc_id"), "doc_id", "left_semi"), "alike-texts")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = _Shingles(shingle)
@@ -302,7 +260,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, trees:
             yield pa.record_batch({"part": batch["part"], "doc_id": batch["doc_id"], "shingles": pa.array(found, pa.binary())})
 
     def near(parts: DataFrame) -> DataFrame:
-        texts = docs.select("doc_id", "text").join(parts.hint("merge"), "doc_id").select("part", "doc_id", "text")
+        texts = alike_texts.join(parts.hint("merge"), "doc_id").select("part", "doc_id", "text")
         return map_groups(texts.mapInArrow(full_sets, "part long, doc_id long, shingles binary"), ["part"], _linked_in_part(percent), "a long, b long")
 
     linked = _linked_groups(suspects, node_size, near)

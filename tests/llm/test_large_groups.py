@@ -48,3 +48,12 @@ def test_near_copies_join_through_each_other(spark):
                 group = [new if g == old else g for g in group]
     found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table, 3, 95, node_size=48).collect()}
     assert found == dict(enumerate(group))
+
+
+def test_lookalikes_stay_in_one_node_a_tree(spark):
+    """Invented texts that share most words: however many there are, each takes one path through every tree."""
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"x{rng.integers(1 << 30)}" if rng.random() < 0.05 else f"w{i}" for i in range(150)) for _ in range(300)]
+    sets = near_dedup._features(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 8)
+    found = near_dedup._nodes(sets, 2).groupBy("doc_id").count().agg(F.max("count"), F.count("*")).first()
+    assert found[0] <= 8 and found[1] > 290
