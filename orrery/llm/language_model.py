@@ -6,17 +6,22 @@ prediction stays in the tree only where its counts diverge from what its own sho
 suffix expects by enough evidence (count times log ratio), so the tree holds
 repeated wording and drops chance pairs.  A word is scored in the longest
 context that the tree holds, and its shorter suffixes share what that leaves over.
+
+The tree is never in one place.  Every token goes, with the words before it, to the
+part of the tree that its last word leads to; there the contexts are counted, tested
+and applied to the tokens, and only sums for each text come back.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import xxhash
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +31,16 @@ from orrery.sources.tables import read_table
 
 #: Stands for the end of a text; white space never occurs in words.
 TEXT_END = b"\n"
-#: Number of bits of a word number. Number 0 stands before the first word, OTHER for all less frequent words.
-BITS = 18
-OTHER = (1 << BITS) - 1
 #: Words in the longest contexts.
 LONGEST = 3
 DISCOUNT = 0.75
+#: A token ``word`` after ``w3 w2 w1``, all as numbers: from 1 up for the most frequent words, a hash from RARE up for others, 0 before
+#: the first word. It counts ``n`` times in contexts of more than ``low`` and at most ``high`` words.
+TOKEN = np.dtype([("w1", "i8"), ("w2", "i8"), ("w3", "i8"), ("word", "i8"), ("n", "i8"), ("doc", "i4"), ("low", "i1"), ("high", "i1")])
+#: What a part of the tree adds to the score of a text, or (with a ``word``) a rare word whose frequency it replaces.
+GAIN = np.dtype([("doc", "i4"), ("word", "i8"), ("score", "f8")])
+RARE = 1 << 47
+_MULTIPLIER = np.int64(0x1E3779B97F4A7C15)
 
 
 def _tokens(text: bytes) -> list[bytes]:
@@ -40,6 +49,17 @@ def _tokens(text: bytes) -> list[bytes]:
     return tokens
 
 
+def _saved_alone(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a saved table, without the shuffle files that it was made from."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return saved(df, name)
+    finally:
+        conf.set(key, before)
+
+
 def _word_counts(texts: DataFrame, held: int = 400_000) -> DataFrame:
     """Every distinct word with its count in learning texts (0 if it occurs only in others)."""
 
@@ -60,15 +80,28 @@ def _word_counts(texts: DataFrame, held: int = 400_000) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _before(numbers: np.ndarray) -> np.ndarray:
-    """The ``LONGEST`` words before each token, the last one in the lowest bits."""
-    padded = np.concatenate([np.zeros(LONGEST, np.int64), numbers])
-    return sum(padded[LONGEST - back : len(padded) - back] << (BITS * (back - 1)) for back in range(1, LONGEST + 1))
+def _hash(word: bytes) -> int:
+    """The hash of a word, as ``xxhash64(word) | -2**63`` gives it in Spark."""
+    return (xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64)
+
+
+def _numbers(words: np.ndarray) -> np.ndarray:
+    """Numbers of words from their short numbers or hashes."""
+    return np.where(words < 0, words & (RARE - 1) | RARE, words)
+
+
+def _short(numbers: np.ndarray) -> np.ndarray:
+    """Short numbers, and -1 for rare words."""
+    return np.where(numbers < RARE, numbers, -1)
 
 
-def _suffix(before: np.ndarray, length: int) -> np.ndarray:
-    """The last ``length`` words of contexts."""
-    return before & ((1 << (BITS * length)) - 1)
+def _mixed(*numbers: np.ndarray) -> np.ndarray:
+    """One well spread number, not negative, for each row of numbers."""
+    mixed = np.int64(0)
+    for column in numbers:
+        mixed = (mixed + column) * _MULTIPLIER
+        mixed = mixed ^ (mixed >> np.int64(32))
+    return (mixed * _MULTIPLIER >> np.int64(20)) & np.int64((1 << 43) - 1)
 
 
 def _starts(*keys: np.ndarray) -> np.ndarray:
@@ -78,103 +111,210 @@ def _starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, np.logical_or.reduce([key[1:] != key[:-1] for key in keys])])
 
 
-def _merged(contexts: np.ndarray, words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct sorted pairs of context and word with the sum of their counts."""
-    order = np.lexsort((words, contexts))
-    contexts, words, n = contexts[order], words[order], n[order]
-    first = _starts(contexts, words)
-    return contexts[first], words[first], np.add.reduceat(n, first) if len(n) else n
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each distinct key, and for every row the place of its key among them."""
+    order = np.argsort(keys)
+    first = _starts(keys[order])
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.r_[first, len(keys)]))
+    return order[first], places
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    """Rows as compressed bytes, the first bytes of all rows before the second ones, which makes them much shorter."""
+    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), rows.dtype.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int, dtype: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, n * dtype.itemsize, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(dtype.itemsize, n).T).view(dtype).reshape(n)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], most: int = 8_000_000) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Batches cut between texts where more than ``most`` bytes have come together."""
+    for batch in batches:
+        texts = text_bytes(batch["text"])
+        start = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size > most or end == len(texts):
+                yield batch.slice(start, end - start), texts[start:end]
+                start, size = end, 0
+
+
+def _text_tokens(texts: list[bytes], learn: list[bool], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of texts with the words before them, and their short numbers or hashes; those of learning texts count once."""
+    words, lengths = [], []
+    for text in texts:
+        tokens = _tokens(text)
+        own = np.fromiter(map(numbers.get, tokens, repeat(0)), np.int64, len(tokens))
+        rare = np.flatnonzero(own == 0)
+        own[rare] = [_hash(tokens[i]) for i in rare.tolist()]
+        words += [np.zeros(LONGEST, np.int64), own]
+        lengths.append(len(tokens))
+    hashes = np.concatenate(words)
+    at, words = np.flatnonzero(hashes), _numbers(hashes)
+    rows = np.zeros(len(at), TOKEN)
+    rows["doc"] = np.repeat(np.arange(len(texts)), lengths)
+    rows["n"] = np.array(learn)[rows["doc"]]
+    rows["high"] = LONGEST
+    for back, name in enumerate(("word", "w1", "w2", "w3")):
+        rows[name] = words[at - back]
+    return rows, hashes[at]
+
+
+class Places:
+    """Deals tokens to parts of the tree by the word before them.
+
+    A word before more tokens than half a part should hold has a ``spread`` of several
+    parts.  Its tokens are dealt by the word before it, or by two words where that
+    pair is as frequent (``pairs``).  What follows such a context is counted
+    beforehand, and the counts go to all parts of the word.
+    """
+
+    def __init__(self, parts: int, spread: np.ndarray):
+        self.parts, self.spread, self.pairs = parts, spread, np.empty(0, np.int64)
+
+    def width(self, words: np.ndarray) -> np.ndarray:
+        return self.spread[_short(words)]
+
+    def low(self, rows: np.ndarray) -> np.ndarray:
+        """The number of words in the longest frequent context of each token."""
+        low = (self.width(rows["w1"]) > 1).astype(np.int8)
+        if len(self.pairs):
+            low[(low > 0) & np.isin(_mixed(rows["w2"], rows["w1"]), self.pairs)] = 2
+        # no word stands before the first one, so longer contexts would say the same once more
+        low[(low > 0) & (rows["w1"] == 0)] = LONGEST
+        return low
 
+    def of(self, rows: np.ndarray) -> np.ndarray:
+        before = np.where(rows["low"] == 2, _mixed(rows["w2"], rows["w3"]), np.where(rows["low"] == LONGEST, rows["word"], rows["w2"]))
+        return (_mixed(rows["w1"]) + _mixed(before) % self.width(rows["w1"])) % self.parts
 
-def _followers(texts: DataFrame, numbers: Broadcast) -> DataFrame:
-    """How often words follow contexts of each ``length``, for all that do so more than once, and the contexts' ``total``."""
+
+def _followers(texts: DataFrame, numbers: Broadcast, places: Broadcast, length: int) -> DataFrame:
+    """How often words follow the frequent contexts of ``length`` words in learning texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number_of = numbers.value.get
-        for batch in batches:
-            before, words = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
-            for text, learn in zip(text_bytes(batch["text"]), batch["learn"].to_pylist()):
-                if learn:
-                    tokens = _tokens(text)
-                    own = np.fromiter(map(number_of, tokens, repeat(OTHER)), np.int64, len(tokens))
-                    before.append(_before(own))
-                    words.append(own.astype(np.int32))
-            before, words = np.concatenate(before), np.concatenate(words)
-            for length in range(1, LONGEST + 1):
-                contexts, after, n = _merged(_suffix(before, length), words, np.ones(len(words), np.int32))
-                yield pa.record_batch({"context": contexts | (length << (BITS * LONGEST)), "word": after, "n": n.astype(np.int32)})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64)
-        parts, waiting = [], 0
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                parts.append(tuple(batch[name].to_numpy() for name in ("context", "word", "n")))
-                waiting += batch.num_rows
-            if batch is None or waiting > max(2_000_000, len(held[0])):
-                held = _merged(*map(np.concatenate, zip(held, *parts)))
-                parts, waiting = [], 0
-        contexts, words, n = held
-        first = _starts(contexts)
-        total = np.repeat(np.add.reduceat(n, first) if len(n) else n, np.diff(np.r_[first, len(n)]))
-        kept = (n > 1) & (words != OTHER)
-        yield pa.record_batch({"length": (contexts[kept] >> (BITS * LONGEST)).astype(np.int32), "context": _suffix(contexts[kept], LONGEST),
-                               "word": words[kept], "n": n[kept], "total": total[kept]})
-
-    return (texts.mapInArrow(count, "context long, word int, n int").repartition("context")
-            .mapInArrow(add_up, "length int, context long, word int, n long, total long"))
-
-
-class SuffixTree:
-    """Next-word probabilities of the retained contexts, as sorted arrays for each length."""
-
-    def __init__(self):
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def grow(self, followers: pa.Table) -> None:
-        """Add the retained predictions of contexts that are one word longer."""
-        contexts, words = followers["context"].to_numpy(), followers["word"].to_numpy()
-        order = np.lexsort((words, contexts))
-        contexts, words = contexts[order], words[order]
-        own = (followers["n"].to_numpy()[order] - DISCOUNT) / followers["total"].to_numpy()[order]
-        first = _starts(contexts)
-        places = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(contexts)]))
-        left = 1 - np.add.reduceat(own, first) if len(own) else own
-        self.levels.append((contexts[first], left, (places << BITS) | words, own))
-
-    def chances(self, before: np.ndarray, words: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        """Probability of each word after the words before it, given root probabilities."""
-        chances = chances.copy()
-        for length, (contexts, left, keys, own) in enumerate(self.levels, 1):
-            at, held = _find(contexts, _suffix(before, length))
-            to, seen = _find(keys, (at << BITS) | words)
-            seen &= held
-            chances[held] *= left[at[held]]
-            chances[seen] += own[to[seen]]
-        return chances
-
-
-def _diverging(followers: DataFrame, tree: Broadcast, chances: Broadcast, least_gain: float) -> DataFrame:
-    """The predictions with evidence of at least ``least_gain`` nats against those of the shorter suffixes in the tree."""
-
-    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, word, n, total = (batch[name].to_numpy() for name in ("context", "word", "n", "total"))
-            expected = tree.value.chances(context, word, chances.value[word])
-            yield batch.filter(pa.array(n * np.log(n / total / expected) >= least_gain))
+        for batch, own in _slices(batches):
+            rows, _ = _text_tokens(own, batch["learn"].to_pylist(), numbers.value)
+            low = places.value.low(rows)
+            rows = rows[(rows["n"] > 0) & (low >= length) & ((rows["w1"] != 0) | (length == 1))]
+            if length == 1:
+                rows["w2"] = 0
+            first, group = _groups(_mixed(rows["w1"], rows["w2"], rows["word"]))
+            yield pa.record_batch({name: rows[name][first] for name in ("w1", "w2", "word")} | {"n": np.bincount(group, minlength=len(first))})
+
+    return texts.mapInArrow(count, "w1 long, w2 long, word long, n long").groupBy("w1", "w2", "word").agg(F.sum("n").alias("n"))
+
+
+PACKED = "part long, slice long, n long, data binary"
 
-    return followers.mapInArrow(test, followers.schema)
 
+def _packed_rows(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+    part, piece, n, data = zip(*rows) if rows else ((), (), (), ())
+    return pa.record_batch({"part": pa.array(part, pa.int64()), "slice": pa.array(piece, pa.int64()), "n": pa.array(n, pa.int64()),
+                            "data": pa.array(data, pa.binary())})
 
-def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of values in a sorted table, and whether they are there."""
-    if not len(table):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return at, table[at] == values
 
+def _dealt_followers(followers: DataFrame, places: Broadcast, length: int) -> DataFrame:
+    """The counts of frequent contexts, packed for every part that has tokens of them."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.zeros(batch.num_rows, TOKEN)
+            for name in ("w1", "w2", "word", "n"):
+                rows[name] = batch[name].to_numpy()
+            rows["doc"], rows["low"], rows["high"] = -1, length - 1, length
+            rows = rows[np.lexsort((rows["word"], rows["w2"], rows["w1"]))]
+            for own in np.split(rows, _starts(rows["w1"])[1:]) if len(rows) else []:
+                word = own["w1"][:1]
+                first, data = int(_mixed(word)[0]), _packed(own)
+                yield _packed_rows([((first + i) % places.value.parts, -1, len(own), data) for i in range(int(places.value.width(word)[0]))])
+
+    return followers.mapInArrow(deal, PACKED)
 
-def score_texts(docs: DataFrame, least_share: float = 5e-7, least_gain: float = 12.0) -> DataFrame:
+
+def _gains(rows: np.ndarray, chances: np.ndarray, least_gain: float) -> tuple[np.ndarray, np.ndarray]:
+    """What the tree adds to the log10 probability of each token, and where it replaces the frequency of a rare word.
+
+    ``chances`` are the root's probabilities of words with short numbers; its last one is the most that a rare word has.
+    """
+    word, contexts = rows["word"], np.zeros(len(rows), np.int32)
+    rare = word >= RARE
+    root = chances[_short(word)]
+    # probability from contexts alone, and the share that they leave to the root
+    own_chance, rest = np.zeros(len(rows)), np.ones(len(rows))
+    for length, name in enumerate(("w1", "w2", "w3"), 1):
+        first_of_context, contexts = _groups(contexts.astype(np.int64) * _MULTIPLIER + _mixed(rows[name]))
+        first, pairs = _groups(contexts.astype(np.int64) * _MULTIPLIER + _mixed(word))
+        times = np.where((rows["low"] < length) & (length <= rows["high"]), rows["n"], 0)
+        context = contexts[first]
+        n = np.bincount(pairs, times, len(first))
+        total = np.maximum(np.bincount(contexts, times, len(first_of_context))[context], 1)
+        expected = own_chance[first] + rest[first] * root[first]
+        kept = (n > 1) & (n * np.log(np.maximum(n, 1) / total / expected) >= least_gain)
+        own = np.where(kept, (n - DISCOUNT) / total, 0)
+        left = (1 - np.bincount(context, own, len(first_of_context)))[contexts]
+        own_chance, rest = left * own_chance + own[pairs], left * rest
+    replaced = rare & (own_chance > 0)
+    return np.log10(np.where(replaced, own_chance, np.where(rare, rest, own_chance / root + rest))), replaced
+
+
+class TextSums:
+    """What texts need from the root: sums over their short-numbered words, and their rare words for a join."""
+
+    def __init__(self, known: np.ndarray, chances: np.ndarray, hashes: np.ndarray):
+        self.known, self.base, self.hashes = np.r_[known[:-1], 0], np.r_[np.log10(chances[:-1]), 0], hashes
+
+    def of(self, batch: pa.RecordBatch, doc: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        """One row for each text and rare word.  The sums stand in the first row of a text, so that they need no join of their own."""
+        number = np.maximum(hashes, -1)
+        rare = np.flatnonzero(number < 0)
+        # a text without rare words has its least frequent one, zero times
+        plain = np.flatnonzero(np.bincount(doc[rare], minlength=batch.num_rows) == 0)
+        last = np.maximum.reduceat(number, _starts(doc))
+        docs, words = np.r_[doc[rare], plain], np.r_[hashes[rare], self.hashes[last[plain]]]
+        times = np.repeat([1, 0], [len(rare), len(plain)])
+        order = np.lexsort((words, docs))
+        docs, words, times = docs[order], words[order], times[order]
+        each = _starts(docs, words)
+        docs, words, times = docs[each], words[each], np.add.reduceat(times, each)
+        first = np.zeros(len(docs), bool)
+        first[_starts(docs)] = True
+        sums = {"n_tokens": np.bincount(doc), "own_known": np.bincount(doc, self.known[number]).astype(np.int64),
+                "own_base": np.bincount(doc, self.base[number])}
+        at = pa.array(docs)
+        return pa.record_batch({"doc": at, "doc_id": batch["doc_id"].take(at), "learn": batch["learn"].take(at), "word": words, "times": times}
+                               | {name: np.where(first, values[docs], 0) for name, values in sums.items()})
+
+
+def _dealt_tokens(texts: DataFrame, numbers: Broadcast, places: Broadcast, sums: Broadcast) -> DataFrame:
+    """All tokens, packed for the parts of the tree, and under negative part numbers the sums of their texts."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, (batch, own) in enumerate(_slices(batches)):
+            piece = TaskContext.get().partitionId() << 32 | i
+            rows, hashes = _text_tokens(own, batch["learn"].to_pylist(), numbers.value)
+            text_sums = sums.value.of(batch, rows["doc"], hashes)
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, text_sums.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(text_sums)
+            out = [(-1 - piece, piece, text_sums.num_rows, sink.getvalue().to_pybytes())]
+            rows["low"] = places.value.low(rows)
+            part = places.value.of(rows)
+            # like tokens side by side take less room
+            order = np.argsort(part << 38 | (rows["w1"] & 0x3FFFF) << 20 | np.minimum(rows["doc"], 0xFFFFF))
+            rows, part = rows[order], part[order]
+            first = _starts(part)
+            out += [(int(part[start]), piece, end - start, _packed(rows[start:end])) for start, end in zip(first.tolist(), [*first[1:].tolist(), len(part)])]
+            yield _packed_rows(out)
+
+    return texts.mapInArrow(deal, PACKED)
+
+
+def score_texts(docs: DataFrame, least_gain: float = 12.0, short_numbers: int = 262_142, part_tokens: int = 1_500_000) -> DataFrame:
     """Score texts by a suffix tree learned from the rows marked ``learn``.
 
     ``docs`` has ``doc_id``, ``text`` and ``learn``.  Words are runs of characters
@@ -186,62 +326,94 @@ def score_texts(docs: DataFrame, least_share: float = 5e-7, least_gain: float =
     null ``learn`` as false.
 
     A prediction stays in the tree if it occurred more than once and its evidence
-    reaches ``least_gain`` nats and ``least_share`` nats for each learning token.  All
-    evidence together cannot exceed log(tokens) nats a token and length, so the broadcast
-    tree has at most 3 * log(tokens) / least_share entries however large the corpus is.  Contexts use the
-    262,142 most frequent words; all other words get their frequency by a join, in
-    which no word is frequent any more.
+    reaches ``least_gain`` nats, whatever the size of the corpus, and contexts know every
+    word.  The ``short_numbers`` most frequent words only take less room; other words go
+    by a 63-bit hash, get their frequency by a join in which no word is frequent
+    any more, and a prediction of one leaves nothing to the root.  The tree has as many
+    parts as it takes to deal each about ``part_tokens`` tokens.
     """
     texts, spark = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn")), docs.sparkSession
-    counts = saved(_word_counts(texts), "word-counts")
+    counts = _saved_alone(_word_counts(texts), "word-counts")
     train_tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     chance = (F.col("n") + 0.1) / F.lit(train_tokens + 0.1 * (kinds + 1))
-    words = counts.select("word", (F.col("n") > 0).cast("long").alias("known"), F.log10(chance).alias("base"))
-    top = counts.orderBy(F.desc("n"), "word").limit(OTHER - 1).select("word", "n", chance.alias("chance")).toArrow()
-    numbers = spark.sparkContext.broadcast({word: i for i, word in enumerate(top["word"].to_pylist(), 1)})
-    root = np.ones(OTHER + 1)
-    root[1 : len(top) + 1] = top["chance"].to_numpy()
-    chances = spark.sparkContext.broadcast(root)
-    known = spark.sparkContext.broadcast(np.r_[0, top["n"].to_numpy() > 0, np.zeros(OTHER - len(top), int)])
-    followers = saved(_followers(texts, numbers), "context-followers")
-    grown = SuffixTree()
-    tree = spark.sparkContext.broadcast(grown)
-    for length in range(1, LONGEST + 1):
-        longer = followers.where(F.col("length") == length)
-        grown.grow(_diverging(longer, tree, chances, max(least_gain, least_share * train_tokens)).toArrow())
-        tree = spark.sparkContext.broadcast(grown)
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    number = F.xxhash64("word").bitwiseOR(F.lit(-(1 << 63)))
+    top = counts.orderBy(F.desc("n"), "word").limit(short_numbers).select("word", "n", chance.alias("chance"), number.alias("hash")).toArrow()
+    times, chances = np.r_[0, top["n"].to_numpy(), 0], np.r_[1, top["chance"].to_numpy(), 1]
+    chances[-1] = chances[-2]
+    numbers = {word: i for i, word in enumerate(top["word"].to_pylist(), 1)}
+    # a word and the end of a text take about six bytes each
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 6)).first()[0] or 0
+    parts = 1 + size // (6 * part_tokens)
+    # as many texts start as end
+    times[0] = times[numbers.get(TEXT_END, 0)]
+    places = Places(parts, np.where(times > part_tokens // 2, np.minimum(parts, 4 * times // part_tokens), 1))
+    numbers, sums = spark.sparkContext.broadcast(numbers), spark.sparkContext.broadcast(TextSums(times > 0, chances, np.r_[0, top["hash"].to_numpy()]))
+    dealt = []
+    if places.spread.max() > 1:
+        single = _saved_alone(_followers(texts, numbers, spark.sparkContext.broadcast(places), 1), "followers")
+        pairs = single.where((F.col("n") > part_tokens // 2) & (F.col("word") != numbers.value.get(TEXT_END, 0))).select("w1", "word").toArrow()
+        frequent = [(single, 1)]
+        if len(pairs):
+            places = Places(parts, places.spread)
+            places.pairs = _mixed(pairs["w1"].to_numpy(), pairs["word"].to_numpy())
+            frequent.append((_followers(texts, numbers, spark.sparkContext.broadcast(places), 2), 2))
+        at = spark.sparkContext.broadcast(places)
+        dealt = [_dealt_followers(followers, at, length) for followers, length in frequent]
+    tokens = _dealt_tokens(texts, numbers, spark.sparkContext.broadcast(places), sums)
+    for followers in dealt:
+        tokens = tokens.union(followers)
+
+    def apply_part(table: pa.Table) -> pa.Table:
+        if table["part"][0].as_py() < 0:
+            return table
+        lengths = table["n"].to_pylist()
+        rows, end = np.empty(sum(lengths), TOKEN), 0
+        for data, n in zip(table["data"], lengths):
+            rows[end : end + n] = _unpacked(data.as_py(), n, TOKEN)
+            end += n
+        scores, replaced = _gains(rows, chances, least_gain)
+        out, end = [], 0
+        for piece, n in zip(table["slice"].to_pylist(), lengths):
+            start, end = end, end + n
+            if piece < 0:
+                continue
+            doc, word, other = rows["doc"][start:end], rows["word"][start:end], replaced[start:end]
+            gained = np.bincount(doc, scores[start:end])
+            changed = np.flatnonzero(gained)
+            gains = np.zeros(len(changed) + np.count_nonzero(other), GAIN)
+            gains["doc"] = np.r_[changed, doc[other]]
+            gains["score"][: len(changed)] = gained[changed]
+            gains["word"][len(changed) :] = word[other]
+            if len(gains):
+                out.append((0, piece, len(gains), _packed(gains)))
+        return pa.Table.from_batches([_packed_rows(out)])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        gains = [np.empty(0, GAIN)]
+        for part, n, data in zip(table["part"].to_pylist(), table["n"].to_pylist(), table["data"]):
+            if part < 0:
+                rows = pa.ipc.open_stream(data.as_py()).read_all()
+            else:
+                gains.append(_unpacked(data.as_py(), n, GAIN))
+        gains = np.concatenate(gains)
+        docs, words, own_score, used = rows["doc"].to_numpy(), rows["word"].to_numpy(), rows["own_base"].to_numpy().copy(), rows["times"].to_numpy().copy()
+        first = _starts(docs)
+        own_score[first] += np.bincount(gains["doc"], gains["score"], len(first))
+        replaced = gains[gains["word"] > 0]
+        keys = _mixed(docs, _numbers(words))
+        order = np.argsort(keys)
+        np.subtract.at(used, order[np.searchsorted(keys, _mixed(replaced["doc"], replaced["word"]), sorter=order)], 1)
+        return rows.drop_columns("doc").append_column("own_score", pa.array(own_score)).append_column("used", pa.array(used))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number_of = numbers.value.get
-        for batch in batches:
-            rows, rest, times, sums = [], [], [], []
-            for i, text in enumerate(text_bytes(batch["text"])):
-                tokens = _tokens(text)
-                own = np.fromiter(map(number_of, tokens, repeat(OTHER)), np.int64, len(tokens))
-                other = Counter(tokens[j] for j in np.flatnonzero(own == OTHER).tolist())
-                # the sums travel with one of the text's words, so they need no join of their own
-                carrier = next(iter(other), tokens[int(own.argmax())])
-                other.setdefault(carrier, 0)
-                rows.extend(repeat(i, len(other)))
-                rest.extend(other)
-                times.extend(other.values())
-                root_chances = chances.value[own]
-                all_sums = (len(tokens), int(known.value[own].sum()), float(np.log10(root_chances).sum()),
-                            float(np.log10(tree.value.chances(_before(own), own, root_chances)).sum()))
-                sums.extend(all_sums if word == carrier else (0, 0, 0.0, 0.0) for word in other)
-            n_tokens, n_known, base, score = zip(*sums) if sums else ((), (), (), ())
-            at = pa.array(rows, pa.int64())
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"].take(at), "learn": batch["learn"].take(at), "word": pa.array(rest, pa.binary()),
-                "times": pa.array(times, pa.int64()), "n_tokens": pa.array(n_tokens, pa.int64()), "own_known": pa.array(n_known, pa.int64()),
-                "own_base": pa.array(base, pa.float64()), "own_score": pa.array(score, pa.float64())})
-
-    parts = texts.mapInArrow(add_up, f"doc_id {id_type}, learn boolean, word binary, times long, n_tokens long, "
-                                     "own_known long, own_base double, own_score double")
-    return (parts.join(words, "word").groupBy("doc_id", "learn")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    gains = _saved_alone(tokens.groupBy("part").applyInArrow(apply_part, PACKED), "suffix-tree-gains")
+    rows = (gains.groupBy("slice")
+            .applyInArrow(add_up, f"doc_id {id_type}, learn boolean, word long, times long, n_tokens long, own_known long, own_base double, "
+                                  "own_score double, used long"))
+    words = counts.select(number.alias("word"), (F.col("n") > 0).cast("long").alias("known"), F.log10(chance).alias("base"))
+    return (rows.join(words, "word").groupBy("doc_id", "learn")
             .agg(F.sum("n_tokens").alias("n_tokens"), F.sum(F.expr("own_known + times * known")).alias("n_known"),
-                 F.sum(F.expr("own_base + times * base")).alias("base_score"), F.sum(F.expr("own_score + times * base")).alias("score"))
+                 F.sum(F.expr("own_base + times * base")).alias("base_score"), F.sum(F.expr("own_score + used * base")).alias("score"))
             .withColumn("train_tokens", F.lit(train_tokens).cast("long")))
 
 

@@ -143,6 +143,30 @@ def test_language_model_backs_off_word_by_word(spark):
     assert got[1002] > got[1003] + 1
 
 
+def test_language_model_learns_words_of_any_rank(spark):
+    # invented words: more than any fixed vocabulary holds, each more frequent than the pair asked for
+    fill = " ".join(f"f{i}" for i in range(263_000))
+    rows = [(i, fill, True) for i in range(3)] + [(i, "zemblo quaxt", True) for i in (3, 4)] + [(5, "zemblo quaxt", False)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    got = language_model.score_texts(frame).where("doc_id = 5").first()
+    assert got.score > got.base_score + 6
+
+
+def test_language_model_is_the_same_in_many_parts(spark):
+    rng = random.Random(6)
+    # few words, so that single words and pairs fill several parts; every text starts alike
+    rows = [(i, " ".join(["a", "a", *rng.choices("aaabcdefgh", k=30), *(["of", "the", rng.choice(["sea", "sun"])] * 3)]), i % 7 != 0) for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    one, many, rare = ({r.doc_id: r for r in language_model.score_texts(frame, **how).collect()}
+                       for how in ({}, {"part_tokens": 200}, {"part_tokens": 200, "short_numbers": 12}))
+    assert any(r.score > r.base_score + 5 for r in one.values())
+    for i, row in one.items():
+        assert many[i].score == pytest.approx(row.score)
+        assert (rare[i].n_known, rare[i].base_score) == (row.n_known, pytest.approx(row.base_score))
+        # predictions of words without a short number leave nothing to the root
+        assert row.score - 3 < rare[i].score < row.score + 1e-6
+
+
 #: Invented values, none of them belongs to anyone.
 PRIVATE = ["mail a.b@c.de, card 4111 1111 1111 1111.", "x@y.z@w.v", "1.2.3.45.6.7.8", "999.1.1.1 01.002.3.255", "+1 (555) 123-4567. +12",
            "é 4111111111111111é", "1" * 5000, "+" + "1 " * 3000, "a" * 20_000 + "@b.c", None, "", "a@b@c.d", "5 4111 1111 1111 1111"]
