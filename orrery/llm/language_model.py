@@ -36,9 +36,9 @@ LONGEST = 3
 DISCOUNT = 0.75
 #: A token ``word`` after ``w3 w2 w1``, all as numbers: from 1 up for the most frequent words, a hash from RARE up for others, 0 before
 #: the first word. It counts ``n`` times in contexts of more than ``low`` and at most ``high`` words.
-TOKEN = np.dtype([("w1", "i8"), ("w2", "i8"), ("w3", "i8"), ("word", "i8"), ("n", "i8"), ("doc", "i4"), ("low", "i1"), ("high", "i1")])
+TOKEN = np.dtype([("w1", "i8"), ("w2", "i8"), ("w3", "i8"), ("word", "i8"), ("n", "i8"), ("doc", "i4"), ("low", "i2"), ("high", "i2")])
 #: What a part of the tree adds to the score of a text, or (with a ``word``) a rare word whose frequency it replaces.
-GAIN = np.dtype([("doc", "i4"), ("word", "i8"), ("score", "f8")])
+GAIN = np.dtype([("doc", "i8"), ("word", "i8"), ("score", "f8")])
 RARE = 1 << 47
 _MULTIPLIER = np.int64(0x1E3779B97F4A7C15)
 
@@ -120,10 +120,15 @@ def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[first], places
 
 
+def _wide(rows: np.ndarray) -> np.ndarray:
+    """The same rows as a table of whole numbers of eight bytes, which is faster to rearrange."""
+    return np.ascontiguousarray(rows).view(np.int64).reshape(len(rows), rows.dtype.itemsize // 8)
+
+
 def _packed(rows: np.ndarray) -> bytes:
     """Rows as compressed bytes, the first bytes of all rows before the second ones, which makes them much shorter."""
-    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), rows.dtype.itemsize).T
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    planes = [np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T for column in _wide(rows).T]
+    return pa.compress(np.concatenate(planes).tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, n: int, dtype: np.dtype) -> np.ndarray:
@@ -241,23 +246,34 @@ def _gains(rows: np.ndarray, chances: np.ndarray, least_gain: float) -> tuple[np
 
     ``chances`` are the root's probabilities of words with short numbers; its last one is the most that a rare word has.
     """
-    word, contexts = rows["word"], np.zeros(len(rows), np.int32)
-    rare = word >= RARE
+    word = np.ascontiguousarray(rows["word"])
+    rare, mixed = word >= RARE, _mixed(word)
     root = chances[_short(word)]
     # probability from contexts alone, and the share that they leave to the root
     own_chance, rest = np.zeros(len(rows)), np.ones(len(rows))
+    # what follows a context once at most does so after longer ones too, and only others can stay in the tree
+    at, contexts, able = np.arange(len(rows)), np.zeros(len(rows), np.int32), np.arange(len(rows))
     for length, name in enumerate(("w1", "w2", "w3"), 1):
-        first_of_context, contexts = _groups(contexts.astype(np.int64) * _MULTIPLIER + _mixed(rows[name]))
-        first, pairs = _groups(contexts.astype(np.int64) * _MULTIPLIER + _mixed(word))
-        times = np.where((rows["low"] < length) & (length <= rows["high"]), rows["n"], 0)
-        context = contexts[first]
-        n = np.bincount(pairs, times, len(first))
-        total = np.maximum(np.bincount(contexts, times, len(first_of_context))[context], 1)
-        expected = own_chance[first] + rest[first] * root[first]
-        kept = (n > 1) & (n * np.log(np.maximum(n, 1) / total / expected) >= least_gain)
-        own = np.where(kept, (n - DISCOUNT) / total, 0)
-        left = (1 - np.bincount(context, own, len(first_of_context)))[contexts]
-        own_chance, rest = left * own_chance + own[pairs], left * rest
+        first_of_context, contexts = _groups(contexts.astype(np.int64) * _MULTIPLIER + _mixed(rows[name][at]))
+        times = np.where((rows["low"][at] < length) & (length <= rows["high"][at]), rows["n"][at], 0)
+        total = np.bincount(contexts, times, len(first_of_context))
+        first, pairs = _groups(contexts[able].astype(np.int64) * _MULTIPLIER + mixed[at[able]])
+        n = np.bincount(pairs, times[able], len(first))
+        again = n > 1
+        some, n = able[first[again]], n[again]
+        context, token = contexts[some], at[some]
+        expected = own_chance[token] + rest[token] * root[token]
+        kept = n * np.log(n / total[context] / expected) >= least_gain
+        own = np.zeros(len(first))
+        own[again] = np.where(kept, (n - DISCOUNT) / total[context], 0)
+        left = (1 - np.bincount(context, own[again], len(total)))[contexts]
+        own_chance[at] *= left
+        rest[at] *= left
+        own_chance[at[able]] += own[pairs]
+        open_contexts, open_tokens = np.zeros(len(total), bool), np.zeros(len(at), bool)
+        open_contexts[context], open_tokens[able] = True, again[pairs]
+        stay = open_contexts[contexts]
+        at, contexts, able = at[stay], contexts[stay], np.flatnonzero(open_tokens[stay])
     replaced = rare & (own_chance > 0)
     return np.log10(np.where(replaced, own_chance, np.where(rare, rest, own_chance / root + rest))), replaced
 
@@ -306,7 +322,7 @@ def _dealt_tokens(texts: DataFrame, numbers: Broadcast, places: Broadcast, sums:
             part = places.value.of(rows)
             # like tokens side by side take less room
             order = np.argsort(part << 38 | (rows["w1"] & 0x3FFFF) << 20 | np.minimum(rows["doc"], 0xFFFFF))
-            rows, part = rows[order], part[order]
+            rows, part = np.take(_wide(rows), order, axis=0).view(TOKEN).reshape(-1), part[order]
             first = _starts(part)
             out += [(int(part[start]), piece, end - start, _packed(rows[start:end])) for start, end in zip(first.tolist(), [*first[1:].tolist(), len(part)])]
             yield _packed_rows(out)
